@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import parse_mdy_date
-from sparkmine.operators import explore
+from sparkmine.operators import explore, sketches
 from sparkmine.session import work_dir
 from sparkmine.sources.sinks import write_table
 from sparkmine.sources.tables import read_table
@@ -107,3 +107,14 @@ def violation_bad_dates(spark: SparkSession, root: str) -> DataFrame:
     raw = violations(spark, root)
     bad = F.col("violation_date").isNotNull() & parse_mdy_date("violation_date").isNull()
     return raw.where(bad).select("violation_id", "violation_date")
+
+
+def approx_distinct_addresses_by_bureau(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct cited addresses per bureau (NULL bureau included), from theta sketches."""
+    raw = violations(spark, root).select(F.col("department_bureau").alias("bureau"), "address")
+    return sketches.approx_distinct_by(raw, "bureau", "address", "addresses")
+
+
+def approx_violation_heavy_hitters(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
+    """Violation types making up at least ``min_share`` of citations with a type, with their counts."""
+    return sketches.frequent_values(violations(spark, root), "violation_description", min_share, "violation", "est_total")

@@ -67,3 +67,15 @@ VIOLATION_BAD_DATES = f"""
 SELECT violation_id, violation_date FROM violations
 WHERE violation_date IS NOT NULL AND ({MDY_DATE}) IS NULL
 """
+
+# Exact figures the estimates are compared with; at the test scales the sketches are exact.
+APPROX_DISTINCT_ADDRESSES_BY_BUREAU = """
+SELECT department_bureau AS bureau, count(DISTINCT address)::BIGINT AS addresses
+FROM violations GROUP BY department_bureau
+"""
+
+APPROX_VIOLATION_HEAVY_HITTERS = """
+WITH c AS (SELECT violation_description AS violation, count(*)::BIGINT AS est_total
+           FROM violations WHERE violation_description IS NOT NULL GROUP BY 1)
+SELECT violation, est_total FROM c WHERE est_total >= 0.01 * (SELECT sum(est_total) FROM c)
+"""
