@@ -135,18 +135,23 @@ class RuleModel:
 
     @classmethod
     def fit(cls, spark: SparkSession, baskets: DataFrame, items_col: str, min_support: float,
-            min_confidence: float, path: str, num_partitions: int | None = None) -> RuleModel:
+            min_confidence: float, path: str, num_partitions: int | None = None, with_rules: bool = True) -> RuleModel:
+        """Mine ``baskets`` and store itemsets, rules (unless ``with_rules`` is off) and settings at ``path``."""
         basket_rows = baskets.where(F.col(items_col).isNotNull()).select(items_col).persist()
         total = basket_rows.count()
-        itemsets = mine_itemsets(basket_rows, items_col, min_support, num_partitions)
-        itemsets.write.mode("overwrite").parquet(f"{path}/itemsets")
+        mine_itemsets(basket_rows, items_col, min_support, num_partitions).write.mode("overwrite").parquet(
+            f"{path}/itemsets"
+        )
         basket_rows.unpersist()
-        stored = spark.read.parquet(f"{path}/itemsets")
-        derive_rules(stored, total, min_confidence).write.mode("overwrite").parquet(f"{path}/rules")
+        itemsets = spark.read.parquet(f"{path}/itemsets")
+        rules = derive_rules(itemsets, total, min_confidence)
+        if with_rules:
+            rules.write.mode("overwrite").parquet(f"{path}/rules")
+            rules = spark.read.parquet(f"{path}/rules")
         spark.createDataFrame(
             [(total, float(min_support), float(min_confidence))], "baskets bigint, min_support double, min_confidence double"
         ).write.mode("overwrite").parquet(f"{path}/meta")
-        return cls.load(spark, path)
+        return cls(itemsets, rules, total, float(min_support), float(min_confidence), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RuleModel:

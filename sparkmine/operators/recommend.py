@@ -16,13 +16,21 @@ USERS_FOR_ITEM = "users_for_item"
 PAIR_SCORE = "pair_score"
 
 
+def block_count(ratings: DataFrame) -> int:
+    """Factor blocks for ALS: one per input partition (which grows with the data), at least two and at
+    most the cluster's default parallelism."""
+    spark = ratings.sparkSession
+    return max(2, min(ratings.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+
+
 def fit_als(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, rank: int = 10, max_iter: int = 5,
-            reg_param: float = 0.01, seed: int = 42, blocks: int = 10) -> ALSModel:
+            reg_param: float = 0.01, seed: int = 42, blocks: int | None = None) -> ALSModel:
     """Explicit-feedback ALS; pairs with an unknown user or item are dropped when scoring.
 
-    The seed and the block counts are pinned, so a refit on the same ratings gives the same factors.
-    Repeated (user, item) pairs count as separate observations.
+    The seed is pinned and the block count depends only on the input layout, so a refit on the same
+    ratings gives the same factors. Repeated (user, item) pairs count as separate observations.
     """
+    blocks = blocks or block_count(ratings)
     als = ALS(
         rank=rank,
         maxIter=max_iter,

@@ -8,7 +8,7 @@ changed, and a segment's model never sees another segment's data.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -74,18 +74,27 @@ def encode_ratings(ratings: DataFrame, dictionaries: DataFrame) -> DataFrame:
     return ratings.join(users, ["segment", "username"]).join(titles, ["segment", "title"])
 
 
+# A segment holds a bounded number of ratings, so its factorisation needs only a couple of blocks.
+SEGMENT_BLOCKS = 2
+
+
 def fit_segment(encoded: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01,
                 seed: int = 42) -> ALSModel:
     """One explicit-feedback ALS model over one segment's encoded ratings."""
-    return R.fit_als(encoded, "user_id", "title_id", "userscore", rank, max_iter, reg_param, seed)
+    return R.fit_als(encoded, "user_id", "title_id", "userscore", rank, max_iter, reg_param, seed, SEGMENT_BLOCKS)
 
 
 @dataclass
 class SegmentModels:
-    """The manifest of fitted segment models under ``root``; one row per segment with at least one rating."""
+    """The manifest of fitted segment models under ``root``; one row per segment with at least one rating.
+
+    Manifest rows and loaded models are kept on the driver once read; both are one entry per segment.
+    """
 
     spark: SparkSession
     root: str
+    _entries: dict | None = field(default=None, repr=False)
+    _models: dict = field(default_factory=dict, repr=False)
 
     @property
     def manifest_path(self) -> str:
@@ -96,17 +105,24 @@ class SegmentModels:
             return self.spark.createDataFrame([], MANIFEST_SCHEMA)
         return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
 
+    def entries(self) -> dict:
+        if self._entries is None:
+            self._entries = {r["segment"]: r for r in self.manifest().collect()}
+        return self._entries
+
     def segments(self) -> list[int]:
-        return sorted(r["segment"] for r in self.manifest().select("segment").collect())
+        return sorted(self.entries())
 
     def entry(self, segment: int):
-        rows = self.manifest().where(F.col("segment") == segment).collect()
-        if not rows:
+        entries = self.entries()
+        if segment not in entries:
             raise KeyError(f"no model for segment {segment}")
-        return rows[0]
+        return entries[segment]
 
     def model(self, segment: int) -> ALSModel:
-        return ALSModel.load(self.entry(segment)["model_path"])
+        if segment not in self._models:
+            self._models[segment] = ALSModel.load(self.entry(segment)["model_path"])
+        return self._models[segment]
 
     def dictionary(self, segment: int) -> DataFrame:
         return self.spark.read.parquet(self.entry(segment)["dictionary_path"])
@@ -135,7 +151,7 @@ class SegmentModels:
             if r["ratings"] > 0
         }
         sizes = {r["segment"]: r["records"] for r in records.collect()}
-        previous = {r["segment"]: r for r in self.manifest().collect()}
+        previous = dict(self.entries())
 
         changed = sorted(
             s for s, st in stats.items()
@@ -162,6 +178,9 @@ class SegmentModels:
                  st["fingerprint"], f"{base}/model", f"{base}/dictionary")
             )
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(self.manifest_path)
+        self._entries = None
+        for segment in changed:
+            self._models.pop(segment, None)
         return changed
 
     # ------------------------------------------------------------ serving

@@ -8,7 +8,7 @@ partial sketches merge across tasks, so the count never needs a shuffle of the d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_ENTRIES = 14
@@ -24,12 +24,15 @@ def frequent_values(df: DataFrame, col: str, min_share: float, value_name: str =
                     total_name: str = "total") -> DataFrame:
     """Values of ``col`` making up at least ``min_share`` of its non-NULL occurrences, with their counts.
 
-    One scan: each task pre-aggregates its rows into per-value counts before the shuffle, so only one row
-    per distinct value and task moves, however skewed the values are. The share threshold is then applied
-    against the total taken from the per-value table, never a second pass over the data.
+    One scan of the data: each task pre-aggregates its rows into per-value counts before the shuffle, so
+    only one row per distinct value and task moves, however skewed the values are. The per-value table is
+    checkpointed, its total is read back as one number, and the share threshold becomes a plain filter.
     """
-    counts = df.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(value_name)).agg(
-        F.count(F.lit(1)).alias(total_name)
+    counts = (
+        df.where(F.col(col).isNotNull())
+        .groupBy(F.col(col).alias(value_name))
+        .agg(F.count(F.lit(1)).alias(total_name))
+        .checkpoint(eager=True)
     )
-    with_overall = counts.withColumn("_overall", F.sum(total_name).over(Window.partitionBy()))
-    return with_overall.where(F.col(total_name) >= F.lit(min_share) * F.col("_overall")).select(value_name, total_name)
+    overall = counts.agg(F.sum(total_name)).first()[0] or 0
+    return counts.where(F.col(total_name) >= F.lit(min_share * overall)).select(value_name, total_name)

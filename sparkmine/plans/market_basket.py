@@ -41,16 +41,17 @@ def stock_code_descriptions(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_invoice_rules(spark: SparkSession, root: str, min_support: float = RULE_SUPPORT,
                       min_confidence: float = RULE_CONFIDENCE, path: str | None = None,
-                      lines: DataFrame | None = None) -> B.RuleModel:
+                      lines: DataFrame | None = None, with_rules: bool = True) -> B.RuleModel:
     """Mine itemsets and rules from all invoices and store them as a reusable model."""
     source = lines if lines is not None else invoice_lines(spark, root)
     baskets = B.build_baskets(source, "invoice_no", "stock_code")
-    return B.RuleModel.fit(spark, baskets, "items", min_support, min_confidence, path or work_dir(spark, "rules"))
+    return B.RuleModel.fit(spark, baskets, "items", min_support, min_confidence, path or work_dir(spark, "rules"),
+                           with_rules=with_rules)
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = ITEMSET_SUPPORT) -> DataFrame:
     """All itemsets bought together in at least ``min_support`` of invoices, with their counts."""
-    model = fit_invoice_rules(spark, root, min_support, 1.0)
+    model = fit_invoice_rules(spark, root, min_support, 1.0, with_rules=False)
     return model.itemsets
 
 

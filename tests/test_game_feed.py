@@ -179,7 +179,9 @@ def test_refit_only_changed_segments(spark, three_segments):
     before = {s: models.model(s).userFactors.orderBy("id").first()["features"] for s in (0, 1)}
     fewer = lines.where("NOT (segment = 2 AND record_offset % 2 = 0)")
     assert models.update(G.ratings_from_segments(fewer), G.segment_record_counts(fewer), 1000) == [2]
-    after = {s: models.model(s).userFactors.orderBy("id").first()["features"] for s in (0, 1)}
+    reloaded = SG.SegmentModels(spark, models.root)
+    after = {s: reloaded.model(s).userFactors.orderBy("id").first()["features"] for s in (0, 1)}
+    assert reloaded.entry(2)["ratings"] < models.entry(0)["ratings"] + models.entry(1)["ratings"]
     assert before == after
 
 
