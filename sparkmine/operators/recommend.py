@@ -115,14 +115,23 @@ def answer_requests(model: ALSModel, requests: DataFrame, user_out: str, item_ou
     reqs = requests.select("request_id", "kind", F.col("user").alias(user_col), F.col("item").alias(item_col), "n")
     parts = []
 
-    for kind, subject, subset_fn, other in (
-        (ITEMS_FOR_USER, user_col, model.recommendForUserSubset, item_col),
-        (USERS_FOR_ITEM, item_col, model.recommendForItemSubset, user_col),
+    # The deepest list asked for per kind: one small aggregate, at most one row per kind.
+    subject_known = F.when(F.col("kind") == ITEMS_FOR_USER, F.col(user_col)).otherwise(F.col(item_col)).isNotNull()
+    depths = {
+        r["kind"]: r["depth"]
+        for r in reqs.where(subject_known & (F.col("n") > 0))
+        .groupBy("kind")
+        .agg(F.max("n").alias("depth"))
+        .collect()
+    }
+    for kind, subject, subset_fn in (
+        (ITEMS_FOR_USER, user_col, model.recommendForUserSubset),
+        (USERS_FOR_ITEM, item_col, model.recommendForItemSubset),
     ):
-        wanted = reqs.where((F.col("kind") == kind) & F.col(subject).isNotNull() & (F.col("n") > 0))
-        depth = wanted.agg(F.max("n")).first()[0]
+        depth = depths.get(kind)
         if not depth:
             continue
+        wanted = reqs.where((F.col("kind") == kind) & F.col(subject).isNotNull() & (F.col("n") > 0))
         recs = subset_fn(wanted.select(subject).distinct(), int(depth))
         answered = wanted.join(recs, subject).select(
             "request_id", subject, "n", F.posexplode("recommendations").alias("pos", "rec")

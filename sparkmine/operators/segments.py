@@ -128,12 +128,21 @@ class SegmentModels:
         return self.spark.read.parquet(self.entry(segment)["dictionary_path"])
 
     def update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> list[int]:
-        """Fit every segment whose usable ratings changed since the last manifest; return those refitted.
+        """Fit every segment whose ratings changed since the last manifest; return those refitted.
 
         ``ratings`` is ``(segment, record_offset, username, title, userscore)``; ``records`` gives the
         distinct record count per segment ``(segment, records)``, which decides ``complete``. Per-segment
         statistics and the previous manifest are one row per segment, the only data the driver holds.
+        Dictionaries of all changed segments are written in one job, partitioned by segment, under
+        ``dictionaries/segment=<n>``; each model goes to ``models/segment=<n>``.
         """
+        ratings = ratings.persist()
+        try:
+            return self._update(ratings, records, segment_size)
+        finally:
+            ratings.unpersist()
+
+    def _update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> list[int]:
         usable = usable_ratings(ratings)
         is_usable = F.col("username").isNotNull() & F.col("title").isNotNull() & F.col("userscore").isNotNull()
         # The fingerprint covers every valid record, since unusable ones still shape the dictionaries.
@@ -159,30 +168,35 @@ class SegmentModels:
             or (previous[s]["ratings"], previous[s]["fingerprint"]) != (st["ratings"], st["fingerprint"])
         )
         if changed:
-            dictionaries = label_dictionaries(ratings.where(F.col("segment").isin(changed)))
-            dictionaries.write.mode("overwrite").partitionBy("segment").parquet(f"{self.root}/staged_dictionaries")
-            staged = self.spark.read.parquet(f"{self.root}/staged_dictionaries")
+            (
+                label_dictionaries(ratings.where(F.col("segment").isin(changed)))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("segment")
+                .parquet(f"{self.root}/dictionaries")
+            )
             for segment in changed:
-                base = f"{self.root}/segment={segment}"
-                dictionary = staged.where(F.col("segment") == segment)
-                dictionary.drop("segment").write.mode("overwrite").parquet(f"{base}/dictionary")
-                saved = self.spark.read.parquet(f"{base}/dictionary").withColumn("segment", F.lit(segment))
+                saved = self.spark.read.parquet(self._dictionary_path(segment)).withColumn("segment", F.lit(segment))
                 encoded = encode_ratings(usable.where(F.col("segment") == segment), saved)
-                fit_segment(encoded).write().overwrite().save(f"{base}/model")
-
-        rows = []
-        for segment, st in sorted(stats.items()):
-            base = f"{self.root}/segment={segment}"
-            rows.append(
-                (segment, st["ratings"], st["users"], st["titles"], sizes.get(segment, 0) == segment_size,
-                 st["fingerprint"], f"{base}/model", f"{base}/dictionary")
-            )
+                fit_segment(encoded).write().overwrite().save(self._model_path(segment))
+
+        rows = [
+            (segment, st["ratings"], st["users"], st["titles"], sizes.get(segment, 0) == segment_size,
+             st["fingerprint"], self._model_path(segment), self._dictionary_path(segment))
+            for segment, st in sorted(stats.items())
+        ]
         self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(self.manifest_path)
         self._entries = None
         for segment in changed:
             self._models.pop(segment, None)
         return changed
 
+    def _model_path(self, segment: int) -> str:
+        return f"{self.root}/models/segment={segment}"
+
+    def _dictionary_path(self, segment: int) -> str:
+        return f"{self.root}/dictionaries/segment={segment}"
+
     # ------------------------------------------------------------ serving
 
     def _labelled(self, segment: int, answers: DataFrame, user_col: str, title_col: str) -> DataFrame:
