@@ -8,6 +8,7 @@ changed, and a segment's model never sees another segment's data.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml.recommendation import ALSModel
@@ -175,11 +176,18 @@ class SegmentModels:
                 .partitionBy("segment")
                 .parquet(f"{self.root}/dictionaries")
             )
-            for segment in changed:
+
+            def fit_one(segment: int) -> None:
                 saved = self.spark.read.parquet(self._dictionary_path(segment)).withColumn("segment", F.lit(segment))
                 encoded = encode_ratings(usable.where(F.col("segment") == segment), saved)
                 fit_segment(encoded).write().overwrite().save(self._model_path(segment))
 
+            # Each segment's fit is a small job using a couple of blocks; submitting several at once from
+            # driver threads lets the scheduler run them side by side instead of one after another.
+            workers = max(1, min(len(changed), self.spark.sparkContext.defaultParallelism // SEGMENT_BLOCKS))
+            with ThreadPoolExecutor(max_workers=workers) as pool:
+                list(pool.map(fit_one, changed))
+
         rows = [
             (segment, st["ratings"], st["users"], st["titles"], sizes.get(segment, 0) == segment_size,
              st["fingerprint"], self._model_path(segment), self._dictionary_path(segment))
