@@ -10,7 +10,7 @@ batch ended, filling a half-written segment without loss or repeats.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import hash_percent, lenient_int
@@ -275,3 +275,27 @@ def stream_to_recommendations(spark: SparkSession, root: str, run_id: str | None
     consume(stored_records(spark, root), run)
     models = fit_segment_models(spark, run)
     return answer_game_requests(spark, models, game_requests(spark, root), run)
+
+
+def feed_segment_lag(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:
+    """Per segment: record count, first and last record time, how many records were stored after a
+    later-stamped one, and the largest such lag in seconds - the lateness a time-based consumer must allow.
+
+    Redelivered copies count once. The running maximum is a window over one segment's offsets, so each
+    window holds at most one segment of records.
+    """
+    records = feed.distinct_records(read_table(spark, root, "feed_messages")).select(
+        feed.segment_of("record_offset", size).alias("segment"), "record_offset", "record_ts"
+    )
+    earlier = Window.partitionBy("segment").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
+    lag_micros = F.unix_micros(F.max("record_ts").over(earlier).cast("timestamp")) - F.unix_micros(
+        F.col("record_ts").cast("timestamp")
+    )
+    with_lag = records.withColumn("lag", F.when(lag_micros > 0, lag_micros))
+    return with_lag.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.min("record_ts").alias("first_ts"),
+        F.max("record_ts").alias("last_ts"),
+        F.count("lag").alias("late_records"),
+        (F.coalesce(F.max("lag"), F.lit(0)) / F.lit(1_000_000.0)).alias("max_lag_seconds"),
+    )

@@ -99,3 +99,16 @@ FROM s JOIN p USING (segment)
 WHERE username IS NOT NULL AND title IS NOT NULL AND userscore IS NOT NULL
 GROUP BY s.segment
 """
+
+FEED_SEGMENT_LAG = f"""
+WITH r AS (SELECT DISTINCT ON (topic, topic_partition, record_offset) record_offset, record_ts FROM feed_messages),
+w AS (SELECT CAST(record_offset // {SEGMENT_SIZE} AS INTEGER) AS segment, record_offset, record_ts,
+             max(record_ts) OVER (PARTITION BY record_offset // {SEGMENT_SIZE} ORDER BY record_offset
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM r),
+l AS (SELECT *, CASE WHEN epoch_us(before) - epoch_us(record_ts) > 0 THEN epoch_us(before) - epoch_us(record_ts) END AS lag
+      FROM w)
+SELECT segment, count(*)::BIGINT AS records, min(record_ts) AS first_ts, max(record_ts) AS last_ts,
+       count(lag)::BIGINT AS late_records, coalesce(max(lag), 0) / 1000000.0 AS max_lag_seconds
+FROM l GROUP BY segment
+"""

@@ -180,3 +180,23 @@ def garment_request_answers(spark: SparkSession, root: str) -> DataFrame:
     """Whole serving job: fit once, then answer every garment request from the same model."""
     model = serving_model(spark, root)
     return R.answer_requests(model, garment_requests(spark, root), "user_id", "item_id")
+
+
+def garment_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out RMSE of the recommender beside that of always predicting the training mean.
+
+    Both are measured over the same rows (held-out ratings whose user and item the model knows), so the
+    pair says how much the learned factors add over the simplest predictor.
+    """
+    split = garment_ratings_split(spark, root)
+    train = split.where("is_train").drop("is_train")
+    model = fit_garment_model(train)
+    mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
+    scored = R.predict(model, split.where(~F.col("is_train")).drop("is_train"))
+    model_err = F.col("rating").cast("double") - F.col("prediction").cast("double")
+    mean_err = F.col("rating").cast("double") - F.lit(mean)
+    return scored.agg(
+        F.sqrt(F.avg(model_err * model_err)).alias("model_rmse"),
+        F.sqrt(F.avg(mean_err * mean_err)).alias("mean_rmse"),
+        F.count(F.lit(1)).alias("scored_rows"),
+    )

@@ -8,7 +8,7 @@ Parquet scan prunes the wide free-text columns (``inspector_comments``) away.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import parse_mdy_date
@@ -118,3 +118,29 @@ def approx_distinct_addresses_by_bureau(spark: SparkSession, root: str) -> DataF
 def approx_violation_heavy_hitters(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     """Violation types making up at least ``min_share`` of citations with a type, with their counts."""
     return sketches.frequent_values(violations(spark, root), "violation_description", min_share, "violation", "est_total")
+
+
+def bureau_top_violations(spark: SparkSession, root: str, n: int = 3) -> DataFrame:
+    """Each bureau's ``n`` commonest violation types (ties broken by the text), with their counts.
+
+    Counts are pre-aggregated per (bureau, type) before ranking, so each ranking window holds one
+    bureau's distinct types, not its rows; a bureau holding most citations costs no more than another.
+    """
+    raw = violations(spark, root).where(F.col("violation_description").isNotNull())
+    counts = raw.groupBy(F.col("department_bureau").alias("bureau"), F.col("violation_description").alias("violation")).agg(
+        F.count(F.lit(1)).alias("total")
+    )
+    order = Window.partitionBy("bureau").orderBy(F.col("total").desc(), F.col("violation").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= n).select("bureau", "rank", "violation", "total")
+
+
+def yearly_violation_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Citations per calendar year of the parsed date; unreadable or missing dates are left out."""
+    day = parse_mdy_date("violation_date")
+    return (
+        violations(spark, root)
+        .where(day.isNotNull())
+        .groupBy(F.year(day).alias("year"))
+        .agg(F.count(F.lit(1)).alias("total"))
+    )

@@ -79,3 +79,16 @@ WITH c AS (SELECT violation_description AS violation, count(*)::BIGINT AS est_to
            FROM violations WHERE violation_description IS NOT NULL GROUP BY 1)
 SELECT violation, est_total FROM c WHERE est_total >= 0.01 * (SELECT sum(est_total) FROM c)
 """
+
+BUREAU_TOP_VIOLATIONS = """
+WITH c AS (SELECT department_bureau AS bureau, violation_description AS violation, count(*)::BIGINT AS total
+           FROM violations WHERE violation_description IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT bureau, CAST(row_number() OVER (PARTITION BY bureau ORDER BY total DESC, violation ASC) AS INTEGER) AS rank,
+             violation, total FROM c)
+SELECT bureau, rank, violation, total FROM r WHERE rank <= 3
+"""
+
+YEARLY_VIOLATION_COUNTS = f"""
+SELECT CAST(year({MDY_DATE}) AS INTEGER) AS year, count(*)::BIGINT AS total
+FROM violations WHERE ({MDY_DATE}) IS NOT NULL GROUP BY 1
+"""

@@ -230,3 +230,10 @@ def test_requests_route_to_their_segment_and_reject_unknown(spark, three_segment
     assert by_req[3][0]["score"] == pytest.approx(pair)
     rejected = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/rejected_requests").collect()}
     assert rejected == {2: SG.REJECT_NO_MODEL, 6: SG.REJECT_NO_MODEL}
+
+
+def test_segment_lag(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_matches(G.feed_segment_lag(spark, root), root, S.FEED_SEGMENT_LAG)
+    small = G.feed_segment_lag(spark, sf001, 1000).collect()
+    assert [r["segment"] for r in sorted(small, key=lambda r: r["segment"])] == [0, 1, 2]

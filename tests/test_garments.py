@@ -166,3 +166,14 @@ def test_als_beats_the_mean_on_planted_ratings(spark):
     mean = sum(r[2] for r in rows) / len(rows)
     spread = math.sqrt(sum((r[2] - mean) ** 2 for r in rows) / len(rows))
     assert got["scored_rows"] > 0 and got["rmse"] < 0.5 * spread
+
+
+def test_baseline_rmse(spark, sf001):
+    got = G.garment_baseline_rmse(spark, sf001).first()
+    evaluation = G.garment_recommender_eval(spark, sf001).first()
+    assert got["scored_rows"] == evaluation["scored_rows"]
+    assert got["model_rmse"] == pytest.approx(evaluation["rmse"], rel=1e-9)
+    expected = duck(sf001, f"""
+        WITH s AS ({S.GARMENT_RATINGS_SPLIT}), m AS (SELECT avg(rating) AS mu FROM s WHERE is_train)
+        SELECT sqrt(avg((rating - (SELECT mu FROM m)) * (rating - (SELECT mu FROM m)))) FROM ({S.GARMENT_SCORABLE_HOLDOUT}) h""")
+    assert got["mean_rmse"] == pytest.approx(expected[0][0], rel=1e-9)

@@ -65,3 +65,13 @@ def test_number_rows_is_a_dense_global_order(spark):
     df = spark.range(0, 5000, numPartitions=7).selectExpr("id", "(id * 7919) % 5000 AS k")
     numbered = explore.number_rows(df, [df.k.asc()]).collect()
     assert sorted((r.k, r.rank) for r in numbered) == [(k, k + 1) for k in range(5000)]
+
+
+def test_bureau_top_violations(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_matches(V.bureau_top_violations(spark, root), root, S.BUREAU_TOP_VIOLATIONS)
+
+
+def test_yearly_violation_counts(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_matches(V.yearly_violation_counts(spark, root), root, S.YEARLY_VIOLATION_COUNTS)
