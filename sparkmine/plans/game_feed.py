@@ -288,9 +288,8 @@ def feed_segment_lag(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -
         feed.segment_of("record_offset", size).alias("segment"), "record_offset", "record_ts"
     )
     earlier = Window.partitionBy("segment").orderBy("record_offset").rowsBetween(Window.unboundedPreceding, -1)
-    lag_micros = F.unix_micros(F.max("record_ts").over(earlier).cast("timestamp")) - F.unix_micros(
-        F.col("record_ts").cast("timestamp")
-    )
+    # Differences of wall-clock timestamps without time zone, so no session time zone shifts them.
+    lag_micros = F.timestamp_diff("MICROSECOND", F.col("record_ts"), F.max("record_ts").over(earlier))
     with_lag = records.withColumn("lag", F.when(lag_micros > 0, lag_micros))
     return with_lag.groupBy("segment").agg(
         F.count(F.lit(1)).alias("records"),
