@@ -227,7 +227,7 @@ class SegmentModels:
                     F.lit(segment).alias("segment"), "username", "rank", "title", "score"
                 )
             )
-        return _union(parts, "segment int, username string, rank int, title string, score float", self.spark)
+        return union_all(parts, "segment int, username string, rank int, title string, score float", self.spark)
 
     def top_users_per_title(self, n: int) -> DataFrame:
         """``(segment, title, rank, username, score)`` for every title of every segment model."""
@@ -239,7 +239,7 @@ class SegmentModels:
                     F.lit(segment).alias("segment"), "title", "rank", "username", "score"
                 )
             )
-        return _union(parts, "segment int, title string, rank int, username string, score float", self.spark)
+        return union_all(parts, "segment int, title string, rank int, username string, score float", self.spark)
 
     def rejected_requests(self, requests: DataFrame) -> DataFrame:
         """``(request_id, segment, reason)`` for requests naming a segment that has no model."""
@@ -275,10 +275,10 @@ class SegmentModels:
                     "request_id", "rank", "username", "title", "score"
                 )
             )
-        return _union(parts, "request_id bigint, rank int, username string, title string, score float", self.spark)
+        return union_all(parts, "request_id bigint, rank int, username string, title string, score float", self.spark)
 
 
-def _union(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
+def union_all(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
     if not parts:
         return spark.createDataFrame([], schema)
     out = parts[0]

@@ -207,7 +207,7 @@ def segment_dictionaries(spark: SparkSession, root: str) -> DataFrame:
         models.dictionary(s).select(F.lit(s).alias("segment"), "field", "label", "id", "rows")
         for s in models.segments()
     ]
-    return SG._union(parts, "segment int, field string, label string, id int, rows bigint", spark)
+    return SG.union_all(parts, "segment int, field string, label string, id int, rows bigint", spark)
 
 
 def segment_models_fit(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,6 @@ lineage back to the full export scan) and every later pass of k-means or scoring
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkmine.operators import clustering as C
 from sparkmine.plans.violations import violation_description_counts
@@ -76,7 +75,3 @@ def violation_tier_silhouette(spark: SparkSession, root: str) -> DataFrame:
     tiers, _ = learn_tiers(spark, root)
     return C.silhouette(tiers, "total", "tier")
 
-
-def tier_counts(tiers: DataFrame) -> DataFrame:
-    """How many types fall in each tier; a quick check that the tiers are in use."""
-    return tiers.groupBy("tier").agg(F.count(F.lit(1)).alias("types"))

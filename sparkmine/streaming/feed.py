@@ -12,8 +12,6 @@ resumes from the last committed micro-batch, and a replayed micro-batch rewrites
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -179,23 +177,6 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def per_batch(outputs: dict[str, Callable[[DataFrame], DataFrame]], root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each named output under ``root/<name>/batch=<id>``.
-
-    Overwriting by batch id makes a replayed micro-batch replace exactly its own earlier output.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, select in outputs.items():
-                select(batch).write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

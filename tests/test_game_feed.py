@@ -160,7 +160,7 @@ def three_segments(spark, sf001, tmp_path_factory):
 
 def test_dictionaries_and_manifest_match_sql(spark, sf001, three_segments):
     run, models = three_segments
-    dictionaries = SG._union(
+    dictionaries = SG.union_all(
         [models.dictionary(s).selectExpr(f"{s} AS segment", "field", "label", "id", "rows") for s in models.segments()],
         "segment int, field string, label string, id int, rows bigint", spark,
     )
