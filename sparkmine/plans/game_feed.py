@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import hash_percent, lenient_int
+from sparkmine.functions.columns import lenient_int
+from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.operators import segments as SG
 from sparkmine.session import work_dir
@@ -256,9 +257,9 @@ def game_recommender_eval(spark: SparkSession, root: str) -> DataFrame:
         F.col("segment") == first
     )
     encoded = SG.encode_ratings(ratings, models.dictionary(first).withColumn("segment", F.lit(first)))
-    held_out = hash_percent("42", "username", "title") >= 80
-    model = SG.fit_segment(encoded.where(~held_out))
-    scored = R.predict(model, encoded.where(held_out))
+    split = P.train_test_split(encoded, 80, 42, keys=["username", "title"])
+    model = SG.fit_segment(split.where("is_train"))
+    scored = R.predict(model, split.where(~F.col("is_train")))
     return R.rmse(scored, "userscore").select(F.lit(first).alias("segment"), "rmse", "scored_rows")
 
 

@@ -12,7 +12,8 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import hash_percent, lenient_int
+from sparkmine.functions.columns import lenient_int
+from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.session import work_dir
 from sparkmine.sources.sinks import write_json_lines, write_table
@@ -20,7 +21,7 @@ from sparkmine.sources.tables import GARMENT_RATINGS, read_table
 from sparkmine.sources.text import scan_json
 
 TOP_N = 10
-SPLIT_SEED = "42"
+SPLIT_SEED = 42
 TRAIN_PERCENT = 80
 
 
@@ -35,16 +36,12 @@ def read_reviews_json(spark: SparkSession, path: str) -> DataFrame:
 
 def complete_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews with a value in every field; an empty string is a value."""
-    return reviews.dropna(how="any")
+    return P.drop_incomplete(reviews)
 
 
 def cast_triples(reviews: DataFrame) -> DataFrame:
     """``(user_id, item_id, rating)`` as integers, cast leniently; text that is not a number gives NULL."""
-    return reviews.select(
-        lenient_int("user_id").alias("user_id"),
-        lenient_int("item_id").alias("item_id"),
-        lenient_int("rating").alias("rating"),
-    )
+    return P.cast_int(reviews.select("user_id", "item_id", "rating"), ["user_id", "item_id", "rating"])
 
 
 def clean_triples(reviews: DataFrame) -> DataFrame:
@@ -54,9 +51,8 @@ def clean_triples(reviews: DataFrame) -> DataFrame:
 
 def split_triples(triples: DataFrame) -> DataFrame:
     """Usable triples with ``is_train``: MD5 of ``42:user:item`` in buckets 0..79 trains."""
-    usable = triples.dropna(how="any", subset=["user_id", "item_id", "rating"])
-    bucket = hash_percent(SPLIT_SEED, "user_id", "item_id")
-    return usable.withColumn("is_train", bucket < TRAIN_PERCENT)
+    usable = P.drop_incomplete(triples, ["user_id", "item_id", "rating"])
+    return P.train_test_split(usable, TRAIN_PERCENT, SPLIT_SEED, keys=["user_id", "item_id"])
 
 
 def garment_reviews_complete(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
+from sparkmine.operators import prepare as P
 from sparkmine.session import work_dir
 from sparkmine.sources.tables import read_table
 
@@ -111,9 +112,7 @@ def support_threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def probe_code_lines(spark: SparkSession, root: str) -> DataFrame:
     """All invoice lines whose stock code is named in any probe basket, repeats kept."""
-    codes = probe_baskets(spark, root).select(F.explode("items").alias("stock_code")).where(
-        F.col("stock_code").isNotNull()
-    ).distinct()
-    return invoice_lines(spark, root).join(codes, "stock_code", "left_semi").select(
+    codes = probe_baskets(spark, root).select(F.explode("items").alias("stock_code"))
+    return P.filter_in(invoice_lines(spark, root), "stock_code", codes).select(
         "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"
     )
