@@ -1,9 +1,10 @@
 """Stream-fed game recommendations: publish reviews to a topic, consume it into segments, fit one model
 per segment and answer requests against the segment they name.
 
-One consumer stream does all record handling: it drops redelivered copies (the seen keys live in the
-stream's state store), decodes each value, writes valid reviews and quarantined records, and writes every
-record's line into the folder of its segment. Each micro-batch writes only under its own batch id, so a
+One consumer stream does all record handling: it drops redelivered copies (checking only the segments a
+micro-batch touches, so it keeps no ever-growing state), decodes each value, writes valid reviews and
+quarantined records, counts records per segment, and writes every record's line into the folder of its
+segment. Each micro-batch writes only under its own batch id, so a
 replayed batch replaces its own output, and the checkpoint makes a restart resume where the last committed
 batch ended, filling a half-written segment without loss or repeats.
 """
@@ -30,8 +31,9 @@ REVIEWS_SCHEMA = (
     "username string"
 )
 QUARANTINE_SCHEMA = "record_offset bigint, reason string, value string"
-SEGMENT_LINES_SCHEMA = "record_offset bigint, line string, segment int, batch bigint"
-PROGRESS_SCHEMA = "segment int, records bigint, complete boolean"
+SEGMENT_LINES_SCHEMA = (
+    "topic string, topic_partition int, record_offset bigint, line string, segment int, batch bigint"
+)
 
 
 # ---------------------------------------------------------------- publishing
@@ -66,48 +68,57 @@ def stored_records(spark: SparkSession, root: str) -> DataFrame:
 def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
     """Run the consumer over ``records`` (a stream) until everything available is processed.
 
-    Outputs under ``run``: ``reviews/``, ``quarantine/`` and ``segments/segment=<n>/``.
+    Outputs under ``run``: ``segments/segment=<n>/batch=<id>/``, ``reviews/``, ``quarantine/`` and
+    ``progress/`` (records per segment added by each micro-batch). Redelivered copies are dropped without
+    any stream state: within a micro-batch by key, and against earlier micro-batches by an anti-join with
+    the records already written to the segments the micro-batch touches. Segments are partition folders,
+    so that read is pruned to at most a few segments' worth of rows, however long the feed.
     """
-    decoded = feed.decode_records(feed.distinct_records(records)).withColumn(
-        "segment", feed.segment_of("record_offset", size)
-    )
+    spark = records.sparkSession
+    segments_path = f"{run}/segments"
+    tagged = records.withColumn("segment", feed.segment_of("record_offset", size))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        local = feed.distinct_records(batch).persist()
+        decoded = None
         try:
-            feed.valid_reviews(batch).write.mode("overwrite").parquet(f"{run}/reviews/batch={batch_id}")
-            feed.quarantined(batch).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
+            touched = [r["segment"] for r in local.select("segment").distinct().collect()]
+            fresh = local
+            if touched and feed.path_exists(spark, segments_path):
+                seen = (
+                    spark.read.schema(SEGMENT_LINES_SCHEMA)
+                    .parquet(segments_path)
+                    .where(F.col("segment").isin(touched) & (F.col("batch") != batch_id))
+                    .select(*feed.RECORD_KEY)
+                )
+                fresh = local.join(seen, feed.RECORD_KEY, "left_anti")
+            decoded = feed.decode_records(fresh).persist()
             (
-                batch.select("record_offset", "line", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
+                decoded.select(*feed.RECORD_KEY, "line", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("segment", "batch")
-                .parquet(f"{run}/segments")
+                .parquet(segments_path)
+            )
+            feed.valid_reviews(decoded).write.mode("overwrite").parquet(f"{run}/reviews/batch={batch_id}")
+            feed.quarantined(decoded).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
+            decoded.groupBy("segment").agg(F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
+                f"{run}/progress/batch={batch_id}"
             )
         finally:
-            batch.unpersist()
+            if decoded is not None:
+                decoded.unpersist()
+            local.unpersist()
 
-    writer = decoded.writeStream.option("checkpointLocation", f"{run}/checkpoint/consume").foreachBatch(write)
+    writer = tagged.writeStream.option("checkpointLocation", f"{run}/checkpoint/consume").foreachBatch(write)
     feed.run_available(writer)
 
 
-def track_progress(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
-    """Keep a running record count per segment, updated per micro-batch, with state across restarts."""
-    counts = (
-        feed.distinct_records(records)
-        .groupBy(feed.segment_of("record_offset", size).alias("segment"))
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("complete", F.col("records") == size).write.mode("overwrite").parquet(f"{run}/progress")
-
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{run}/checkpoint/progress")
-        .foreachBatch(write)
-    )
-    feed.run_available(writer)
+def read_progress(spark: SparkSession, run: str, size: int = SEGMENT_SIZE) -> DataFrame:
+    """Records per segment so far (summed over micro-batches) and whether the segment is complete."""
+    added = feed.read_batches(spark, f"{run}/progress", "segment int, records bigint")
+    totals = added.groupBy("segment").agg(F.sum("records").cast("bigint").alias("records"))
+    return totals.withColumn("complete", F.col("records") == size)
 
 
 def consume_stored_feed(spark: SparkSession, root: str, run: str | None = None, size: int = SEGMENT_SIZE) -> str:
@@ -166,9 +177,7 @@ def feed_segments(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> D
 
 def feed_segment_progress(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:
     """Running record count of each segment after the whole stream, and whether it is complete."""
-    run = work_dir(spark, "feed_progress")
-    track_progress(stored_records(spark, root), run, size)
-    return feed.read_batches(spark, f"{run}/progress", PROGRESS_SCHEMA)
+    return read_progress(spark, consume_stored_feed(spark, root, size=size), size)
 
 
 def segment_ratings(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:

@@ -133,20 +133,41 @@ def test_replayed_batch_overwrites_its_own_output(spark, sf001, scratch):
     assert ok, why
 
 
-def test_progress_state_survives_restart(spark, sf001, scratch):
+def test_progress_counts_survive_restart(spark, sf001, scratch):
     staging, live = Path(scratch) / "staging", Path(scratch) / "live"
     staging.mkdir()
     live.mkdir()
     files = _slices(sf001, staging, [1200])
     run = f"{scratch}/run"
     files[0].rename(live / files[0].name)
-    G.track_progress(feed.records_stream(spark, str(live)), run, 1000)
+    G.consume(feed.records_stream(spark, str(live)), run, 1000)
+    early = {r["segment"]: r["records"] for r in G.read_progress(spark, run, 1000).collect()}
     files[1].rename(live / files[1].name)
-    G.track_progress(feed.records_stream(spark, str(live)), run, 1000)
-    got = rows_of(feed.read_batches(spark, f"{run}/progress", G.PROGRESS_SCHEMA))
+    G.consume(feed.records_stream(spark, str(live)), run, 1000)
+    got = rows_of(G.read_progress(spark, run, 1000))
     expected = duck(sf001, S.FEED_SEGMENT_PROGRESS.replace(str(S.SEGMENT_SIZE), "1000"))
     ok, why = same_rows(got, expected)
     assert ok, why
+    assert early[0] < 1000 or early.get(1, 0) < dict((r[0], r[1]) for r in got)[1]
+
+
+def test_copies_across_micro_batches_count_once(spark, sf001, scratch):
+    live = Path(scratch) / "live"
+    live.mkdir()
+    table = pq.read_table(os.path.join(sf001, "feed_messages.parquet")).sort_by("record_offset")
+    # The same records delivered again in a later file: the copies must not add rows.
+    pq.write_table(table.slice(0, 600), live / "part-000.parquet")
+    pq.write_table(table.slice(300, 600), live / "part-001.parquet")
+    pq.write_table(table.slice(600, table.num_rows - 600), live / "part-002.parquet")
+    run = f"{scratch}/run"
+    G.consume(feed.records_stream(spark, str(live), max_files_per_trigger=1), run, 1000)
+    ok, why = same_rows(rows_of(G.read_reviews(spark, run)), duck(sf001, S.FEED_DECODE))
+    assert ok, why
+    ok, why = same_rows(
+        rows_of(G.read_progress(spark, run, 1000)),
+        duck(sf001, S.FEED_SEGMENT_PROGRESS.replace(str(S.SEGMENT_SIZE), "1000")),
+    )
+    assert ok, why
 
 
 @pytest.fixture(scope="module")
