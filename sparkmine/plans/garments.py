@@ -1,7 +1,7 @@
 """Clothing-rental recommender: clean the reviews, split reproducibly, fit ALS, evaluate and serve.
 
 Ratings arrive as text fields of JSON reviews. Ingest keeps only complete reviews (a missing field anywhere
-discards the review, as the source job does) and casts ids and ratings leniently; the split is by a hash
+discards the review) and casts ids and ratings leniently; the split is by a hash
 of (user, item) so every rating of a pair falls on one side in any engine. The serving model is trained
 on every clean triple, the evaluation model on the training side only.
 """
