@@ -196,3 +196,24 @@ def garment_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
         F.sqrt(F.avg(mean_err * mean_err)).alias("mean_rmse"),
         F.count(F.lit(1)).alias("scored_rows"),
     )
+
+
+def garment_cold_start(spark: SparkSession, root: str) -> DataFrame:
+    """Per held-out rating value: held-out rows, and how many the model cannot score because their user
+    or item never occurs in training (the rows the RMSE leaves out).
+
+    The known users and items are semi-joined from the training side; no model is needed.
+    """
+    split = garment_ratings_split(spark, root)
+    train = split.where("is_train")
+    held = split.where(~F.col("is_train"))
+    users = train.select(F.col("user_id").alias("u")).distinct().withColumn("user_known", F.lit(True))
+    items = train.select(F.col("item_id").alias("i")).distinct().withColumn("item_known", F.lit(True))
+    flagged = (
+        held.join(users, held.user_id == users.u, "left")
+        .join(items, held.item_id == items.i, "left")
+        .select("rating", (F.col("user_known").isNull() | F.col("item_known").isNull()).alias("cold"))
+    )
+    return flagged.groupBy("rating").agg(
+        F.count(F.lit(1)).alias("held_out"), F.count(F.when(F.col("cold"), 1)).alias("cold_start")
+    )

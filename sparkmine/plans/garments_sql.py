@@ -60,3 +60,12 @@ SELECT user_id, item_id, rating FROM s
 WHERE NOT is_train
   AND user_id IN (SELECT user_id FROM s WHERE is_train) AND item_id IN (SELECT item_id FROM s WHERE is_train)
 """
+
+GARMENT_COLD_START = f"""
+WITH s AS ({GARMENT_RATINGS_SPLIT}),
+t AS (SELECT * FROM s WHERE is_train)
+SELECT rating, count(*)::BIGINT AS held_out,
+       count(*) FILTER (WHERE user_id NOT IN (SELECT user_id FROM t) OR item_id NOT IN (SELECT item_id FROM t))::BIGINT
+         AS cold_start
+FROM s WHERE NOT is_train GROUP BY rating
+"""

@@ -177,3 +177,9 @@ def test_baseline_rmse(spark, sf001):
         WITH s AS ({S.GARMENT_RATINGS_SPLIT}), m AS (SELECT avg(rating) AS mu FROM s WHERE is_train)
         SELECT sqrt(avg((rating - (SELECT mu FROM m)) * (rating - (SELECT mu FROM m)))) FROM ({S.GARMENT_SCORABLE_HOLDOUT}) h""")
     assert got["mean_rmse"] == pytest.approx(expected[0][0], rel=1e-9)
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_cold_start(spark, data_root, root_name):
+    root = str(data_root / root_name)
+    assert_matches(G.garment_cold_start(spark, root), root, S.GARMENT_COLD_START)
