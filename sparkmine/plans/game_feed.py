@@ -83,12 +83,16 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
         decoded = None
         try:
             touched = [r["segment"] for r in local.select("segment").distinct().collect()]
+            # Only the touched segments' folders are listed and read, not the whole feed.
+            folders = [f"{segments_path}/segment={s}" for s in touched]
+            folders = [f for f in folders if feed.path_exists(spark, f)]
             fresh = local
-            if touched and feed.path_exists(spark, segments_path):
+            if folders:
                 seen = (
                     spark.read.schema(SEGMENT_LINES_SCHEMA)
-                    .parquet(segments_path)
-                    .where(F.col("segment").isin(touched) & (F.col("batch") != batch_id))
+                    .option("basePath", segments_path)
+                    .parquet(*folders)
+                    .where(F.col("batch") != batch_id)
                     .select(*feed.RECORD_KEY)
                 )
                 fresh = local.join(seen, feed.RECORD_KEY, "left_anti")

@@ -258,3 +258,15 @@ def test_segment_lag(spark, sf001, odd):
         assert_matches(G.feed_segment_lag(spark, root), root, S.FEED_SEGMENT_LAG)
     small = G.feed_segment_lag(spark, sf001, 1000).collect()
     assert [r["segment"] for r in sorted(small, key=lambda r: r["segment"])] == [0, 1, 2]
+
+
+def test_dictionaries_number_labels_like_string_indexer(spark, three_segments):
+    from pyspark.ml.feature import StringIndexer
+
+    run, models = three_segments
+    ratings = G.ratings_from_segments(G.read_segment_lines(spark, run)).where("segment = 1")
+    ours = {r["label"]: r["id"] for r in models.dictionary(1).where("field = 'user'").collect()}
+    indexer = StringIndexer(inputCol="username", outputCol="idx", handleInvalid="skip",
+                            stringOrderType="frequencyDesc").fit(ratings.where("username IS NOT NULL"))
+    theirs = {label: i for i, label in enumerate(indexer.labels)}
+    assert ours == theirs
