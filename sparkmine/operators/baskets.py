@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import format_items
+from sparkmine.session import path_exists
 
 
 def build_baskets(lines: DataFrame, id_col: str, item_col: str, items_name: str = "items") -> DataFrame:
@@ -153,6 +154,11 @@ class RuleModel:
         ).write.mode("overwrite").parquet(f"{path}/meta")
         return cls(itemsets, rules, total, float(min_support), float(min_confidence), path)
 
+    @staticmethod
+    def exists(spark: SparkSession, path: str) -> bool:
+        """Whether a complete model is stored at ``path`` (its settings are written last)."""
+        return path_exists(spark, f"{path}/meta/_SUCCESS")
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RuleModel:
         meta = spark.read.parquet(f"{path}/meta").first()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.operators import recommend as R
-from sparkmine.streaming.feed import path_exists
+from sparkmine.session import path_exists
 
 USER, TITLE = "user", "title"
 LABEL_FIELDS = {USER: "username", TITLE: "title"}

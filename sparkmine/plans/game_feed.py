@@ -18,7 +18,7 @@ from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.operators import segments as SG
-from sparkmine.session import work_dir
+from sparkmine.session import path_exists, work_dir
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming import feed
 
@@ -85,7 +85,7 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
             touched = [r["segment"] for r in local.select("segment").distinct().collect()]
             # Only the touched segments' folders are listed and read, not the whole feed.
             folders = [f"{segments_path}/segment={s}" for s in touched]
-            folders = [f for f in folders if feed.path_exists(spark, f)]
+            folders = [f for f in folders if path_exists(spark, f)]
             fresh = local
             if folders:
                 seen = (
@@ -143,7 +143,7 @@ def read_quarantine(spark: SparkSession, run: str) -> DataFrame:
 def read_segment_lines(spark: SparkSession, run: str) -> DataFrame:
     """Every written segment, whatever its number: ``(segment, record_offset, line)``."""
     path = f"{run}/segments"
-    if not feed.path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], "segment int, record_offset bigint, line string")
     return spark.read.schema(SEGMENT_LINES_SCHEMA).parquet(path).select("segment", "record_offset", "line")
 

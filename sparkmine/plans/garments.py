@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
-from sparkmine.session import work_dir
+from sparkmine.session import path_exists, work_dir
 from sparkmine.sources.sinks import write_json_lines, write_table
 from sparkmine.sources.tables import GARMENT_RATINGS, read_table
 from sparkmine.sources.text import scan_json
@@ -172,9 +172,13 @@ def garment_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def garment_request_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Whole serving job: fit once, then answer every garment request from the same model."""
-    model = serving_model(spark, root)
+def garment_request_answers(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Whole serving job: fit once (or reuse the model saved at ``model_path``), then answer every
+    garment request from that one model."""
+    if model_path and path_exists(spark, f"{model_path}/metadata"):
+        model = ALSModel.load(model_path)
+    else:
+        model = serving_model(spark, root, model_path)
     return R.answer_requests(model, garment_requests(spark, root), "user_id", "item_id")
 
 

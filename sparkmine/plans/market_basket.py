@@ -83,14 +83,18 @@ def probe_suggestion_text(spark: SparkSession, root: str) -> DataFrame:
     return B.suggestion_text(probe_basket_suggestions(spark, root), "basket_id", "prediction")
 
 
-def bought_together(spark: SparkSession, root: str) -> DataFrame:
+def bought_together(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Whole job: for each probe basket, the products buyers also buy, with every name they carry.
 
-    The export is read as text, the rule model is mined once and stored, and the suggestions are named
-    by a join against the catalogue of (code, description) pairs - no per-basket lookups.
+    The export is read as text, the rule model is mined once and stored (at ``model_path`` when given; a
+    model already stored there is reused instead of mined again), and the suggestions are named by a join
+    against the catalogue of (code, description) pairs - no per-basket lookups.
     """
     lines = invoice_lines_as_text(spark, root)
-    model = fit_invoice_rules(spark, root, lines=lines)
+    if model_path and B.RuleModel.exists(spark, model_path):
+        model = B.RuleModel.load(spark, model_path)
+    else:
+        model = fit_invoice_rules(spark, root, lines=lines, path=model_path)
     suggestions = model.suggest(probe_baskets(spark, root), "basket_id", "items")
     return B.describe_predictions(suggestions, lines, "basket_id", "prediction", "stock_code", "description")
 

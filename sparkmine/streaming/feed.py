@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkmine.functions.columns import csv_line, decode_json_string, encode_json_string
+from sparkmine.session import path_exists
 from sparkmine.sources.tables import FEED_MESSAGES
 
 RECORD_KEY = ["topic", "topic_partition", "record_offset"]
@@ -177,13 +178,6 @@ def run_available(writer: DataStreamWriter) -> None:
         raise RuntimeError(f"stream failed: {query.exception()}")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
-
-
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read an output written by :func:`per_batch`, all micro-batches together (empty if none ran)."""
     if not path_exists(spark, path):

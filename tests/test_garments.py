@@ -183,3 +183,13 @@ def test_baseline_rmse(spark, sf001):
 def test_cold_start(spark, data_root, root_name):
     root = str(data_root / root_name)
     assert_matches(G.garment_cold_start(spark, root), root, S.GARMENT_COLD_START)
+
+
+def test_request_answers_reuse_a_saved_model(spark, sf001, scratch):
+    import os
+
+    path = f"{scratch}/model"
+    first = sorted(map(tuple, G.garment_request_answers(spark, sf001, model_path=path).collect()))
+    stamp = os.path.getmtime(f"{path}/metadata")
+    second = sorted(map(tuple, G.garment_request_answers(spark, sf001, model_path=path).collect()))
+    assert first == second and os.path.getmtime(f"{path}/metadata") == stamp

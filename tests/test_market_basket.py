@@ -75,3 +75,13 @@ def test_two_item_antecedents_need_the_whole_antecedent(spark, scratch):
 def test_sweep_refuses_a_model_mined_too_high(spark, scratch):
     with pytest.raises(ValueError):
         B.threshold_sweep(_model(spark, scratch), (0.5, 0.1))
+
+
+def test_bought_together_reuses_a_stored_model(spark, sf001, scratch):
+    import os
+
+    path = f"{scratch}/rules"
+    first = sorted(map(tuple, M.bought_together(spark, sf001, model_path=path).collect()), key=repr)
+    stamp = os.path.getmtime(f"{path}/meta")
+    second = sorted(map(tuple, M.bought_together(spark, sf001, model_path=path).collect()), key=repr)
+    assert first == second and os.path.getmtime(f"{path}/meta") == stamp
