@@ -140,18 +140,18 @@ class RuleModel:
         """Mine ``baskets`` and store itemsets, rules (unless ``with_rules`` is off) and settings at ``path``."""
         basket_rows = baskets.where(F.col(items_col).isNotNull()).select(items_col).persist()
         total = basket_rows.count()
-        mine_itemsets(basket_rows, items_col, min_support, num_partitions).write.mode("overwrite").parquet(
+        mine_itemsets(basket_rows, items_col, min_support, num_partitions).write.mode("errorifexists").parquet(
             f"{path}/itemsets"
         )
         basket_rows.unpersist()
         itemsets = spark.read.parquet(f"{path}/itemsets")
         rules = derive_rules(itemsets, total, min_confidence)
         if with_rules:
-            rules.write.mode("overwrite").parquet(f"{path}/rules")
+            rules.write.mode("errorifexists").parquet(f"{path}/rules")
             rules = spark.read.parquet(f"{path}/rules")
         spark.createDataFrame(
             [(total, float(min_support), float(min_confidence))], "baskets bigint, min_support double, min_confidence double"
-        ).write.mode("overwrite").parquet(f"{path}/meta")
+        ).write.mode("errorifexists").parquet(f"{path}/meta")
         return cls(itemsets, rules, total, float(min_support), float(min_confidence), path)
 
     @staticmethod

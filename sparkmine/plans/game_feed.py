@@ -205,7 +205,7 @@ def approx_segment_audience(spark: SparkSession, root: str) -> DataFrame:
 def fit_segment_models(spark: SparkSession, run: str, size: int = SEGMENT_SIZE) -> SG.SegmentModels:
     """Fit (or refit where the ratings changed) one model per written segment of ``run``."""
     lines = read_segment_lines(spark, run)
-    models = SG.SegmentModels(spark, f"{run}/models")
+    models = SG.SegmentModels(spark, f"{run}/segment_models")
     models.update(ratings_from_segments(lines), segment_record_counts(lines), size)
     return models
 
@@ -285,7 +285,10 @@ def stream_to_recommendations(spark: SparkSession, root: str, run_id: str | None
     that have no model.
     """
     run = work_dir(spark, "stream_to_recommendations", run_id)
-    feed.deliver_to_folder(feed.publish_values(game_comments(spark, root)), f"{run}/topic")
+    topic = f"{run}/topic"
+    if not path_exists(spark, topic):
+        # A resumed run finds the rows already published and never sends them twice.
+        feed.deliver_to_folder(feed.publish_values(game_comments(spark, root)), topic)
     consume(stored_records(spark, root), run)
     models = fit_segment_models(spark, run)
     return answer_game_requests(spark, models, game_requests(spark, root), run)

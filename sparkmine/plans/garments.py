@@ -96,7 +96,7 @@ def fit_garment_model(triples: DataFrame, path: str | None = None) -> ALSModel:
     """ALS with rank 10, 5 iterations, regularisation 0.01 and seed 42; saved when ``path`` is given."""
     model = R.fit_als(triples, "user_id", "item_id", "rating")
     if path:
-        model.write().overwrite().save(path)
+        model.write().save(path)
         return ALSModel.load(path)
     return model
 

@@ -60,7 +60,7 @@ def violation_frequency_tiers(spark: SparkSession, root: str, report: str | None
     """Whole clustering job: tiers by k-means, with the tiering's silhouette written as a report."""
     tiers, _ = learn_tiers(spark, root)
     path = report or f"{work_dir(spark, 'violation_tiers')}/silhouette"
-    C.silhouette(tiers, "total", "tier").write.mode("overwrite").parquet(path)
+    C.silhouette(tiers, "total", "tier").write.mode("errorifexists").parquet(path)
     return tiers
 
 

@@ -42,8 +42,11 @@ def publish_values(comments: DataFrame) -> DataFrame:
 
 
 def deliver_to_folder(records: DataFrame, path: str) -> str:
-    """Write record values as text lines in ``row_no`` order (a range-partitioned global sort)."""
-    records.orderBy("row_no").select("value").write.mode("overwrite").text(path)
+    """Write record values as text lines in ``row_no`` order (a range-partitioned global sort).
+
+    The folder must not exist yet: records already delivered are never replaced.
+    """
+    records.orderBy("row_no").select("value").write.mode("errorifexists").text(path)
     return path
 
 

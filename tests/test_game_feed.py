@@ -270,3 +270,17 @@ def test_dictionaries_number_labels_like_string_indexer(spark, three_segments):
                             stringOrderType="frequencyDesc").fit(ratings.where("username IS NOT NULL"))
     theirs = {label: i for i, label in enumerate(indexer.labels)}
     assert ours == theirs
+
+
+def test_stream_job_resumes_without_republishing_or_refitting(spark, sf001):
+    import uuid
+
+    from sparkmine.session import work_dir
+
+    run_id = uuid.uuid4().hex
+    first = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
+    run = work_dir(spark, "stream_to_recommendations", run_id).replace("file:", "")
+    stamps = {p: os.path.getmtime(p) for p in [f"{run}/topic", f"{run}/segment_models/models/segment=0/metadata"]}
+    second = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
+    assert first == second and len(first) > 0
+    assert {p: os.path.getmtime(p) for p in stamps} == stamps
