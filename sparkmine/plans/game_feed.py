@@ -206,7 +206,8 @@ def fit_segment_models(spark: SparkSession, run: str, size: int = SEGMENT_SIZE)
     """Fit (or refit where the ratings changed) one model per written segment of ``run``."""
     lines = read_segment_lines(spark, run)
     models = SG.SegmentModels(spark, f"{run}/segment_models")
-    models.update(ratings_from_segments(lines), segment_record_counts(lines), size)
+    # Records per segment come from the consumer's small progress table, not another scan of the lines.
+    models.update(ratings_from_segments(lines), read_progress(spark, run, size).select("segment", "records"), size)
     return models
 
 
