@@ -79,27 +79,34 @@ def derive_rules(itemsets: DataFrame, baskets: int, min_confidence: float) -> Da
     )
 
 
-def complete_baskets(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str, out: str = "prediction") -> DataFrame:
-    """For each basket, the consequents of all rules whose whole antecedent it holds, minus its own items.
+def fired_rules(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``(id, consequent, *keep)`` for every rule whose whole antecedent a basket holds and whose
+    consequent it lacks.
 
     Matching is a join on item: every (basket, rule) pair that shares an antecedent item is counted, and
     the rule fires when the count reaches the antecedent size. Only baskets' items that appear in some
-    antecedent enter the join. Baskets with no match, or NULL/empty item lists, get an empty array.
+    antecedent enter the join; a hot item is split across tasks by adaptive skew-join handling.
     """
     rule_items = rules.select(
-        "antecedent", "consequent", F.size("antecedent").alias("need"), F.explode("antecedent").alias("item")
+        "antecedent", "consequent", *keep, F.size("antecedent").alias("need"), F.explode("antecedent").alias("item")
     )
     held = baskets.select(id_col, F.explode(F.array_distinct(items_col)).alias("item"))
     matched = (
         held.join(rule_items.select("item").distinct(), "item", "left_semi")
         .join(rule_items, "item")
-        .groupBy(id_col, "antecedent", "consequent", "need")
+        .groupBy(id_col, "antecedent", "consequent", "need", *keep)
         .agg(F.count(F.lit(1)).alias("hits"))
         .where(F.col("hits") == F.col("need"))
-        .select(id_col, F.col("consequent").alias("item"))
+        .select(id_col, F.col("consequent").alias("item"), *keep)
     )
-    fresh = matched.join(held, [id_col, "item"], "left_anti")
-    suggested = fresh.groupBy(id_col).agg(F.array_sort(F.collect_set("item")).alias(out))
+    return matched.join(held, [id_col, "item"], "left_anti").withColumnRenamed("item", "consequent")
+
+
+def complete_baskets(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str, out: str = "prediction") -> DataFrame:
+    """For each basket, the consequents of all rules whose whole antecedent it holds, minus its own items,
+    distinct and sorted. Baskets with no match, or NULL/empty item lists, get an empty array."""
+    fresh = fired_rules(rules, baskets, id_col, items_col)
+    suggested = fresh.groupBy(id_col).agg(F.array_sort(F.collect_set("consequent")).alias(out))
     return (
         baskets.select(id_col)
         .join(suggested, id_col, "left")
@@ -200,3 +207,33 @@ def threshold_sweep(model: RuleModel, grid: Sequence[float]) -> DataFrame:
     return longer_items.join(longer_rules, "min_support").select(
         "min_support", F.col("itemsets").cast("bigint"), F.col("rules").cast("bigint")
     )
+
+
+def coverage_sweep(model: RuleModel, baskets: DataFrame, id_col: str, items_col: str, grid: Sequence[float]) -> DataFrame:
+    """For each support ``s`` in ``grid`` (confidence = support): how many baskets the rules at that
+    setting would complete with at least one code, out of all baskets.
+
+    Each rule mined at the lowest setting is tagged with the highest setting it still passes; one
+    matching join then gives every basket's best level, and each setting counts baskets at or above it.
+    """
+    lowest = min(grid)
+    if model.min_support > lowest or model.min_confidence > lowest:
+        raise ValueError("the model was mined at a higher threshold than the sweep needs")
+    level = F.lit(None).cast("double")
+    for s in sorted(grid):
+        passes = (F.col("freq") >= min_count(s, model.baskets)) & (F.col("confidence") >= s)
+        level = F.when(passes, F.lit(float(s))).otherwise(level)
+    tagged = model.rules.withColumn("level", level).where(F.col("level").isNotNull())
+    best = fired_rules(tagged, baskets, id_col, items_col, keep=("level",)).groupBy(id_col).agg(
+        F.max("level").alias("best")
+    )
+    names = [f"s{i}" for i in range(len(grid))]
+    counts = best.agg(*[F.count(F.when(F.col("best") >= s, 1)).alias(k) for s, k in zip(grid, names)])
+    pairs = ", ".join(f"{float(s)!r}D, {k}" for s, k in zip(grid, names))
+    total = baskets.select(id_col).distinct().count()
+    return counts.selectExpr(f"stack({len(grid)}, {pairs}) AS (min_support, covered)").select(
+        "min_support",
+        F.col("covered").cast("bigint"),
+        F.lit(total).cast("bigint").alias("baskets"),
+        (F.col("covered") / F.lit(float(total))).alias("share"),
+    )

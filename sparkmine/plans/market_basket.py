@@ -120,3 +120,12 @@ def probe_code_lines(spark: SparkSession, root: str) -> DataFrame:
     return P.filter_in(invoice_lines(spark, root), "stock_code", codes).select(
         "invoice_no", "stock_code", "description", "quantity", "invoice_date", "unit_price", "customer_id", "country"
     )
+
+
+def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many invoices the rules complete with at least one code at supports 0.5, 0.05, 0.025 and 0.01
+    (confidence = support), mined once at the lowest setting."""
+    lowest = min(SWEEP)
+    lines = invoice_lines(spark, root)
+    model = fit_invoice_rules(spark, root, lowest, lowest, lines=lines)
+    return B.coverage_sweep(model, B.build_baskets(lines, "invoice_no", "stock_code"), "invoice_no", "items", SWEEP)

@@ -126,3 +126,21 @@ SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price,
 FROM invoice_lines
 WHERE stock_code IN (SELECT DISTINCT c FROM (SELECT unnest(items) AS c FROM probe_baskets) WHERE c IS NOT NULL)
 """
+
+
+def _covered(s: float) -> str:
+    """Baskets completed with at least one code by the rules at support = confidence = ``s``."""
+    return (
+        "WITH " + _rules(s, s) + f""",
+bk AS ({BASKETS})
+SELECT CAST({s!r} AS DOUBLE) AS min_support, count(DISTINCT b.invoice_no)::BIGINT AS covered
+FROM bk b JOIN rules r ON list_has_all(b.items, r.antecedent) AND NOT list_contains(b.items, r.consequent)"""
+    )
+
+
+RULE_COVERAGE = (
+    "WITH c AS ("
+    + " UNION ALL ".join(f"SELECT * FROM ({_covered(s)})" for s in (0.5, 0.05, 0.025, 0.01))
+    + "), n AS (SELECT count(DISTINCT invoice_no)::BIGINT AS baskets FROM invoice_lines)\n"
+    "SELECT min_support, covered, baskets, covered / CAST(baskets AS DOUBLE) AS share FROM c, n"
+)

@@ -85,3 +85,9 @@ def test_bought_together_reuses_a_stored_model(spark, sf001, scratch):
     stamp = os.path.getmtime(f"{path}/meta")
     second = sorted(map(tuple, M.bought_together(spark, sf001, model_path=path).collect()), key=repr)
     assert first == second and os.path.getmtime(f"{path}/meta") == stamp
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_rule_coverage(spark, data_root, root_name):
+    root = str(data_root / root_name)
+    assert_matches(M.rule_coverage(spark, root), root, S.RULE_COVERAGE)
