@@ -38,10 +38,13 @@ def mine_itemsets(baskets: DataFrame, items_col: str, min_support: float, num_pa
     """Every itemset contained in at least ``ceil(min_support * N)`` baskets, as ``(items, freq)``.
 
     ``N`` counts the non-NULL baskets, empty ones included. Items inside a basket must be distinct.
+
+    Parallel FP-Growth sends each basket one prefix per item group among its items, so the shuffled
+    volume grows with the number of groups. The default ties that number to the cluster (half its
+    default parallelism), not to the input's partition count, which would grow with the data.
     """
-    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    groups = num_partitions or max(1, baskets.sparkSession.sparkContext.defaultParallelism // 2)
+    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=1.0, numPartitions=groups)
     model = fp.fit(baskets.select(items_col))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
