@@ -40,16 +40,37 @@ def stock_code_descriptions(spark: SparkSession, root: str) -> DataFrame:
     return invoice_lines(spark, root).select("stock_code", "description").distinct()
 
 
+def stored_baskets(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Build the invoice baskets once, write them at ``path`` and read them back.
+
+    Mining and completion then read the basket table instead of regrouping the raw lines for every pass.
+    """
+    B.build_baskets(lines, "invoice_no", "stock_code").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def fit_invoice_rules(spark: SparkSession, root: str, min_support: float = RULE_SUPPORT,
                       min_confidence: float = RULE_CONFIDENCE, path: str | None = None,
-                      lines: DataFrame | None = None, with_rules: bool = True) -> B.RuleModel:
+                      lines: DataFrame | None = None, with_rules: bool = True,
+                      baskets: DataFrame | None = None) -> B.RuleModel:
     """Mine itemsets and rules from all invoices and store them as a reusable model."""
-    source = lines if lines is not None else invoice_lines(spark, root)
-    baskets = B.build_baskets(source, "invoice_no", "stock_code")
+    if baskets is None:
+        source = lines if lines is not None else invoice_lines(spark, root)
+        baskets = B.build_baskets(source, "invoice_no", "stock_code")
     return B.RuleModel.fit(spark, baskets, "items", min_support, min_confidence, path or work_dir(spark, "rules"),
                            with_rules=with_rules)
 
 
+def _mined_with_baskets(spark: SparkSession, root: str, job: str, min_support: float = RULE_SUPPORT,
+                        min_confidence: float = RULE_CONFIDENCE,
+                        lines: DataFrame | None = None) -> tuple[B.RuleModel, DataFrame]:
+    """The invoice baskets written once under a fresh work folder, and the rule model mined from them."""
+    run = work_dir(spark, job)
+    baskets = stored_baskets(spark, lines if lines is not None else invoice_lines(spark, root), f"{run}/baskets")
+    model = fit_invoice_rules(spark, root, min_support, min_confidence, path=f"{run}/rules", baskets=baskets)
+    return model, baskets
+
+
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = ITEMSET_SUPPORT) -> DataFrame:
     """All itemsets bought together in at least ``min_support`` of invoices, with their counts."""
     model = fit_invoice_rules(spark, root, min_support, 1.0, with_rules=False)
@@ -64,8 +85,8 @@ def association_rules(spark: SparkSession, root: str) -> DataFrame:
 
 def basket_completion(spark: SparkSession, root: str) -> DataFrame:
     """For every invoice, the codes the rules suggest adding to it."""
-    model = fit_invoice_rules(spark, root)
-    return model.suggest(invoice_baskets(spark, root), "invoice_no", "items")
+    model, baskets = _mined_with_baskets(spark, root, "basket_completion")
+    return model.suggest(baskets, "invoice_no", "items")
 
 
 def probe_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -102,8 +123,8 @@ def bought_together(spark: SparkSession, root: str, model_path: str | None = Non
 def predicted_item_descriptions(spark: SparkSession, root: str) -> DataFrame:
     """Names of the suggested products for every invoice at once."""
     lines = invoice_lines(spark, root)
-    model = fit_invoice_rules(spark, root, lines=lines)
-    suggestions = model.suggest(B.build_baskets(lines, "invoice_no", "stock_code"), "invoice_no", "items")
+    model, baskets = _mined_with_baskets(spark, root, "predicted_item_descriptions", lines=lines)
+    suggestions = model.suggest(baskets, "invoice_no", "items")
     return B.describe_predictions(suggestions, lines, "invoice_no", "prediction", "stock_code", "description")
 
 
@@ -126,6 +147,5 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How many invoices the rules complete with at least one code at supports 0.5, 0.05, 0.025 and 0.01
     (confidence = support), mined once at the lowest setting."""
     lowest = min(SWEEP)
-    lines = invoice_lines(spark, root)
-    model = fit_invoice_rules(spark, root, lowest, lowest, lines=lines)
-    return B.coverage_sweep(model, B.build_baskets(lines, "invoice_no", "stock_code"), "invoice_no", "items", SWEEP)
+    model, baskets = _mined_with_baskets(spark, root, "rule_coverage", lowest, lowest)
+    return B.coverage_sweep(model, baskets, "invoice_no", "items", SWEEP)
