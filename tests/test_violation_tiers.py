@@ -99,3 +99,13 @@ def test_tiers_are_reproducible(spark, sf001):
     first = sorted((r["violation"] or "", r["total"], r["tier"]) for r in VT.learn_tiers(spark, sf001)[0].collect())
     second = sorted((r["violation"] or "", r["total"], r["tier"]) for r in VT.learn_tiers(spark, sf001)[0].collect())
     assert first == second
+
+
+def test_tiers_with_fewer_distinct_counts_than_k(spark):
+    # Counts made up for the test: three distinct values, repeated, for five requested tiers.
+    rows = [(f"t{i}", total) for i, total in enumerate([5, 5, 5, 40, 40, 900, 900, 900, 900])]
+    df = spark.createDataFrame(rows, "violation string, total long")
+    tiers, centres = C.fit_tiers(df, "total", k=5, seed=1)
+    by_total = {r["total"]: r["tier"] for r in tiers.collect()}
+    assert by_total == {5: 0, 40: 1, 900: 2}
+    assert [t for t, _ in centres] == [0, 1, 2]
