@@ -91,3 +91,19 @@ def test_bought_together_reuses_a_stored_model(spark, sf001, scratch):
 def test_rule_coverage(spark, data_root, root_name):
     root = str(data_root / root_name)
     assert_matches(M.rule_coverage(spark, root), root, S.RULE_COVERAGE)
+
+
+def test_completion_with_a_hot_item_matches_brute_force(spark):
+    # Baskets made up for the test: item "H" sits in a third of them; rules use it alone and in pairs.
+    baskets = [(f"b{i}", sorted({"H"} if i % 3 == 0 else set()) + [f"x{i % 7}", f"y{i % 5}"]) for i in range(300)]
+    rules = [(["H"], "z"), (["H", "x1"], "w"), (["x2"], "H"), (["y3", "H"], "x2"), (["q"], "r")]
+    bdf = spark.createDataFrame(baskets, "id string, items array<string>")
+    rdf = spark.createDataFrame(
+        [(a, c, 1.0, 1.0, 0.1, 1) for a, c in rules],
+        "antecedent array<string>, consequent string, confidence double, lift double, support double, freq bigint",
+    )
+    got = {r["id"]: r["prediction"] for r in B.complete_baskets(rdf, bdf, "id", "items").collect()}
+    for basket_id, items in baskets:
+        held = set(items)
+        expected = sorted({c for a, c in rules if set(a) <= held and c not in held})
+        assert got[basket_id] == expected

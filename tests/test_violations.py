@@ -75,3 +75,11 @@ def test_bureau_top_violations(spark, sf001, odd):
 def test_yearly_violation_counts(spark, sf001, odd):
     for root in (sf001, odd):
         assert_matches(V.yearly_violation_counts(spark, root), root, S.YEARLY_VIOLATION_COUNTS)
+
+
+def test_number_rows_with_a_hot_sort_key(spark):
+    # A third of the rows share one sort value; ties are broken by id so every position is fixed.
+    df = spark.range(0, 6000, numPartitions=5).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 ELSE id END AS k")
+    rows = explore.number_rows(df, [df.k.asc(), df.id.asc()]).collect()
+    expected = sorted((r.k, r.id) for r in rows)
+    assert sorted((r.rank, r.k, r.id) for r in rows) == [(i + 1, k, i_) for i, (k, i_) in enumerate(expected)]
