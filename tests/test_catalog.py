@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from compare import assert_matches, duck
+from pyspark.sql import functions as F
 
 from sparkmine.plans import catalog, catalog_sql, violations
 from sparkmine.plans import violations_sql as VS
@@ -51,3 +52,18 @@ def test_heavy_hitters(spark, data_root, root_name):
     m = sum(counts.values())
     assert {v for v, c in counts.items() if c >= 0.01 * m} <= got.keys()
     assert all(counts[v] >= 0.009 * m and abs(est - counts[v]) <= 0.001 * m for v, est in got.items())
+
+
+def test_distinct_estimates_beyond_the_exact_range(spark):
+    from sparkmine.operators import sketches
+
+    # One hot group holds a third of the rows and 20,000 distinct values; the others are small.
+    df = spark.range(0, 60_000, numPartitions=6).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN 'hot' ELSE concat('g', CAST(id % 40 AS STRING)) END AS grp",
+        "CAST(CASE WHEN id % 3 = 0 THEN id ELSE id % 97 END AS STRING) AS v",
+    )
+    got = {r["grp"]: r["n"] for r in sketches.approx_distinct_by(df, "grp", "v", "n").collect()}
+    exact = {r["grp"]: r["n"] for r in df.groupBy("grp").agg(F.count_distinct("v").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    assert abs(got["hot"] - exact["hot"]) <= 0.05 * exact["hot"]
+    assert all(got[g] == exact[g] for g in exact if g != "hot")
