@@ -182,7 +182,8 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read an output written by :func:`per_batch`, all micro-batches together (empty if none ran)."""
+    """Read an output written per micro-batch under ``<path>/batch=<id>``, all micro-batches together
+    (empty if none ran)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.parquet(path).drop("batch").select(*[c.split()[0] for c in schema.split(",")])
