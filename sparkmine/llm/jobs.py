@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.llm import benchmark_tiles, line_runs, simhash_groups, source_mix, token_rules
+from sparkmine.llm import (
+    benchmark_tiles,
+    language_pieces,
+    line_runs,
+    page_text,
+    private_data,
+    quality_trees,
+    simhash_groups,
+    source_mix,
+    token_rules,
+)
 
 
 def vocabulary_file(name: str) -> str:
@@ -19,6 +29,25 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents")
+    trees = quality_trees.fit_quality(documents, _table(spark, folder, "labels"))
+    accepted = (F.col("score") >= quality_trees.ACCEPT_FROM).cast("int")
+    return quality_trees.score_quality(documents, trees).select(
+        "doc_id", (~quality_trees.learnable()).alias("held_out"), "score", accepted.alias("predicted")
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learnt from the documents with a language that are not held out."""
+    documents = _table(spark, folder, "documents")
+    model = language_pieces.fit_languages(documents, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    return language_pieces.identify_languages(documents, model).select(
+        "doc_id", (~language_pieces.learnable()).alias("held_out"), "lang_pred", "score"
+    )
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that give test items away: ``doc_id, item_id, coverage, n_tiles``."""
     return benchmark_tiles.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -45,3 +74,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix takes from each document, repeats counted."""
     mix = source_mix.mix_sources(_table(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts, a checksum of the usual forms and all spans."""
+    return private_data.find_private_data(_table(spark, folder, "documents"))
