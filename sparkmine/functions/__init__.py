@@ -10,7 +10,6 @@ from sparkmine.functions.columns import (
     hash_percent,
     lenient_int,
     parse_mdy_date,
-    strip_one_newline,
 )
 
 __all__ = [
@@ -22,5 +21,4 @@ __all__ = [
     "hash_percent",
     "lenient_int",
     "parse_mdy_date",
-    "strip_one_newline",
 ]

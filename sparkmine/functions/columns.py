@@ -11,6 +11,9 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # Month and day of one or two digits and a four-digit year, nothing before or after.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
+# One JSON string literal and nothing else; possessive, so that long texts need no recursion.
+JSON_STRING = r'(?s)\A"[^"\\\x00-\x1f]*+(?:\\.[^"\\\x00-\x1f]*+)*+"\z'
+
 # Characters that force a CSV field to be quoted.
 CSV_SPECIAL = '[,"\r\n]'
 
@@ -27,8 +30,11 @@ def lenient_int(c: Column | str) -> Column:
     which keeps ANSI mode on for everything else.
     """
     text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
-    number = F.when(text.rlike(DECIMAL_TEXT), text.try_cast("double"))
-    return number.try_cast("int")
+    # Without an exponent the digits before the point are the answer; a double would round long fractions up.
+    whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    number = F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("int")).otherwise(whole)
+    return F.when(text.rlike(DECIMAL_TEXT), number)
 
 
 def parse_mdy_date(c: Column | str) -> Column:
@@ -61,13 +67,7 @@ def encode_json_string(c: Column | str) -> Column:
 def decode_json_string(c: Column | str) -> Column:
     """Decode a value that must be one complete JSON string literal; anything else gives NULL."""
     text = _col(c)
-    looks_like_string = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
-    return F.when(looks_like_string, F.get_json_object(text, "$"))
-
-
-def strip_one_newline(c: Column | str) -> Column:
-    """Drop one trailing line break (``\\n`` or ``\\r\\n``), the terminator of a published record."""
-    return F.regexp_replace(_col(c), r"\r?\n$", "")
+    return F.when(text.rlike(JSON_STRING), F.get_json_object(text, "$"))
 
 
 def hash_percent(seed: str, *cols: Column | str) -> Column:

@@ -11,6 +11,8 @@ batch ended, filling a half-written segment without loss or repeats.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.operators import segments as SG
-from sparkmine.session import path_exists, work_dir
+from sparkmine.operators.sketches import present
+from sparkmine.session import any_match, is_folder, path_exists, work_dir
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming import feed
 
@@ -61,7 +64,13 @@ def game_scores_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stored_records(spark: SparkSession, root: str) -> DataFrame:
-    """The topic as the consumer receives it, replayed as a stream from the stored records table."""
+    """The topic as the consumer receives it, replayed as a stream from the stored records table.
+
+    A table is a folder of part files, or a single file; a single file can only be streamed through its folder.
+    """
+    table = table_path(root, "feed_messages")
+    if is_folder(spark, table):
+        return feed.records_stream(spark, table)
     return feed.records_stream(spark, root, pattern=table_path("", "feed_messages").lstrip("/"))
 
 
@@ -99,6 +108,7 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
             decoded = feed.decode_records(fresh).persist()
             (
                 decoded.select(*feed.RECORD_KEY, "line", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
+                .hint("rebalance", "segment")  # else every task writes a file for every segment
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy("segment", "batch")
@@ -197,8 +207,8 @@ def approx_segment_audience(spark: SparkSession, root: str) -> DataFrame:
     """
     ratings = segment_ratings(spark, root)
     return ratings.groupBy("segment").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("username", SKETCH_LG_ENTRIES)).cast("bigint").alias("users"),
-        F.theta_sketch_estimate(F.theta_sketch_agg("title", SKETCH_LG_ENTRIES)).cast("bigint").alias("titles"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(present("username"), SKETCH_LG_ENTRIES)).cast("bigint").alias("users"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(present("title"), SKETCH_LG_ENTRIES)).cast("bigint").alias("titles"),
     )
 
 
@@ -287,9 +297,10 @@ def stream_to_recommendations(spark: SparkSession, root: str, run_id: str | None
     """
     run = work_dir(spark, "stream_to_recommendations", run_id)
     topic = f"{run}/topic"
-    if not path_exists(spark, topic):
-        # A resumed run finds the rows already published and never sends them twice.
-        feed.deliver_to_folder(feed.publish_values(game_comments(spark, root)), topic)
+    if not any_match(spark, f"{topic}/*/_SUCCESS"):
+        # A resumed run finds the rows already published and never sends them twice. A delivery that broke off
+        # has no success mark; its folder is left alone and the rows are delivered in full to another.
+        feed.deliver_to_folder(feed.publish_values(game_comments(spark, root)), f"{topic}/{uuid.uuid4().hex}")
     consume(stored_records(spark, root), run)
     models = fit_segment_models(spark, run)
     return answer_game_requests(spark, models, game_requests(spark, root), run)

@@ -39,8 +39,25 @@ def work_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/sparkmine/{job}/{run_id or uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop path and the file system that holds it (local, HDFS, object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+    """Whether ``path`` exists."""
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as Spark stores tables, and not a single file."""
+    hadoop_path, files = _file_system(spark, path)
+    return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches ``pattern``, in which ``*`` stands for any name."""
+    hadoop_path, files = _file_system(spark, pattern)
+    return bool(files.globStatus(hadoop_path))

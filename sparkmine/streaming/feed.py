@@ -26,7 +26,13 @@ SEGMENT_SIZE = 100_000
 # The six fields of a published CSV line, in order, all read as text.
 REVIEW_FIELDS = ["row_no", "title", "platform", "userscore", "comment", "username"]
 REVIEW_SCHEMA = ", ".join(f"{name} string" for name in REVIEW_FIELDS)
-CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# The parser puts records without exactly these fields into one more column. No text contains the null mark, so that
+# a quoted empty field is an empty string and an unquoted one is missing.
+MISFIT = "_misfit"
+PARSED_SCHEMA = f"{REVIEW_SCHEMA}, {MISFIT} string"
+CSV_OPTIONS = {
+    "quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MISFIT, "nullValue": "\u0001"
+}
 
 # Quarantine reasons, in the order they are tested.
 NOT_JSON, EMPTY, FIELD_COUNT, BAD_ROW_NO = "not_json", "empty", "field_count", "bad_row_no"
@@ -105,13 +111,6 @@ def decoded_line(value: Column | str = "value") -> Column:
     return F.regexp_replace(decode_json_string(value), r"\n\z", "")
 
 
-def csv_field_count(line: Column) -> Column:
-    """Number of fields in one CSV record: separators outside double-quoted sections, plus one."""
-    # Unrolled and possessive, so the regex engine never recurses once per character of a long field.
-    unquoted = F.regexp_replace(line, r'"[^"]*+(?:""[^"]*+)*+"', "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
 def classify_lines(df: DataFrame) -> DataFrame:
     """Add the parsed ``fields`` struct and a quarantine ``reason`` to rows with a ``line`` column.
 
@@ -119,13 +118,13 @@ def classify_lines(df: DataFrame) -> DataFrame:
     not JSON, blank line, not exactly six fields, or a first field that is not an integer (a header).
     """
     line = F.col("line")
-    parsed = df.withColumn("fields", F.when(line.isNotNull(), F.from_csv(line, REVIEW_SCHEMA, CSV_OPTIONS)))
+    parsed = df.withColumn("fields", F.when(line.isNotNull(), F.from_csv(line, PARSED_SCHEMA, CSV_OPTIONS)))
     row_no = F.col("fields.row_no")
     integer = F.coalesce(row_no.rlike(r"^[+-]?[0-9]+$") & row_no.try_cast("bigint").isNotNull(), F.lit(False))
     reason = (
         F.when(line.isNull(), F.lit(NOT_JSON))
         .when(line.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(csv_field_count(line) != len(REVIEW_FIELDS), F.lit(FIELD_COUNT))
+        .when(F.col(f"fields.{MISFIT}").isNotNull(), F.lit(FIELD_COUNT))
         .when(~integer, F.lit(BAD_ROW_NO))
     )
     return parsed.withColumn("reason", reason)
