@@ -20,6 +20,10 @@ from sparkmine.functions.columns import format_items
 from sparkmine.session import path_exists
 
 
+# Item groups that itemsets are mined in.
+ITEM_GROUPS = 8
+
+
 def build_baskets(lines: DataFrame, id_col: str, item_col: str, items_name: str = "items") -> DataFrame:
     """One row per basket id with its distinct non-NULL items, sorted by byte order.
 
@@ -34,17 +38,16 @@ def min_count(min_support: float, baskets: int) -> int:
     return int(math.ceil(min_support * baskets))
 
 
-def mine_itemsets(baskets: DataFrame, items_col: str, min_support: float, num_partitions: int | None = None) -> DataFrame:
+def mine_itemsets(baskets: DataFrame, items_col: str, min_support: float, num_partitions: int = ITEM_GROUPS) -> DataFrame:
     """Every itemset contained in at least ``ceil(min_support * N)`` baskets, as ``(items, freq)``.
 
     ``N`` counts the non-NULL baskets, empty ones included. Items inside a basket must be distinct.
 
     Parallel FP-Growth sends each basket one prefix per item group among its items, so the shuffled
-    volume grows with the number of groups. The default ties that number to the cluster (half its
-    default parallelism), not to the input's partition count, which would grow with the data.
+    volume grows with the number of groups and the memory of a task shrinks with it. Raise
+    ``num_partitions`` with the data.
     """
-    groups = num_partitions or max(1, baskets.sparkSession.sparkContext.defaultParallelism // 2)
-    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=1.0, numPartitions=groups)
+    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=1.0, numPartitions=num_partitions)
     model = fp.fit(baskets.select(items_col))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
 
@@ -146,7 +149,7 @@ class RuleModel:
 
     @classmethod
     def fit(cls, spark: SparkSession, baskets: DataFrame, items_col: str, min_support: float,
-            min_confidence: float, path: str, num_partitions: int | None = None, with_rules: bool = True) -> RuleModel:
+            min_confidence: float, path: str, num_partitions: int = ITEM_GROUPS, with_rules: bool = True) -> RuleModel:
         """Mine ``baskets`` and store itemsets, rules (unless ``with_rules`` is off) and settings at ``path``."""
         basket_rows = baskets.where(F.col(items_col).isNotNull()).select(items_col).persist()
         total = basket_rows.count()

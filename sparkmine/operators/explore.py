@@ -82,6 +82,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
         F.spark_partition_id().alias("_part"),
         F.monotonically_increasing_id().alias("_row_id"),
     ).withColumn("_local", F.col("_row_id") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    # Range boundaries are sampled anew each time they are computed: counting and numbering must share one copy.
+    tagged = tagged.checkpoint(eager=True)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
@@ -108,7 +110,7 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column] | None = None
 
 def distinct_count_with_null(col: Column) -> Column:
     """Distinct values of ``col`` with NULL counted as one value when it occurs."""
-    return F.count_distinct(col) + F.max(F.when(col.isNull(), 1).otherwise(0))
+    return F.count_distinct(col) + F.coalesce(F.max(F.when(col.isNull(), 1).otherwise(0)), F.lit(0))
 
 
 def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame], args: Mapping | None = None) -> DataFrame:

@@ -15,22 +15,17 @@ ITEMS_FOR_USER = "items_for_user"
 USERS_FOR_ITEM = "users_for_item"
 PAIR_SCORE = "pair_score"
 
-
-def block_count(ratings: DataFrame) -> int:
-    """Factor blocks for ALS: one per input partition (which grows with the data), at least two and at
-    most the cluster's default parallelism."""
-    spark = ratings.sparkSession
-    return max(2, min(ratings.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism))
+# Factor blocks on each side. The sums inside a fit follow the blocks, so a fixed number gives the same factors on any
+# cluster; raise it for ratings of which an eighth is too much for one task.
+ALS_BLOCKS = 8
 
 
 def fit_als(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, rank: int = 10, max_iter: int = 5,
-            reg_param: float = 0.01, seed: int = 42, blocks: int | None = None) -> ALSModel:
+            reg_param: float = 0.01, seed: int = 42, blocks: int = ALS_BLOCKS) -> ALSModel:
     """Explicit-feedback ALS; pairs with an unknown user or item are dropped when scoring.
 
-    The seed is pinned and the block count depends only on the input layout, so a refit on the same
-    ratings gives the same factors. Repeated (user, item) pairs count as separate observations.
+    The seed and the block count are pinned, so a refit on the same ratings gives the same factors. Repeated (user, item) pairs count as separate observations.
     """
-    blocks = blocks or block_count(ratings)
     als = ALS(
         rank=rank,
         maxIter=max_iter,
@@ -124,11 +119,12 @@ def answer_requests(model: ALSModel, requests: DataFrame, user_out: str, item_ou
         .agg(F.max("n").alias("depth"))
         .collect()
     }
-    for kind, subject, subset_fn in (
-        (ITEMS_FOR_USER, user_col, model.recommendForUserSubset),
-        (USERS_FOR_ITEM, item_col, model.recommendForItemSubset),
+    for kind, subject, subset_fn, others in (
+        (ITEMS_FOR_USER, user_col, model.recommendForUserSubset, model.itemFactors),
+        (USERS_FOR_ITEM, item_col, model.recommendForItemSubset, model.userFactors),
     ):
-        depth = depths.get(kind)
+        # No list is longer than the model knows items or users, whatever a request asks for.
+        depth = depths.get(kind) and min(depths[kind], others.count())
         if not depth:
             continue
         wanted = reqs.where((F.col("kind") == kind) & F.col(subject).isNotNull() & (F.col("n") > 0))

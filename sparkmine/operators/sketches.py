@@ -8,15 +8,20 @@ partial sketches merge across tasks, so the count never needs a shuffle of the d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LG_ENTRIES = 14
 
 
+def present(value: str) -> Column:
+    """``value`` marked with a letter, because sketches skip empty strings; a missing value stays missing."""
+    return F.concat(F.lit("v"), F.col(value).cast("string"))
+
+
 def approx_distinct_by(df: DataFrame, group: str, value: str, out: str, lg_entries: int = DEFAULT_LG_ENTRIES) -> DataFrame:
     """Per value of ``group`` (NULL is a group), the estimated number of distinct non-NULL ``value``s."""
-    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries)).cast("bigint")
+    estimate = F.theta_sketch_estimate(F.theta_sketch_agg(present(value), lg_entries)).cast("bigint")
     return df.groupBy(group).agg(estimate.alias(out))
 
 

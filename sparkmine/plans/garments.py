@@ -16,7 +16,7 @@ from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.session import path_exists, work_dir
-from sparkmine.sources.sinks import write_json_lines, write_table
+from sparkmine.sources.sinks import write_table, write_text_lines
 from sparkmine.sources.tables import GARMENT_RATINGS, read_table
 from sparkmine.sources.text import scan_json
 
@@ -161,8 +161,9 @@ def garment_recommendations_json(spark: SparkSession, root: str, out: str | None
     """Each renter's top ten as one JSON document, written as JSON lines for a serving store."""
     docs = R.recommendation_documents(serving_model(spark, root), TOP_N, "user_id", "item_id")
     path = out or f"{work_dir(spark, 'garment_documents')}/documents"
-    write_json_lines(docs, path)
-    return spark.read.schema("user_id int, document string").json(path)
+    write_text_lines(docs, "document", path)
+    document = F.col("value")
+    return spark.read.text(path).select(F.from_json(document, "user_id int")["user_id"].alias("user_id"), document.alias("document"))
 
 
 def garment_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -175,8 +176,12 @@ def garment_requests(spark: SparkSession, root: str) -> DataFrame:
 def garment_request_answers(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Whole serving job: fit once (or reuse the model saved at ``model_path``), then answer every
     garment request from that one model."""
-    if model_path and path_exists(spark, f"{model_path}/metadata"):
+    # The item factors are saved last, so their success mark stands for the whole model.
+    if model_path and path_exists(spark, f"{model_path}/itemFactors/_SUCCESS"):
         model = ALSModel.load(model_path)
+    elif model_path and path_exists(spark, model_path):
+        # A save broke off there. The caller's folder is not ours to clear: fit and answer without it.
+        model = serving_model(spark, root)
     else:
         model = serving_model(spark, root, model_path)
     return R.answer_requests(model, garment_requests(spark, root), "user_id", "item_id")

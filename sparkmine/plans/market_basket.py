@@ -67,10 +67,8 @@ def _mined_with_baskets(spark: SparkSession, root: str, job: str, min_support: f
     """The invoice baskets written once under a fresh work folder, and the rule model mined from them."""
     run = work_dir(spark, job)
     baskets = stored_baskets(spark, lines if lines is not None else invoice_lines(spark, root), f"{run}/baskets")
-    # A small basket table reads back as very few splits; mining generates conditional transactions per
-    # input partition, so spread it over the cluster first. A large table already has enough splits.
-    parallelism = spark.sparkContext.defaultParallelism
-    mining_input = baskets if baskets.rdd.getNumPartitions() >= parallelism else baskets.repartition(parallelism)
+    # Mining generates conditional transactions per input partition, and a stored table may read back as a few.
+    mining_input = baskets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     model = fit_invoice_rules(spark, root, min_support, min_confidence, path=f"{run}/rules", baskets=mining_input)
     return model, baskets
 

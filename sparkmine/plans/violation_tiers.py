@@ -31,7 +31,7 @@ def violation_count_features(spark: SparkSession, root: str) -> DataFrame:
 
 def given_centre_clusters(spark: SparkSession, root: str) -> DataFrame:
     counts = type_counts(spark, root)
-    lo, hi = C.range_of(counts, "total")
+    lo, hi = (value or 0.0 for value in C.range_of(counts, "total"))  # no counts, no range
     return C.assign_to_centres(counts, "total", C.evenly_spread_centres(lo, hi, K))
 
 
@@ -60,6 +60,8 @@ def violation_frequency_tiers(spark: SparkSession, root: str, report: str | None
     """Whole clustering job: tiers by k-means, with the tiering's silhouette written as a report."""
     tiers, _ = learn_tiers(spark, root)
     path = report or f"{work_dir(spark, 'violation_tiers')}/silhouette"
+    if tiers.select("tier").distinct().count() < 2:
+        return tiers  # a silhouette compares tiers; a single one has none
     C.silhouette(tiers, "total", "tier").write.mode("errorifexists").parquet(path)
     return tiers
 

@@ -10,25 +10,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-# Options that make quoted fields with commas, doubled quotes and line breaks parse as one record.
-QUOTED_CSV = {"quote": '"', "escape": '"', "multiLine": "true"}
+# Options that make quoted fields with commas and doubled quotes parse as one field. Pass ``multi_line`` for exports
+# whose fields contain line breaks; Spark then reads each file in one task.
+QUOTED_CSV = {"quote": '"', "escape": '"'}
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """CSV with a header line; column types are inferred unless ``schema`` is given."""
-    reader = spark.read.options(header="true", **QUOTED_CSV)
+    reader = spark.read.options(header="true", multiLine=multi_line, **QUOTED_CSV)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
-def scan_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header line, every column kept as text."""
-    return spark.read.options(header="true", inferSchema="false", **QUOTED_CSV).csv(path)
+    return spark.read.options(header="true", inferSchema="false", multiLine=multi_line, **QUOTED_CSV).csv(path)
 
 
-def scan_csv_positional(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def scan_csv_positional(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Headerless CSV; columns are ``_c0``, ``_c1``, ... unless ``schema`` names them."""
-    reader = spark.read.options(header="false", **QUOTED_CSV)
+    reader = spark.read.options(header="false", multiLine=multi_line, **QUOTED_CSV)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
