@@ -29,11 +29,11 @@ def _comments(spark, root):
 def test_csv_with_header_round_trip(spark, sf001, scratch):
     source = _comments(spark, sf001)
     source.write.option("header", "true").option("escape", '"').csv(f"{scratch}/csv")
-    inferred = scan_csv_inferred(spark, f"{scratch}/csv")
+    inferred = scan_csv_inferred(spark, f"{scratch}/csv", multi_line=True)
     assert dict(inferred.dtypes)["row_no"] in ("int", "bigint")
-    strings = scan_csv_strings(spark, f"{scratch}/csv")
+    strings = scan_csv_strings(spark, f"{scratch}/csv", multi_line=True)
     assert all(t == "string" for _, t in strings.dtypes)
-    declared = scan_csv_inferred(spark, f"{scratch}/csv", GAME_COMMENTS)
+    declared = scan_csv_inferred(spark, f"{scratch}/csv", GAME_COMMENTS, multi_line=True)
     assert sorted(map(tuple, declared.collect()), key=lambda r: r[0]) == sorted(
         map(tuple, source.collect()), key=lambda r: r[0]
     )
@@ -45,9 +45,9 @@ def test_headerless_csv_keeps_quoted_commas_and_line_breaks(spark, scratch):
     df = spark.createDataFrame(rows, GAME_COMMENTS)
     write_text_lines(df.select(F.regexp_replace(csv_line(*GAME_COMMENTS.names), "\n$", "").alias("line")), "line",
                      f"{scratch}/lines")
-    positional = scan_csv_positional(spark, f"{scratch}/lines")
+    positional = scan_csv_positional(spark, f"{scratch}/lines", multi_line=True)
     assert positional.columns == [f"_c{i}" for i in range(6)]
-    named = scan_csv_positional(spark, f"{scratch}/lines", GAME_COMMENTS)
+    named = scan_csv_positional(spark, f"{scratch}/lines", GAME_COMMENTS, multi_line=True)
     got = sorted(map(tuple, named.collect()))
     assert got == sorted(rows)
 
