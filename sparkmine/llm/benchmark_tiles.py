@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import map_batches, stored
+from sparkmine.llm.tables import beside_documents, map_batches, stored
 
 SHORTEST_TILE = 5
 LEAST_COVERAGE = 0.8
@@ -182,4 +182,4 @@ def _search(documents: DataFrame, held, item_type: str, least_coverage: float, s
 def remove_leaking_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The documents that give no test item away. Rows without a ``doc_id`` stay."""
     leaking = stored(find_leaks(documents, benchmark, **options).select("doc_id").distinct(), "leaking-documents")
-    return documents.join(leaking, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(beside_documents(leaking), "doc_id", "left_anti").select(*documents.columns)

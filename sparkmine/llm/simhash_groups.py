@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.components import connected_components
-from sparkmine.llm.tables import map_batches, stored
+from sparkmine.llm.tables import beside_documents, map_batches, stored
 
 BITS = 64
 HASH_SEED = 42
@@ -102,7 +102,7 @@ def near_links(prints: DataFrame, distance: int = 3, bucket_prints: int = BUCKET
         return compare
 
     masks = {0: 0}
-    waiting = prints.select("print", F.lit(0).cast("bigint").alias("path"))
+    waiting = stored(prints.select("print", F.lit(0).cast("bigint").alias("path")), "simhash-paths")
     links: DataFrame | None = None
     while True:
         finer = [
@@ -150,12 +150,18 @@ def keep_one_of_each_group(documents: DataFrame, shingle: int = 3, distance: int
 
     The document with the smallest ``doc_id`` stays. Rows without a ``doc_id`` stay too.
     """
-    groups = near_duplicate_groups(documents, shingle, distance)
-    later = stored(groups.where("doc_id <> component_id").select("doc_id"), "simhash-later")
+    groups = stored(near_duplicate_groups(documents, shingle, distance), "simhash-groups")
+    later = groups.where("doc_id <> component_id").select("doc_id")
+    kept = documents.join(beside_documents(later), "doc_id", "left_anti")
+    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "simhash-repeated")
+    if repeated.isEmpty():
+        return kept.select(*documents.columns)
+    repeated = beside_documents(repeated)
     text_hash = "__text_hash"
-    return (
-        documents.join(later, "doc_id", "left_anti")
+    once = (
+        kept.join(repeated, "doc_id", "left_semi")
         .withColumn(text_hash, F.xxhash64("text"))
         .dropDuplicates(["doc_id", text_hash])
-        .select(*documents.columns)
+        .drop(text_hash)
     )
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(*documents.columns)

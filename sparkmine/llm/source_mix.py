@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import WORD_PATTERN, stored
+from sparkmine.llm.tables import WORD_PATTERN, beside_documents, stored
 
 #: Documents per rounding task, and unrounded documents per task of the next level.
 BUCKET_ROWS = 20_000
@@ -151,5 +151,6 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     Rows that share a ``doc_id`` share its number of copies; rows without one are left out.
     """
     copies = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    copies = beside_documents(stored(copies, "mix-copies"))
     own = [c for c in documents.columns if c != "copy_no"]
     return documents.join(copies, "doc_id").select(*own, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy_no"))

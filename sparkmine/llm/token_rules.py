@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import WHITE_SPACE, map_batches, stored
+from sparkmine.llm.tables import WHITE_SPACE, beside_documents, map_batches, stored
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -190,4 +190,4 @@ def judge_documents(documents: DataFrame, model_path: str, bands: Bands = Bands(
 def keep_good_documents(documents: DataFrame, model_path: str, bands: Bands = Bands()) -> DataFrame:
     """The documents that pass, with their columns as they are. Rows without a ``doc_id`` stay."""
     rejected = stored(judge_documents(documents, model_path, bands).where("not kept").select("doc_id"), "token-rejected")
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(beside_documents(rejected), "doc_id", "left_anti").select(*documents.columns)
