@@ -1,17 +1,17 @@
-"""Per-segment recommenders: dense label dictionaries and one independent ALS model per feed segment.
+"""Per-segment recommenders: dense label dictionaries and one independent factor model per feed segment.
 
 A segment holds at most a fixed number of consecutive feed records, so everything computed *within* a
-segment (a dictionary, a model) is bounded by the segment size however long the feed grows. Models are
-saved with their dictionaries and listed in a manifest; refitting touches only segments whose ratings
-changed, and a segment's model never sees another segment's data.
+segment (a dictionary, a model) is bounded by the segment size however long the feed grows. One Spark job fits all
+changed segments side by side, a task for each; a segment's model never sees another segment's data.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,17 +21,21 @@ from sparkmine.session import path_exists
 
 USER, TITLE = "user", "title"
 LABEL_FIELDS = {USER: "username", TITLE: "title"}
+#: Scores of a segment held in memory at once when lists are made.
+SCORES_AT_ONCE = 4_000_000
 
 MANIFEST_SCHEMA = T.StructType(
     [
-        T.StructField("segment", T.IntegerType(), False),
-        T.StructField("ratings", T.LongType(), False),
-        T.StructField("users", T.LongType(), False),
-        T.StructField("titles", T.LongType(), False),
-        T.StructField("complete", T.BooleanType(), False),
-        T.StructField("fingerprint", T.LongType(), True),
-        T.StructField("model_path", T.StringType(), False),
-        T.StructField("dictionary_path", T.StringType(), False),
+        T.StructField("segment", T.IntegerType()),
+        T.StructField("ratings", T.LongType()),
+        T.StructField("users", T.LongType()),
+        T.StructField("titles", T.LongType()),
+        T.StructField("complete", T.BooleanType()),
+        T.StructField("fingerprint", T.LongType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("ratings_before", T.LongType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("changed", T.BooleanType()),
     ]
 )
 
@@ -64,224 +68,242 @@ def usable_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.dropna(how="any", subset=["username", "title", "userscore"])
 
 
-def encode_ratings(ratings: DataFrame, dictionaries: DataFrame) -> DataFrame:
-    """Add integer ``user_id`` and ``title_id`` by joining each label to its segment's dictionary."""
-    users = dictionaries.where(F.col("field") == USER).select(
-        "segment", F.col("label").alias("username"), F.col("id").alias("user_id")
-    )
-    titles = dictionaries.where(F.col("field") == TITLE).select(
-        "segment", F.col("label").alias("title"), F.col("id").alias("title_id")
+def _solve_side(own: np.ndarray, other: np.ndarray, factors: np.ndarray, scores: np.ndarray, reg: float) -> np.ndarray:
+    """Least-squares factors of one side, given the factors of the other."""
+    order = np.argsort(own, kind="stable")
+    known, scores = factors[other[order]], scores[order]
+    starts = np.flatnonzero(np.diff(own[order], prepend=-1))
+    counts = np.diff(starts, append=len(own))
+    squares = np.add.reduceat(known[:, :, None] * known[:, None, :], starts)
+    squares += reg * counts[:, None, None] * np.eye(factors.shape[1])
+    return np.linalg.solve(squares, np.add.reduceat(known * scores[:, None], starts)[:, :, None])[:, :, 0]
+
+
+def fit_factors(ratings: DataFrame, rank: int = 10, iterations: int = 5, reg: float = 0.01, seed: int = 42) -> DataFrame:
+    """One model per segment by alternating least squares: ``segment, field, label, features``.
+
+    ``reg`` weighs with the number of ratings of each user and title. Repeated pairs count as separate ratings, and
+    ratings without a name, title or score are left out. Equal ratings give equal factors, whatever their order.
+    """
+
+    def fit(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["username", "title", "userscore"])
+        users, user = np.unique(rows["username"].to_numpy(object), return_inverse=True)
+        titles, title = np.unique(rows["title"].to_numpy(object), return_inverse=True)
+        scores = rows["userscore"].to_numpy(float)
+        # Scores are positive: factors that start out positive come much closer in a few iterations.
+        of_user = np.abs(np.random.default_rng(seed).normal(size=(len(users), rank)))
+        of_user /= np.linalg.norm(of_user, axis=1, keepdims=True)
+        for _ in range(iterations):
+            of_title = _solve_side(title, user, of_user, scores, reg)
+            of_user = _solve_side(user, title, of_title, scores, reg)
+        return pd.DataFrame(
+            {
+                "segment": rows["segment"].iloc[0],
+                "field": [USER] * len(users) + [TITLE] * len(titles),
+                "label": [*users, *titles],
+                "features": [*of_user.astype(np.float32), *of_title.astype(np.float32)],
+            }
+        )
+
+    usable = usable_ratings(ratings).select("segment", "username", "title", "userscore")
+    return usable.groupBy("segment").applyInPandas(fit, "segment int, field string, label string, features array<float>")
+
+
+def predict_scores(factors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pairs(segment, username, title, ...)`` with ``prediction``; pairs that the segment's model does not know go."""
+
+    def side(name: str, features: str) -> DataFrame:
+        return factors.where(F.col("field") == name).select(
+            "segment", F.col("label").alias(LABEL_FIELDS[name]), F.col("features").alias(features)
+        )
+
+    products = F.zip_with("_of_user", "_of_title", lambda a, b: a.cast("double") * b.cast("double"))
+    return (
+        pairs.join(side(USER, "_of_user"), ["segment", "username"])
+        .join(side(TITLE, "_of_title"), ["segment", "title"])
+        .withColumn("prediction", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
+        .drop("_of_user", "_of_title")
     )
-    return ratings.join(users, ["segment", "username"]).join(titles, ["segment", "title"])
 
 
-# A segment holds a bounded number of ratings, so its factorisation needs only a couple of blocks.
-SEGMENT_BLOCKS = 2
+def best_partners(factors: DataFrame, subject: str) -> DataFrame:
+    """``segment, subject, rank, partner, score``: for each ``subject`` row with a ``depth``, its so many best partners.
 
+    ``factors`` has a column ``depth``, NULL where no list is wanted. A segment is scored in one task, block by block,
+    and knows at most as many users and titles as it has records.
+    """
 
-def fit_segment(encoded: DataFrame, rank: int = 10, max_iter: int = 5, reg_param: float = 0.01,
-                seed: int = 42) -> ALSModel:
-    """One explicit-feedback ALS model over one segment's encoded ratings."""
-    return R.fit_als(encoded, "user_id", "title_id", "userscore", rank, max_iter, reg_param, seed, SEGMENT_BLOCKS)
+    def rank(rows: pd.DataFrame) -> pd.DataFrame:
+        is_subject = rows["field"] == subject
+        asked = rows[is_subject & rows["depth"].notna()].sort_values("depth")
+        partners = rows[~is_subject].sort_values("label")
+        empty = pd.DataFrame({"segment": [], "subject": [], "rank": [], "partner": [], "score": []})
+        if asked.empty or partners.empty:
+            return empty
+        against = np.stack(partners["features"].to_numpy()).astype(float).T
+        names = partners["label"].to_numpy()
+        step = max(1, SCORES_AT_ONCE // len(names))
+        parts = []
+        for first in range(0, len(asked), step):
+            block = asked.iloc[first : first + step]
+            scores = np.stack(block["features"].to_numpy()).astype(float) @ against
+            depth = int(min(block["depth"].max(), len(names)))
+            best = np.sort(np.argpartition(-scores, depth - 1, axis=1)[:, :depth], axis=1)
+            order = np.argsort(-np.take_along_axis(scores, best, axis=1), axis=1, kind="stable")
+            best = np.take_along_axis(best, order, axis=1)
+            wanted = np.arange(depth) < block["depth"].to_numpy()[:, None]
+            row, place = np.nonzero(wanted)
+            chosen = best[row, place]
+            parts.append(
+                pd.DataFrame(
+                    {
+                        "segment": rows["segment"].iloc[0],
+                        "subject": block["label"].to_numpy()[row],
+                        "rank": place + 1,
+                        "partner": names[chosen],
+                        "score": scores[row, chosen],
+                    }
+                )
+            )
+        return pd.concat(parts, ignore_index=True)
+
+    return factors.groupBy("segment").applyInPandas(
+        rank, "segment int, subject string, rank int, partner string, score float"
+    )
 
 
 @dataclass
 class SegmentModels:
-    """The manifest of fitted segment models under ``root``; one row per segment with at least one rating.
+    """The fitted models of a feed's segments, stored under ``root``.
 
-    Manifest rows and loaded models are kept on the driver once read; both are one entry per segment.
+    ``factors`` and ``dictionaries`` are tables with a folder for each update and segment, and the manifest says which
+    update holds the model of each segment. Nothing stored is ever changed: an update adds folders and then a new
+    manifest, so one that breaks off leaves the models as they were.
     """
 
     spark: SparkSession
     root: str
-    _entries: dict | None = field(default=None, repr=False)
-    _models: dict = field(default_factory=dict, repr=False)
 
-    @property
-    def manifest_path(self) -> str:
-        return f"{self.root}/manifest"
+    def _manifests(self) -> tuple[str | None, str]:
+        """Paths of the latest complete manifest, if any, and of the next one."""
+        latest, number = None, 0
+        while path_exists(self.spark, f"{self.root}/manifest/{number}"):
+            if path_exists(self.spark, f"{self.root}/manifest/{number}/_SUCCESS"):
+                latest = f"{self.root}/manifest/{number}"
+            number += 1
+        return latest, f"{self.root}/manifest/{number}"
+
+    def segments(self) -> DataFrame:
+        """Every segment seen, those without a usable rating included, with what the last update did."""
+        latest, _ = self._manifests()
+        if latest is None:
+            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
+        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(latest)
 
     def manifest(self) -> DataFrame:
-        if not path_exists(self.spark, self.manifest_path):
-            return self.spark.createDataFrame([], MANIFEST_SCHEMA)
-        return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-
-    def entries(self) -> dict:
-        if self._entries is None:
-            self._entries = {r["segment"]: r for r in self.manifest().collect()}
-        return self._entries
-
-    def segments(self) -> list[int]:
-        return sorted(self.entries())
-
-    def entry(self, segment: int):
-        entries = self.entries()
-        if segment not in entries:
-            raise KeyError(f"no model for segment {segment}")
-        return entries[segment]
-
-    def model(self, segment: int) -> ALSModel:
-        if segment not in self._models:
-            self._models[segment] = ALSModel.load(self.entry(segment)["model_path"])
-        return self._models[segment]
-
-    def dictionary(self, segment: int) -> DataFrame:
-        return self.spark.read.parquet(self.entry(segment)["dictionary_path"])
-
-    def update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> list[int]:
-        """Fit every segment whose ratings changed since the last manifest; return those refitted.
-
-        ``ratings`` is ``(segment, record_offset, username, title, userscore)``; ``records`` gives the
-        distinct record count per segment ``(segment, records)``, which decides ``complete``. Per-segment
-        statistics and the previous manifest are one row per segment, the only data the driver holds.
-        Dictionaries of all changed segments are written in one job, partitioned by segment, under
-        ``dictionaries/segment=<n>``; each model goes to ``models/segment=<n>``.
+        """One row per segment with a model."""
+        return self.segments().where("ratings > 0")
+
+    def _stored(self, name: str, columns: str) -> DataFrame:
+        path = f"{self.root}/{name}"
+        schema = f"{columns}, version string, segment int"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema).drop("version")
+        current = self.segments().select("segment", "version")
+        return self.spark.read.schema(schema).parquet(path).join(current, ["segment", "version"]).drop("version")
+
+    def factors(self) -> DataFrame:
+        """``segment, field, label, features`` of every model."""
+        return self._stored("factors", "field string, label string, features array<float>")
+
+    def dictionaries(self) -> DataFrame:
+        """``segment, field, label, id, rows`` of every segment."""
+        return self._stored("dictionaries", "field string, label string, id int, rows bigint")
+
+    def update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> None:
+        """Fit the segments whose ratings changed since the last update; the others keep their models.
+
+        ``ratings`` is ``(segment, record_offset, username, title, userscore)``; ``records`` gives the distinct
+        records of each segment, which decide ``complete``.
         """
-        ratings = ratings.persist()
-        try:
-            return self._update(ratings, records, segment_size)
-        finally:
-            ratings.unpersist()
-
-    def _update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> list[int]:
-        usable = usable_ratings(ratings)
         is_usable = F.col("username").isNotNull() & F.col("title").isNotNull() & F.col("userscore").isNotNull()
-        # The fingerprint covers every valid record, since unusable ones still shape the dictionaries.
-        row_hash = F.xxhash64("record_offset", "username", "title", "userscore")
-        stats = {
-            r["segment"]: r
-            for r in ratings.groupBy("segment")
-            .agg(
-                F.count(F.when(is_usable, 1)).alias("ratings"),
-                F.count_distinct(F.when(is_usable, F.col("username"))).alias("users"),
-                F.count_distinct(F.when(is_usable, F.col("title"))).alias("titles"),
-                F.bit_xor(row_hash).alias("fingerprint"),
-            )
-            .collect()
-            if r["ratings"] > 0
-        }
-        sizes = {r["segment"]: r["records"] for r in records.collect()}
-        previous = dict(self.entries())
-
-        changed = sorted(
-            s for s, st in stats.items()
-            if s not in previous
-            or (previous[s]["ratings"], previous[s]["fingerprint"]) != (st["ratings"], st["fingerprint"])
+        stats = ratings.groupBy("segment").agg(
+            F.count(F.when(is_usable, 1)).alias("ratings"),
+            F.count_distinct(F.when(is_usable, F.col("username"))).alias("users"),
+            F.count_distinct(F.when(is_usable, F.col("title"))).alias("titles"),
+            # Ratings that cannot train a model still shape the dictionaries.
+            F.bit_xor(F.xxhash64("record_offset", "username", "title", "userscore")).alias("fingerprint"),
+            F.count(F.lit(1)).alias("rows"),
+        )
+        before = self.segments().select(
+            "segment",
+            F.col("ratings").alias("ratings_before"),
+            F.struct("fingerprint", "rows").alias("_before"),
+            F.col("version").alias("_version"),
         )
-        if changed:
-            (
-                label_dictionaries(ratings.where(F.col("segment").isin(changed)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("segment")
-                .parquet(f"{self.root}/dictionaries")
+        version = f"v-{uuid.uuid4().hex}"
+        same = F.coalesce(F.col("_before") == F.struct("fingerprint", "rows"), F.lit(False))
+        compared = (
+            stats.join(records.select("segment", "records"), "segment", "left")
+            .join(before, "segment", "left")
+            .select(
+                "segment", "ratings", "users", "titles", F.coalesce(F.col("records") == segment_size, F.lit(False)).alias("complete"),
+                "fingerprint", "rows", F.coalesce("ratings_before", F.lit(0)).cast("bigint").alias("ratings_before"),
+                F.when(same, F.col("_version")).otherwise(F.lit(version)).alias("version"), (~same).alias("changed"),
             )
-
-            def fit_one(segment: int) -> None:
-                saved = self.spark.read.parquet(self._dictionary_path(segment)).withColumn("segment", F.lit(segment))
-                encoded = encode_ratings(usable.where(F.col("segment") == segment), saved)
-                fit_segment(encoded).write().overwrite().save(self._model_path(segment))
-
-            # Each segment's fit is a small job using a couple of blocks; submitting several at once from
-            # driver threads lets the scheduler run them side by side instead of one after another.
-            workers = max(1, min(len(changed), self.spark.sparkContext.defaultParallelism // SEGMENT_BLOCKS))
-            with ThreadPoolExecutor(max_workers=workers) as pool:
-                list(pool.map(fit_one, changed))
-
-        rows = [
-            (segment, st["ratings"], st["users"], st["titles"], sizes.get(segment, 0) == segment_size,
-             st["fingerprint"], self._model_path(segment), self._dictionary_path(segment))
-            for segment, st in sorted(stats.items())
-        ]
-        self.spark.createDataFrame(rows, MANIFEST_SCHEMA).write.mode("overwrite").parquet(self.manifest_path)
-        self._entries = None
-        for segment in changed:
-            self._models.pop(segment, None)
-        return changed
-
-    def _model_path(self, segment: int) -> str:
-        return f"{self.root}/models/segment={segment}"
-
-    def _dictionary_path(self, segment: int) -> str:
-        return f"{self.root}/dictionaries/segment={segment}"
+        )
+        compared = compared.select(*[F.col(f.name) for f in MANIFEST_SCHEMA.fields])
+        compared.write.parquet(f"{self.root}/comparisons/{version}")
+        compared = self.spark.read.parquet(f"{self.root}/comparisons/{version}")
+        changed = compared.where("changed").select("segment")
+        if not changed.isEmpty():
+            ratings = ratings.join(changed, "segment", "left_semi")
+            for name, table in (("dictionaries", label_dictionaries(ratings)), ("factors", fit_factors(ratings))):
+                table.write.partitionBy("segment").parquet(f"{self.root}/{name}/version={version}")
+        compared.write.parquet(self._manifests()[1])
 
     # ------------------------------------------------------------ serving
 
-    def _labelled(self, segment: int, answers: DataFrame, user_col: str, title_col: str) -> DataFrame:
-        dictionary = self.dictionary(segment)
-        users = dictionary.where(F.col("field") == USER).select(
-            F.col("id").alias(user_col), F.col("label").alias("username")
-        )
-        titles = dictionary.where(F.col("field") == TITLE).select(
-            F.col("id").alias(title_col), F.col("label").alias("title")
-        )
-        return answers.join(users, user_col).join(titles, title_col)
-
     def top_titles_per_user(self, n: int) -> DataFrame:
         """``(segment, username, rank, title, score)`` for every user of every segment model."""
-        parts = []
-        for segment in self.segments():
-            recs = R.top_items_for_all_users(self.model(segment), n, "user_id", "title_id")
-            parts.append(
-                self._labelled(segment, recs, "user_id", "title_id").select(
-                    F.lit(segment).alias("segment"), "username", "rank", "title", "score"
-                )
-            )
-        return union_all(parts, "segment int, username string, rank int, title string, score float", self.spark)
+        wanted = self.factors().withColumn("depth", F.when(F.col("field") == USER, F.lit(n)))
+        return best_partners(wanted, USER).withColumnsRenamed({"subject": "username", "partner": "title"})
 
     def top_users_per_title(self, n: int) -> DataFrame:
         """``(segment, title, rank, username, score)`` for every title of every segment model."""
-        parts = []
-        for segment in self.segments():
-            recs = R.top_users_for_all_items(self.model(segment), n, "title_id", "user_id")
-            parts.append(
-                self._labelled(segment, recs, "user_id", "title_id").select(
-                    F.lit(segment).alias("segment"), "title", "rank", "username", "score"
-                )
-            )
-        return union_all(parts, "segment int, title string, rank int, username string, score float", self.spark)
+        wanted = self.factors().withColumn("depth", F.when(F.col("field") == TITLE, F.lit(n)))
+        return best_partners(wanted, TITLE).withColumnsRenamed({"subject": "title", "partner": "username"})
 
     def rejected_requests(self, requests: DataFrame) -> DataFrame:
         """``(request_id, segment, reason)`` for requests naming a segment that has no model."""
-        known = self.segments()
-        missing = F.col("segment").isNull() | ~F.col("segment").isin(known) if known else F.lit(True)
-        return requests.where(missing).select("request_id", "segment", F.lit(REJECT_NO_MODEL).alias("reason"))
+        missing = requests.join(self.manifest().select("segment"), "segment", "left_anti")
+        return missing.select("request_id", "segment", F.lit(REJECT_NO_MODEL).alias("reason"))
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Answer ``(request_id, segment, kind, user_ref, item_ref, n)`` requests with labels.
 
-        Each request goes to the model of its segment; references are looked up in that segment's
-        dictionaries, and unknown labels give no rows.
+        Each request goes to the model of its segment, and unknown labels give no rows. A list is made once for each
+        user or title asked for, as long as the longest request for it, and then joined to the requests.
         """
-        asked = {r["segment"] for r in requests.select("segment").distinct().collect()}
-        parts = []
-        for segment in sorted(s for s in asked if s is not None and s in set(self.segments())):
-            dictionary = self.dictionary(segment)
-            users = dictionary.where(F.col("field") == USER).select(
-                F.col("label").alias("user_ref"), F.col("id").alias("user")
-            )
-            titles = dictionary.where(F.col("field") == TITLE).select(
-                F.col("label").alias("item_ref"), F.col("id").alias("item")
+        factors = self.factors()
+        columns = ["request_id", "rank", "username", "title", "score"]
+        named = requests.withColumnsRenamed({"user_ref": "username", "item_ref": "title"})
+        pairs = named.where(F.col("kind") == R.PAIR_SCORE).select("request_id", "segment", "username", "title")
+        answers = predict_scores(factors, pairs).select(
+            "request_id", F.lit(1).alias("rank"), "username", "title", F.col("prediction").cast("float").alias("score")
+        )
+        for kind, subject, partner in ((R.ITEMS_FOR_USER, USER, TITLE), (R.USERS_FOR_ITEM, TITLE, USER)):
+            label = LABEL_FIELDS[subject]
+            asked = named.where((F.col("kind") == kind) & (F.col("n") > 0)).select("request_id", "segment", label, "n")
+            depths = asked.groupBy("segment", F.lit(subject).alias("field"), F.col(label).alias("label")).agg(
+                F.max("n").alias("depth")
             )
-            reqs = (
-                requests.where(F.col("segment") == segment)
-                .join(users, "user_ref", "left")
-                .join(titles, "item_ref", "left")
-                .select("request_id", "kind", "user", "item", "n")
+            wanted = factors.join(asked.select("segment"), "segment", "left_semi").join(
+                depths, ["segment", "field", "label"], "left"
             )
-            answers = R.answer_requests(self.model(segment), reqs, "user_id", "title_id")
-            parts.append(
-                self._labelled(segment, answers, "user_id", "title_id").select(
-                    "request_id", "rank", "username", "title", "score"
-                )
+            lists = best_partners(wanted, subject).withColumnsRenamed(
+                {"subject": label, "partner": LABEL_FIELDS[partner]}
             )
-        return union_all(parts, "request_id bigint, rank int, username string, title string, score float", self.spark)
-
-
-def union_all(parts: list[DataFrame], schema: str, spark: SparkSession) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            answers = answers.unionByName(asked.join(lists, ["segment", label]).where("rank <= n").select(*columns))
+        return answers

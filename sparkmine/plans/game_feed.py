@@ -221,33 +221,29 @@ def fit_segment_models(spark: SparkSession, run: str, size: int = SEGMENT_SIZE)
     return models
 
 
-def _fitted(spark: SparkSession, root: str) -> SG.SegmentModels:
-    return fit_segment_models(spark, consume_stored_feed(spark, root))
+def _fitted(spark: SparkSession, root: str, run_id: str | None = None) -> SG.SegmentModels:
+    """Models of the stored feed. With a ``run_id`` used before, only new records and changed segments cost work."""
+    return fit_segment_models(spark, consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id)))
 
 
 def segment_dictionaries(spark: SparkSession, root: str) -> DataFrame:
     """Per segment and field, labels numbered densely by frequency, as saved beside each model."""
-    models = _fitted(spark, root)
-    parts = [
-        models.dictionary(s).select(F.lit(s).alias("segment"), "field", "label", "id", "rows")
-        for s in models.segments()
-    ]
-    return SG.union_all(parts, "segment int, field string, label string, id int, rows bigint", spark)
+    return _fitted(spark, root).dictionaries().select("segment", "field", "label", "id", "rows")
 
 
-def segment_models_fit(spark: SparkSession, root: str) -> DataFrame:
+def segment_models_fit(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """The manifest: per segment, ratings, distinct users and titles used, and completeness."""
-    return _fitted(spark, root).manifest().select("segment", "ratings", "users", "titles", "complete")
+    return _fitted(spark, root, run_id).manifest().select("segment", "ratings", "users", "titles", "complete")
 
 
-def segment_top_titles_per_user(spark: SparkSession, root: str) -> DataFrame:
+def segment_top_titles_per_user(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Top ten titles for every user of every segment model, by label."""
-    return _fitted(spark, root).top_titles_per_user(TOP_N)
+    return _fitted(spark, root, run_id).top_titles_per_user(TOP_N).select("segment", "username", "rank", "title", "score")
 
 
-def segment_top_users_per_title(spark: SparkSession, root: str) -> DataFrame:
+def segment_top_users_per_title(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Top ten users for every title of every segment model, by label."""
-    return _fitted(spark, root).top_users_per_title(TOP_N)
+    return _fitted(spark, root, run_id).top_users_per_title(TOP_N).select("segment", "title", "rank", "username", "score")
 
 
 def game_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -262,28 +258,25 @@ def answer_game_requests(spark: SparkSession, models: SG.SegmentModels, requests
     return models.answer(requests)
 
 
-def segment_request_answers(spark: SparkSession, root: str) -> DataFrame:
-    """Answer every game request against the model of the segment it names, with labels."""
-    run = consume_stored_feed(spark, root)
+def segment_request_answers(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Answer every game request against the model of the segment it names, with labels.
+
+    Requests that name the same ``run_id`` later are answered from the stored models.
+    """
+    run = consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id))
     models = fit_segment_models(spark, run)
     return answer_game_requests(spark, models, game_requests(spark, root), run)
 
 
-def game_recommender_eval(spark: SparkSession, root: str) -> DataFrame:
+def game_recommender_eval(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Held-out RMSE on the lowest-numbered segment: hash split on ``42:user:title``, fit, score."""
-    run = consume_stored_feed(spark, root)
-    models = fit_segment_models(spark, run)
-    segments = models.segments()
-    if not segments:
+    run = consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id))
+    ratings = SG.usable_ratings(ratings_from_segments(read_segment_lines(spark, run)))
+    first = ratings.agg(F.min("segment")).first()[0]
+    if first is None:
         return spark.createDataFrame([], "segment int, rmse double, scored_rows bigint")
-    first = segments[0]
-    ratings = SG.usable_ratings(ratings_from_segments(read_segment_lines(spark, run))).where(
-        F.col("segment") == first
-    )
-    encoded = SG.encode_ratings(ratings, models.dictionary(first).withColumn("segment", F.lit(first)))
-    split = P.train_test_split(encoded, 80, 42, keys=["username", "title"])
-    model = SG.fit_segment(split.where("is_train"))
-    scored = R.predict(model, split.where(~F.col("is_train")))
+    split = P.train_test_split(ratings.where(F.col("segment") == first), 80, 42, keys=["username", "title"])
+    scored = SG.predict_scores(SG.fit_factors(split.where("is_train")), split.where(~F.col("is_train")))
     return R.rmse(scored, "userscore").select(F.lit(first).alias("segment"), "rmse", "scored_rows")
 
 

@@ -179,50 +179,81 @@ def three_segments(spark, sf001, tmp_path_factory):
     return run, models
 
 
-def test_dictionaries_and_manifest_match_sql(spark, sf001, three_segments):
-    run, models = three_segments
-    dictionaries = SG.union_all(
-        [models.dictionary(s).selectExpr(f"{s} AS segment", "field", "label", "id", "rows") for s in models.segments()],
-        "segment int, field string, label string, id int, rows bigint", spark,
-    )
+def test_dictionaries_and_manifest_match_sql(sf001, three_segments):
+    _, models = three_segments
+    dictionaries = models.dictionaries().select("segment", "field", "label", "id", "rows")
     assert_matches(dictionaries, sf001, S.SEGMENT_DICTIONARIES.replace(str(S.SEGMENT_SIZE), "1000"))
     manifest = models.manifest().select("segment", "ratings", "users", "titles", "complete")
     assert_matches(manifest, sf001, S.SEGMENT_MODELS_FIT.replace(str(S.SEGMENT_SIZE), "1000"))
-    assert models.segments() == [0, 1, 2]
 
 
-def test_refit_only_changed_segments(spark, three_segments):
-    run, models = three_segments
-    assert G.fit_segment_models(spark, run, 1000) is not None
+def _factors(models: SG.SegmentModels) -> dict:
+    return {(r["segment"], r["field"], r["label"]): r["features"] for r in models.factors().collect()}
+
+
+def test_refit_only_changed_segments(spark, three_segments, scratch):
+    run, _ = three_segments
     lines = G.read_segment_lines(spark, run)
-    assert models.update(G.ratings_from_segments(lines), G.segment_record_counts(lines), 1000) == []
+    models = SG.SegmentModels(spark, f"{scratch}/models")
+    changed = []
     # Dropping segment 2's records changes only segment 2; the other models stay as they were.
-    before = {s: models.model(s).userFactors.orderBy("id").first()["features"] for s in (0, 1)}
     fewer = lines.where("NOT (segment = 2 AND record_offset % 2 = 0)")
-    assert models.update(G.ratings_from_segments(fewer), G.segment_record_counts(fewer), 1000) == [2]
-    reloaded = SG.SegmentModels(spark, models.root)
-    after = {s: reloaded.model(s).userFactors.orderBy("id").first()["features"] for s in (0, 1)}
-    assert reloaded.entry(2)["ratings"] < models.entry(0)["ratings"] + models.entry(1)["ratings"]
-    assert before == after
+    for part in (lines, lines, fewer):
+        models.update(G.ratings_from_segments(part), G.segment_record_counts(part), 1000)
+        changed.append((sorted(r["segment"] for r in models.segments().where("changed").collect()), _factors(models)))
+    assert [segments for segments, _ in changed] == [[0, 1, 2], [], [2]]
+    assert changed[0][1] == changed[1][1]
+    kept = [{k: v for k, v in factors.items() if k[0] < 2} for _, factors in changed]
+    assert kept[0] == kept[2] and changed[1][1] != changed[2][1]
+
+
+def test_segment_without_scores_has_dictionaries_but_no_model(spark, scratch):
+    # Ratings made up for the test.
+    ratings = spark.createDataFrame(
+        [(0, 0, "ann", "Chess", 9), (0, 1, "bob", "Chess", 7), (1, 2, "ann", "Go", None), (1, 3, None, "Go", 5)],
+        "segment int, record_offset long, username string, title string, userscore int",
+    )
+    models = SG.SegmentModels(spark, f"{scratch}/models")
+    models.update(ratings, ratings.groupBy("segment").agg(F.count("*").alias("records")), 2)
+    assert {r["segment"] for r in models.manifest().collect()} == {0}
+    assert {(r["label"], r["rows"]) for r in models.dictionaries().where("segment = 1").collect()} == {("ann", 1), ("Go", 2)}
+    assert {r["segment"] for r in models.factors().collect()} == {0}
+
+
+def test_factors_reproduce_ratings_of_low_rank(spark):
+    # Scores made up for the test as products of a user's and a title's number, so that one factor explains them.
+    rows = [(0, f"u{u}", f"t{t}", (1 + u % 3) * (1 + t % 4)) for u in range(30) for t in range(12)]
+    ratings = spark.createDataFrame(rows, "segment int, username string, title string, userscore int")
+    scored = SG.predict_scores(SG.fit_factors(ratings, reg=1e-4), ratings)
+    assert R.rmse(scored, "userscore").first()["rmse"] < 0.05
+
+
+def test_recommender_beats_half_the_score_range_on_held_out_ratings(spark, sf001):
+    row = G.game_recommender_eval(spark, sf001).first()
+    ratings = SG.usable_ratings(G.segment_ratings(spark, sf001))
+    low, high = ratings.agg(F.min("userscore"), F.max("userscore")).first()
+    assert row["segment"] == 0 and 0 < row["scored_rows"] < ratings.count() / 2
+    assert 0 < row["rmse"] < high - low
 
 
-def test_segment_top_lists_follow_their_own_factors(spark, three_segments):
+@pytest.mark.parametrize("subject,partner", [("user", "title"), ("title", "user")])
+def test_segment_top_lists_equal_brute_force(three_segments, subject, partner):
     _, models = three_segments
-    top = models.top_titles_per_user(10)
-    for segment in models.segments():
-        model = models.model(segment)
-        dictionary = {(r["field"], r["id"]): r["label"] for r in models.dictionary(segment).collect()}
-        users = {dictionary[("user", r["id"])]: np.array(r["features"]) for r in model.userFactors.collect()}
-        items = {dictionary[("title", r["id"])]: np.array(r["features"]) for r in model.itemFactors.collect()}
-        rows = top.where(f"segment = {segment}").collect()
-        assert {r["username"] for r in rows} == set(users)
-        for r in rows[:300]:
-            assert r["score"] == pytest.approx(float(np.dot(users[r["username"]], items[r["title"]])), rel=1e-4, abs=1e-4)
+    factors = _factors(models)
+    top = models.top_titles_per_user(10) if subject == "user" else models.top_users_per_title(10)
+    lists: dict[tuple, list] = {}
+    for r in sorted(top.collect(), key=lambda r: r["rank"]):
+        lists.setdefault((r["segment"], r[SG.LABEL_FIELDS[subject]]), []).append(r["score"])
+    assert set(lists) == {(s, label) for s, field, label in factors if field == subject}
+    for segment, label in sorted(lists)[::50]:
+        others = np.array([v for (s, field, _), v in factors.items() if s == segment and field == partner])
+        best = np.sort(others @ np.array(factors[segment, subject, label]))[::-1][:10]
+        assert lists[segment, label] == pytest.approx(best.tolist(), rel=1e-4, abs=1e-4)
 
 
 def test_requests_route_to_their_segment_and_reject_unknown(spark, three_segments, scratch):
     run, models = three_segments
-    d1 = models.dictionary(1)
+    d1 = models.dictionaries().where("segment = 1")
     user = d1.where("field = 'user'").orderBy("id").first()["label"]
     title = d1.where("field = 'title'").orderBy("id").first()["label"]
     # Requests made up for the test.
@@ -234,6 +265,7 @@ def test_requests_route_to_their_segment_and_reject_unknown(spark, three_segment
             (4, 1, "users_for_item", None, title, 3),
             (5, 1, "items_for_user", "nobody at all", None, 4),
             (6, None, "pair_score", user, title, None),
+            (7, 1, "users_for_item", None, title, 2_000_000_000),
         ],
         "request_id long, segment int, kind string, user_ref string, item_ref string, n int",
     )
@@ -241,13 +273,12 @@ def test_requests_route_to_their_segment_and_reject_unknown(spark, three_segment
     by_req: dict[int, list] = {}
     for r in answers.collect():
         by_req.setdefault(r["request_id"], []).append(r)
-    assert sorted(by_req) == [1, 3, 4]
+    assert sorted(by_req) == [1, 3, 4, 7]
+    assert len(by_req[7]) == len({r["username"] for r in by_req[7]}) == d1.where("field = 'user'").count()
     assert [r["rank"] for r in sorted(by_req[1], key=lambda r: r["rank"])] == [1, 2, 3, 4]
     assert all(r["username"] == user for r in by_req[1])
-    model = models.model(1)
-    uid = d1.where(f"field = 'user' AND label = '{user}'").first()["id"]
-    tid = d1.where(f"field = 'title' AND label = '{title}'").first()["id"]
-    pair = R.predict(model, spark.createDataFrame([(uid, tid)], "user_id int, title_id int")).first()["prediction"]
+    factors = _factors(models)
+    pair = float(np.dot(factors[1, "user", user], factors[1, "title", title]))
     assert by_req[3][0]["score"] == pytest.approx(pair)
     rejected = {r["request_id"]: r["reason"] for r in spark.read.parquet(f"{scratch}/rejected_requests").collect()}
     assert rejected == {2: SG.REJECT_NO_MODEL, 6: SG.REJECT_NO_MODEL}
@@ -265,7 +296,7 @@ def test_dictionaries_number_labels_like_string_indexer(spark, three_segments):
 
     run, models = three_segments
     ratings = G.ratings_from_segments(G.read_segment_lines(spark, run)).where("segment = 1")
-    ours = {r["label"]: r["id"] for r in models.dictionary(1).where("field = 'user'").collect()}
+    ours = {r["label"]: r["id"] for r in models.dictionaries().where("segment = 1 AND field = 'user'").collect()}
     indexer = StringIndexer(inputCol="username", outputCol="idx", handleInvalid="skip",
                             stringOrderType="frequencyDesc").fit(ratings.where("username IS NOT NULL"))
     theirs = {label: i for i, label in enumerate(indexer.labels)}
@@ -280,7 +311,9 @@ def test_stream_job_resumes_without_republishing_or_refitting(spark, sf001):
     run_id = uuid.uuid4().hex
     first = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
     run = work_dir(spark, "stream_to_recommendations", run_id).replace("file:", "")
-    stamps = {p: os.path.getmtime(p) for p in [f"{run}/topic", f"{run}/segment_models/models/segment=0/metadata"]}
+    models = SG.SegmentModels(spark, f"{run}/segment_models")
+    published, versions = os.path.getmtime(f"{run}/topic"), models.segments().select("segment", "version").collect()
     second = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
     assert first == second and len(first) > 0
-    assert {p: os.path.getmtime(p) for p in stamps} == stamps
+    assert os.path.getmtime(f"{run}/topic") == published
+    assert models.segments().select("segment", "version").collect() == versions
