@@ -69,7 +69,7 @@ def daily_counts(df: DataFrame, col: str, date_name: str = "date", total_name: s
     return df.groupBy(parse_mdy_date(col).alias(date_name)).agg(F.count(col).alias(total_name))
 
 
-def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """Number all rows 1, 2, 3... in ``order`` without moving the data to a single partition.
 
     The rows are range-partitioned and sorted by ``order``; each row's number is its position inside
@@ -88,7 +88,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_before"))
     numbered = tagged.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, (F.col("_before") + F.col("_local") + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_before") + F.col("_local") + 1).cast(kind)).drop(
         "_part", "_row_id", "_local", "_before"
     )
 

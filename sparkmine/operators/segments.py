@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,11 +31,13 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("users", T.LongType()),
         T.StructField("titles", T.LongType()),
         T.StructField("complete", T.BooleanType()),
-        T.StructField("fingerprint", T.LongType()),
-        T.StructField("rows", T.LongType()),
         T.StructField("ratings_before", T.LongType()),
-        T.StructField("version", T.StringType()),
         T.StructField("changed", T.BooleanType()),
+        # Checksums of the ratings behind the stored tables, and the updates that wrote these.
+        T.StructField("factors_of", T.StringType()),
+        T.StructField("factors_version", T.StringType()),
+        T.StructField("dictionaries_of", T.StringType()),
+        T.StructField("dictionaries_version", T.StringType()),
     ]
 )
 
@@ -63,6 +65,11 @@ def label_dictionaries(ratings: DataFrame) -> DataFrame:
     )
 
 
+def checksum(row_hash: Column) -> Column:
+    """Aggregate that tells collections of rows apart, repeats included, whatever their order."""
+    return F.concat_ws(":", F.count(row_hash), F.sum(F.shiftright(row_hash, 20)))
+
+
 def usable_ratings(ratings: DataFrame) -> DataFrame:
     """Ratings with a user name, a title and a score; the others cannot train a model."""
     return ratings.dropna(how="any", subset=["username", "title", "userscore"])
@@ -210,7 +217,7 @@ class SegmentModels:
         schema = f"{columns}, version string, segment int"
         if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], schema).drop("version")
-        current = self.segments().select("segment", "version")
+        current = self.segments().select("segment", F.col(f"{name}_version").alias("version"))
         return self.spark.read.schema(schema).parquet(path).join(current, ["segment", "version"]).drop("version")
 
     def factors(self) -> DataFrame:
@@ -232,35 +239,32 @@ class SegmentModels:
             F.count(F.when(is_usable, 1)).alias("ratings"),
             F.count_distinct(F.when(is_usable, F.col("username"))).alias("users"),
             F.count_distinct(F.when(is_usable, F.col("title"))).alias("titles"),
+            checksum(F.when(is_usable, F.xxhash64("username", "title", "userscore"))).alias("factors_of"),
             # Ratings that cannot train a model still shape the dictionaries.
-            F.bit_xor(F.xxhash64("record_offset", "username", "title", "userscore")).alias("fingerprint"),
-            F.count(F.lit(1)).alias("rows"),
+            checksum(F.xxhash64("username", "title")).alias("dictionaries_of"),
         )
+        stored = ("factors", "dictionaries")
         before = self.segments().select(
-            "segment",
-            F.col("ratings").alias("ratings_before"),
-            F.struct("fingerprint", "rows").alias("_before"),
-            F.col("version").alias("_version"),
+            "segment", F.col("ratings").alias("ratings_before"), *[F.col(f"{n}_{k}").alias(f"_{n}_{k}") for n in stored for k in ("of", "version")]
         )
-        version = f"v-{uuid.uuid4().hex}"
-        same = F.coalesce(F.col("_before") == F.struct("fingerprint", "rows"), F.lit(False))
+        update = f"v-{uuid.uuid4().hex}"
+        compared = stats.join(records.select("segment", "records"), "segment", "left").join(before, "segment", "left")
+        for name in stored:
+            kept = F.when(F.col(f"_{name}_of") == F.col(f"{name}_of"), F.col(f"_{name}_version"))
+            compared = compared.withColumn(f"{name}_version", F.coalesce(kept, F.lit(update)))
         compared = (
-            stats.join(records.select("segment", "records"), "segment", "left")
-            .join(before, "segment", "left")
-            .select(
-                "segment", "ratings", "users", "titles", F.coalesce(F.col("records") == segment_size, F.lit(False)).alias("complete"),
-                "fingerprint", "rows", F.coalesce("ratings_before", F.lit(0)).cast("bigint").alias("ratings_before"),
-                F.when(same, F.col("_version")).otherwise(F.lit(version)).alias("version"), (~same).alias("changed"),
-            )
+            compared.withColumn("complete", F.coalesce(F.col("records") == segment_size, F.lit(False)))
+            .withColumn("ratings_before", F.coalesce("ratings_before", F.lit(0)).cast("bigint"))
+            .withColumn("changed", F.col("factors_version") == update)
+            .select(*MANIFEST_SCHEMA.names)
         )
-        compared = compared.select(*[F.col(f.name) for f in MANIFEST_SCHEMA.fields])
-        compared.write.parquet(f"{self.root}/comparisons/{version}")
-        compared = self.spark.read.parquet(f"{self.root}/comparisons/{version}")
-        changed = compared.where("changed").select("segment")
-        if not changed.isEmpty():
-            ratings = ratings.join(changed, "segment", "left_semi")
-            for name, table in (("dictionaries", label_dictionaries(ratings)), ("factors", fit_factors(ratings))):
-                table.write.partitionBy("segment").parquet(f"{self.root}/{name}/version={version}")
+        compared.write.parquet(f"{self.root}/comparisons/{update}")
+        compared = self.spark.read.parquet(f"{self.root}/comparisons/{update}")
+        for name, make in (("factors", fit_factors), ("dictionaries", label_dictionaries)):
+            changed = compared.where(F.col(f"{name}_version") == update).select("segment")
+            if not changed.isEmpty():
+                table = make(ratings.join(changed, "segment", "left_semi"))
+                table.write.partitionBy("segment").parquet(f"{self.root}/{name}/version={update}")
         compared.write.parquet(self._manifests()[1])
 
     # ------------------------------------------------------------ serving

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from sparkmine.functions.columns import parse_mdy_date
 from sparkmine.operators import explore, sketches
 from sparkmine.session import work_dir
-from sparkmine.sources.sinks import write_table
-from sparkmine.sources.tables import read_table
+from sparkmine.sources.sinks import write_csv_export, write_table
+from sparkmine.sources.tables import VIOLATIONS, read_table
+from sparkmine.sources.text import scan_csv_export
 
 TOP_N = 20
 
@@ -144,3 +145,9 @@ def yearly_violation_counts(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(F.year(day).alias("year"))
         .agg(F.count(F.lit(1)).alias("total"))
     )
+
+
+def violations_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Export the violations as CSV files and load them from there, every value as it was."""
+    path = write_csv_export(violations(spark, root), f"{work_dir(spark, 'violations_csv')}/export")
+    return scan_csv_export(spark, path, VIOLATIONS)

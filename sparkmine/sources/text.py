@@ -14,6 +14,21 @@ from pyspark.sql import types as T
 # whose fields contain line breaks; Spark then reads each file in one task.
 QUOTED_CSV = {"quote": '"', "escape": '"'}
 
+# Exports that give every value back as it was.
+CSV_EXPORT = {
+    "header": "true", "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **QUOTED_CSV,
+}
+
+
+def scan_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A CSV export with a header line, read with its declared ``schema``.
+
+    Empty fields are missing values, ``""`` is an empty text, and fields may hold line breaks.
+    """
+    # No text contains the null mark; without it, quoted empty fields would be missing as well.
+    return spark.read.schema(schema).options(multiLine="true", nullValue="\u0001", mode="FAILFAST", **CSV_EXPORT).csv(path)
+
 
 def scan_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """CSV with a header line; column types are inferred unless ``schema`` is given."""

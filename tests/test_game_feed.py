@@ -312,8 +312,8 @@ def test_stream_job_resumes_without_republishing_or_refitting(spark, sf001):
     first = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
     run = work_dir(spark, "stream_to_recommendations", run_id).replace("file:", "")
     models = SG.SegmentModels(spark, f"{run}/segment_models")
-    published, versions = os.path.getmtime(f"{run}/topic"), models.segments().select("segment", "version").collect()
+    published, versions = os.path.getmtime(f"{run}/topic"), models.segments().select("segment", "factors_version").collect()
     second = sorted(map(tuple, G.stream_to_recommendations(spark, sf001, run_id).collect()))
     assert first == second and len(first) > 0
     assert os.path.getmtime(f"{run}/topic") == published
-    assert models.segments().select("segment", "version").collect() == versions
+    assert models.segments().select("segment", "factors_version").collect() == versions
