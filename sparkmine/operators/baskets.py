@@ -243,3 +243,23 @@ def coverage_sweep(model: RuleModel, baskets: DataFrame, id_col: str, items_col:
         F.lit(total).cast("bigint").alias("baskets"),
         (F.col("covered") / F.lit(float(total))).alias("share"),
     )
+
+
+def backtest(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str) -> DataFrame:
+    """``rules(antecedent, consequent, ...)`` of single codes with how often they applied and held in ``baskets``.
+
+    ``test_confidence`` is NULL for a rule that never applied.
+    """
+    held = baskets.select(id_col, F.explode(items_col).alias("antecedent"))
+    applied = held.groupBy("antecedent").agg(F.count(F.lit(1)).alias("test_baskets"))
+    pairs = rules.select("antecedent", "consequent")
+    hits = (
+        held.join(pairs, "antecedent")
+        .join(held.withColumnRenamed("antecedent", "consequent"), [id_col, "consequent"], "left_semi")
+        .groupBy("antecedent", "consequent")
+        .agg(F.count(F.lit(1)).alias("test_hits"))
+    )
+    counted = rules.join(applied, "antecedent", "left").join(hits, ["antecedent", "consequent"], "left")
+    return counted.fillna(0, ["test_baskets", "test_hits"]).withColumn(
+        "test_confidence", F.when(F.col("test_baskets") > 0, F.col("test_hits") / F.col("test_baskets"))
+    ).select(*rules.columns, "test_baskets", "test_hits", "test_confidence")

@@ -17,6 +17,7 @@ from sparkmine.sources.tables import read_table
 ITEMSET_SUPPORT = 0.01
 RULE_SUPPORT = 0.025
 RULE_CONFIDENCE = 0.025
+BACKTEST_FROM = "2024-09-01 00:00:00"
 SWEEP = (0.5, 0.05, 0.025, 0.01)
 
 
@@ -151,3 +152,22 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     lowest = min(SWEEP)
     model, baskets = _mined_with_baskets(spark, root, "rule_coverage", lowest, lowest)
     return B.coverage_sweep(model, baskets, "invoice_no", "items", SWEEP)
+
+
+def rule_backtest(spark: SparkSession, root: str, first_test_day: str = BACKTEST_FROM) -> DataFrame:
+    """How well 'buyers of X also buy Y', mined from the invoices before ``first_test_day``, holds from then on.
+
+    A pair of codes needs 2.5% of the earlier invoices. Invoices are dated by their earliest line.
+    """
+    run = work_dir(spark, "rule_backtest")
+    baskets = invoice_lines(spark, root).groupBy("invoice_no").agg(
+        F.array_sort(F.collect_set("stock_code")).alias("items"), F.min("invoice_date").alias("invoice_date")
+    )
+    baskets.write.parquet(f"{run}/baskets")
+    baskets = spark.read.parquet(f"{run}/baskets")
+    is_later = F.col("invoice_date") >= F.lit(first_test_day).cast("timestamp_ntz")
+    model = fit_invoice_rules(spark, root, path=f"{run}/rules", baskets=baskets.where(~is_later), min_confidence=0.0)
+    rules = model.rules.where(F.size("antecedent") == 1).select(
+        F.col("antecedent")[0].alias("antecedent"), "consequent", F.col("confidence").alias("train_confidence")
+    )
+    return B.backtest(rules, baskets.where(is_later), "invoice_no", "items")

@@ -144,3 +144,18 @@ RULE_COVERAGE = (
     + "), n AS (SELECT count(DISTINCT invoice_no)::BIGINT AS baskets FROM invoice_lines)\n"
     "SELECT min_support, covered, baskets, covered / CAST(baskets AS DOUBLE) AS share FROM c, n"
 )
+
+RULE_BACKTEST = """
+WITH dated AS (SELECT invoice_no, min(invoice_date) >= TIMESTAMP '2024-09-01' AS later FROM invoice_lines GROUP BY 1),
+held AS (SELECT DISTINCT invoice_no, stock_code AS code, later FROM invoice_lines JOIN dated USING (invoice_no)
+         WHERE stock_code IS NOT NULL),
+single AS (SELECT code, count(*) FILTER (NOT later) AS train, count(*) FILTER (later) AS test FROM held GROUP BY 1),
+pair AS (
+    SELECT a.code AS x, b.code AS y, count(*) FILTER (NOT a.later) AS train, count(*) FILTER (a.later) AS test
+    FROM held a JOIN held b ON a.invoice_no = b.invoice_no AND a.code <> b.code GROUP BY 1, 2
+)
+SELECT x, y, pair.train / single.train, single.test, pair.test,
+       CASE WHEN single.test > 0 THEN pair.test / single.test END
+FROM pair JOIN single ON code = x
+WHERE pair.train * 1000 >= 25 * (SELECT count(*) FROM dated WHERE NOT later)
+"""

@@ -107,3 +107,7 @@ def test_completion_with_a_hot_item_matches_brute_force(spark):
         held = set(items)
         expected = sorted({c for a, c in rules if set(a) <= held and c not in held})
         assert got[basket_id] == expected
+
+
+def test_rule_backtest_matches_sql(spark, sf001):
+    assert_matches(M.rule_backtest(spark, sf001), sf001, S.RULE_BACKTEST)
