@@ -83,6 +83,21 @@ def top_users_for_all_items(model: ALSModel, n: int, item_out: str, user_out: st
     return _flatten(recs, model.getItemCol(), model.getUserCol(), item_out, user_out)
 
 
+def top_items_to_depth(model: ALSModel, depths: DataFrame, user_out: str, item_out: str) -> DataFrame:
+    """``(user, rank, item, score)``: the best-scoring items of each user in ``depths (user, depth)``.
+
+    Each user gets at least ``depth`` items, as far as the model knows so many. Users are scored in groups of like depth, so
+    one user who needs a long list does not lengthen the lists of the others.
+    """
+    user_col, longest = model.getUserCol(), model.itemFactors.count()
+    grouped = depths.select(F.col(user_out).alias(user_col), F.ceil(F.log2("depth")).cast("int").alias("power"))
+    lists = depths.sparkSession.createDataFrame([], f"{user_out} int, rank int, {item_out} int, score float")
+    for (power,) in grouped.select("power").distinct().collect():  # at most 63 rows
+        recs = model.recommendForUserSubset(grouped.where(F.col("power") == power), min(2**power, longest))
+        lists = lists.unionByName(_flatten(recs, user_col, model.getItemCol(), user_out, item_out))
+    return lists
+
+
 def recommendation_documents(model: ALSModel, n: int, user_out: str, item_out: str) -> DataFrame:
     """``(user, document)``: each user's top ``n`` as one JSON object, encoded once.
 

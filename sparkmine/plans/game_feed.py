@@ -12,6 +12,7 @@ batch ended, filling a half-written segment without loss or repeats.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ REVIEWS_SCHEMA = (
     "username string"
 )
 QUARANTINE_SCHEMA = "record_offset bigint, reason string, value string"
+HOURS_SCHEMA = "hour timestamp_ntz, title string, reviews bigint, scored bigint, score_sum bigint"
 SEGMENT_LINES_SCHEMA = (
     "topic string, topic_partition int, record_offset bigint, line string, segment int, batch bigint"
 )
@@ -74,7 +76,8 @@ def stored_records(spark: SparkSession, root: str) -> DataFrame:
     return feed.records_stream(spark, root, pattern=table_path("", "feed_messages").lstrip("/"))
 
 
-def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
+def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
+            more: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
     """Run the consumer over ``records`` (a stream) until everything available is processed.
 
     Outputs under ``run``: ``segments/segment=<n>/batch=<id>/``, ``reviews/``, ``quarantine/`` and
@@ -82,8 +85,12 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
     any stream state: within a micro-batch by key, and against earlier micro-batches by an anti-join with
     the records already written to the segments the micro-batch touches. Segments are partition folders,
     so that read is pruned to at most a few segments' worth of rows, however long the feed.
+
+    ``more`` names further outputs, each made from the new decoded records of a micro-batch. A run has to name
+    the same ones each time, as records are consumed once only.
     """
     spark = records.sparkSession
+    outputs = {"reviews": feed.valid_reviews, "quarantine": feed.quarantined, "progress": segment_record_counts, **(more or {})}
     segments_path = f"{run}/segments"
     tagged = records.withColumn("segment", feed.segment_of("record_offset", size))
 
@@ -114,11 +121,8 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE) -> None:
                 .partitionBy("segment", "batch")
                 .parquet(segments_path)
             )
-            feed.valid_reviews(decoded).write.mode("overwrite").parquet(f"{run}/reviews/batch={batch_id}")
-            feed.quarantined(decoded).write.mode("overwrite").parquet(f"{run}/quarantine/batch={batch_id}")
-            decoded.groupBy("segment").agg(F.count(F.lit(1)).alias("records")).write.mode("overwrite").parquet(
-                f"{run}/progress/batch={batch_id}"
-            )
+            for name, rows in outputs.items():
+                rows(decoded).write.mode("overwrite").parquet(f"{run}/{name}/batch={batch_id}")
         finally:
             if decoded is not None:
                 decoded.unpersist()
@@ -135,9 +139,13 @@ def read_progress(spark: SparkSession, run: str, size: int = SEGMENT_SIZE) -> Da
     return totals.withColumn("complete", F.col("records") == size)
 
 
-def consume_stored_feed(spark: SparkSession, root: str, run: str | None = None, size: int = SEGMENT_SIZE) -> str:
-    """Consume the stored topic records of ``root`` into ``run`` (a fresh folder if not given)."""
-    run = run or work_dir(spark, "game_feed")
+def consume_stored_feed(spark: SparkSession, root: str, run_id: str | None = None, size: int = SEGMENT_SIZE) -> str:
+    """Consume the stored topic records of ``root`` and return the folder of the run.
+
+    With a ``run_id`` used before, only records that are new since then are consumed. Runs with different segment sizes
+    are kept apart.
+    """
+    run = work_dir(spark, f"game_feed/segments-of-{size}", run_id)
     consume(stored_records(spark, root), run, size)
     return run
 
@@ -174,38 +182,68 @@ def segment_record_counts(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over the stored feed
 
 
-def feed_decode(spark: SparkSession, root: str) -> DataFrame:
+def feed_decode(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Valid reviews of the feed, one per distinct record, decoded and parsed into six fields."""
-    return read_reviews(spark, consume_stored_feed(spark, root))
+    return read_reviews(spark, consume_stored_feed(spark, root, run_id))
 
 
-def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Feed records that cannot be decoded into a review, with the reason and the raw value."""
-    return read_quarantine(spark, consume_stored_feed(spark, root))
+    return read_quarantine(spark, consume_stored_feed(spark, root, run_id))
 
 
-def feed_segments(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:
+def feed_segments(spark: SparkSession, root: str, run_id: str | None = None, size: int = SEGMENT_SIZE) -> DataFrame:
     """Every distinct record with its segment and decoded line, read back from the segment folders."""
-    return read_segment_lines(spark, consume_stored_feed(spark, root, size=size))
+    return read_segment_lines(spark, consume_stored_feed(spark, root, run_id, size))
 
 
-def feed_segment_progress(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:
+def feed_segment_progress(spark: SparkSession, root: str, run_id: str | None = None, size: int = SEGMENT_SIZE) -> DataFrame:
     """Running record count of each segment after the whole stream, and whether it is complete."""
-    return read_progress(spark, consume_stored_feed(spark, root, size=size), size)
+    return read_progress(spark, consume_stored_feed(spark, root, run_id, size), size)
 
 
-def segment_ratings(spark: SparkSession, root: str, size: int = SEGMENT_SIZE) -> DataFrame:
+def segment_ratings(spark: SparkSession, root: str, run_id: str | None = None, size: int = SEGMENT_SIZE) -> DataFrame:
     """The written segments read back as ratings ``(segment, record_offset, username, title, userscore)``."""
-    return ratings_from_segments(read_segment_lines(spark, consume_stored_feed(spark, root, size=size)))
+    return ratings_from_segments(read_segment_lines(spark, consume_stored_feed(spark, root, run_id, size)))
+
+
+def hourly_scores(decoded: DataFrame) -> DataFrame:
+    """Reviews, scored reviews and the sum of their scores for each clock hour and title, from decoded records."""
+    score = lenient_int("userscore").cast("bigint")
+    return (
+        feed.valid_reviews(decoded, keep=("record_ts",))
+        .groupBy(F.window("record_ts", "1 hour")["start"].alias("hour"), "title")
+        .agg(F.count("*").alias("reviews"), F.count(score).alias("scored"), F.sum(score).alias("score_sum"))
+    )
+
+
+def title_hourly_scores(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """Reviews and mean score of each title in each hour, late reviews included.
+
+    Every micro-batch adds the counts and sums of its new records, and reading adds these up. So a review counts in its
+    hour however late it comes, and the stream holds no hour open in memory for it.
+    """
+    run = work_dir(spark, "title_hourly_scores", run_id)
+    consume(stored_records(spark, root), run, more={"hours": hourly_scores})
+    return read_hourly_scores(spark, run)
+
+
+def read_hourly_scores(spark: SparkSession, run: str) -> DataFrame:
+    """``(hour, title, reviews, scored, mean_score)`` over all micro-batches of ``run``."""
+    added = feed.read_batches(spark, f"{run}/hours", HOURS_SCHEMA)
+    reviews, scored = (F.sum(name).cast("bigint") for name in ("reviews", "scored"))
+    return added.groupBy("hour", "title").agg(
+        reviews.alias("reviews"), scored.alias("scored"), F.try_divide(F.sum("score_sum"), scored).alias("mean_score")
+    )
 
 
-def approx_segment_audience(spark: SparkSession, root: str) -> DataFrame:
+def approx_segment_audience(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Estimated distinct users and titles per segment from mergeable theta sketches.
 
     Sketches are exact up to 2^14 distinct values and within about 1% beyond, in one pass with memory
     bounded per segment, so sizing the models never needs an exact distinct over the feed.
     """
-    ratings = segment_ratings(spark, root)
+    ratings = segment_ratings(spark, root, run_id)
     return ratings.groupBy("segment").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg(present("username"), SKETCH_LG_ENTRIES)).cast("bigint").alias("users"),
         F.theta_sketch_estimate(F.theta_sketch_agg(present("title"), SKETCH_LG_ENTRIES)).cast("bigint").alias("titles"),
@@ -223,12 +261,12 @@ def fit_segment_models(spark: SparkSession, run: str, size: int = SEGMENT_SIZE)
 
 def _fitted(spark: SparkSession, root: str, run_id: str | None = None) -> SG.SegmentModels:
     """Models of the stored feed. With a ``run_id`` used before, only new records and changed segments cost work."""
-    return fit_segment_models(spark, consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id)))
+    return fit_segment_models(spark, consume_stored_feed(spark, root, run_id))
 
 
-def segment_dictionaries(spark: SparkSession, root: str) -> DataFrame:
+def segment_dictionaries(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Per segment and field, labels numbered densely by frequency, as saved beside each model."""
-    return _fitted(spark, root).dictionaries().select("segment", "field", "label", "id", "rows")
+    return _fitted(spark, root, run_id).dictionaries().select("segment", "field", "label", "id", "rows")
 
 
 def segment_models_fit(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
@@ -263,14 +301,14 @@ def segment_request_answers(spark: SparkSession, root: str, run_id: str | None =
 
     Requests that name the same ``run_id`` later are answered from the stored models.
     """
-    run = consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id))
+    run = consume_stored_feed(spark, root, run_id)
     models = fit_segment_models(spark, run)
     return answer_game_requests(spark, models, game_requests(spark, root), run)
 
 
 def game_recommender_eval(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
     """Held-out RMSE on the lowest-numbered segment: hash split on ``42:user:title``, fit, score."""
-    run = consume_stored_feed(spark, root, work_dir(spark, "game_feed", run_id))
+    run = consume_stored_feed(spark, root, run_id)
     ratings = SG.usable_ratings(ratings_from_segments(read_segment_lines(spark, run)))
     first = ratings.agg(F.min("segment")).first()[0]
     if first is None:

@@ -13,23 +13,23 @@ SEGMENT_SIZE = 100_000
 # One copy per (topic, partition, offset), the decoded line, its fields and the quarantine reason.
 _DECODED = r"""
 WITH r AS (
-  SELECT DISTINCT ON (topic, topic_partition, record_offset) record_offset, topic, topic_partition, value
+  SELECT DISTINCT ON (topic, topic_partition, record_offset) record_offset, topic, topic_partition, record_ts, value
   FROM feed_messages
 ),
 d AS (
-  SELECT record_offset, value,
+  SELECT record_offset, record_ts, value,
          CASE WHEN value LIKE '"%' AND value LIKE '%"' AND length(value) >= 2 AND json_valid(value)
               THEN regexp_replace(json_extract_string(value, '$'), '\n$', '') END AS line
   FROM r
 ),
 f AS (
-  SELECT record_offset, value, line,
+  SELECT record_offset, record_ts, value, line,
          list_transform(regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,"]*),', 1),
                         lambda x: CASE WHEN x LIKE '"%' THEN replace(x[2:-2], '""', '"') ELSE x END) AS parts
   FROM d
 ),
 c AS (
-  SELECT record_offset, value, line, parts,
+  SELECT record_offset, record_ts, value, line, parts,
          CASE WHEN line IS NULL THEN 'not_json'
               WHEN regexp_full_match(line, '\s*') THEN 'empty'
               WHEN len(parts) <> 6 THEN 'field_count'
@@ -112,3 +112,12 @@ SELECT segment, count(*)::BIGINT AS records, min(record_ts) AS first_ts, max(rec
        count(lag)::BIGINT AS late_records, coalesce(max(lag), 0) / 1000000.0 AS max_lag_seconds
 FROM l GROUP BY segment
 """
+
+TITLE_HOURLY_SCORES = (
+    _DECODED
+    + f"""
+SELECT date_trunc('hour', record_ts) AS hour, NULLIF(parts[2], '') AS title, count(*)::BIGINT AS reviews,
+       count({lenient_int('parts[4]')})::BIGINT AS scored, avg({lenient_int('parts[4]')}) AS mean_score
+FROM c WHERE reason IS NULL GROUP BY ALL
+"""
+)

@@ -9,18 +9,20 @@ on every clean triple, the evaluation model on the training side only.
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALSModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
+from sparkmine.operators.explore import number_rows
 from sparkmine.session import path_exists, work_dir
 from sparkmine.sources.sinks import write_table, write_text_lines
 from sparkmine.sources.tables import GARMENT_RATINGS, read_table
 from sparkmine.sources.text import scan_json
 
 TOP_N = 10
+LOVED = 10
 SPLIT_SEED = 42
 TRAIN_PERCENT = 80
 
@@ -226,3 +228,58 @@ def garment_cold_start(spark: SparkSession, root: str) -> DataFrame:
     return flagged.groupBy("rating").agg(
         F.count(F.lit(1)).alias("held_out"), F.count(F.when(F.col("cold"), 1)).alias("cold_start")
     )
+
+
+def loved_in_top_lists(pairs: DataFrame, places: DataFrame, n: int) -> DataFrame:
+    """The loved ``pairs`` among the first ``n`` items of their user that the user has not rated yet.
+
+    ``places`` ranks the items, either for all users or for each. A user has an item once at most, so the rows of a user are
+    no more than there are items.
+    """
+    keys = [name for name in ("user_id", "item_id") if name in places.columns]
+    before = Window.partitionBy("user_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pairs.join(places.select(*keys, "rank"), keys).withColumn("rated_before", F.count_if(~F.col("loved")).over(before))
+    return placed.where(F.col("loved") & (F.col("rank") - F.col("rated_before") <= n))
+
+
+def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N) -> DataFrame:
+    """One row: how many held-out garments with the best rating are in their renter's top ``n``.
+
+    The lists hold garments that the renter has not rated in the training part: those with the highest predicted scores, or
+    those with the most ratings. Renters and garments without training ratings are left out. The pairs that matter are
+    stored at ``path``.
+    """
+    spark = split.sparkSession
+    train = split.where("is_train")
+    rated = train.select("user_id", "item_id").distinct()
+    loved = (
+        split.where(~F.col("is_train") & (F.col("rating") == LOVED)).select("user_id", "item_id").distinct()
+        .join(rated.select("user_id").distinct(), "user_id", "left_semi")
+        .join(rated.select("item_id").distinct(), "item_id", "left_semi")
+    )
+    pairs = rated.join(loved.select("user_id").distinct(), "user_id", "left_semi").withColumn("loved", F.lit(False))
+    pairs = spark.read.parquet(write_table(pairs.unionByName(loved.withColumn("loved", F.lit(True))), path))
+    found = pairs.where("loved").select("user_id", F.lit("loved").alias("list"))
+    if not pairs.isEmpty():
+        depths = pairs.groupBy("user_id").agg((F.count_if(~F.col("loved")) + n).alias("depth"))
+        ratings = train.groupBy("item_id").agg(F.count("*").alias("ratings"))
+        places = {
+            "model": R.top_items_to_depth(fit_garment_model(train.drop("is_train")), depths, "user_id", "item_id"),
+            "popular": number_rows(ratings, [F.col("ratings").desc(), F.col("item_id")], kind="bigint"),
+        }
+        for name, ranked in places.items():
+            found = found.unionByName(loved_in_top_lists(pairs, ranked, n).select("user_id", F.lit(name).alias("list")))
+    loved_pairs, model_hits, popular_hits = (F.count_if(F.col("list") == name) for name in ("loved", "model", "popular"))
+    return found.agg(
+        F.count_distinct("user_id").alias("users"),
+        loved_pairs.alias("loved_pairs"),
+        model_hits.alias("model_hits"),
+        F.try_divide(model_hits, loved_pairs).alias("model_recall"),
+        popular_hits.alias("popular_hits"),
+        F.try_divide(popular_hits, loved_pairs).alias("popular_recall"),
+    )
+
+
+def garment_top_list_eval(spark: SparkSession, root: str) -> DataFrame:
+    """How often a renter's top ten holds a garment they loved, by the model and by mere popularity."""
+    return evaluate_top_lists(garment_ratings_split(spark, root), f"{work_dir(spark, 'garment_top_lists')}/pairs")

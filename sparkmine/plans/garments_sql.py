@@ -69,3 +69,22 @@ SELECT rating, count(*)::BIGINT AS held_out,
          AS cold_start
 FROM s WHERE NOT is_train GROUP BY rating
 """
+
+# Loved held-out pairs, and how many are among the ten most rated garments that their renter has not rated yet.
+GARMENT_POPULAR_LIST_HITS = f"""
+WITH s AS ({GARMENT_RATINGS_SPLIT}),
+t AS (SELECT * FROM s WHERE is_train),
+loved AS (
+  SELECT DISTINCT user_id, item_id FROM s
+  WHERE NOT is_train AND rating = 10 AND user_id IN (SELECT user_id FROM t) AND item_id IN (SELECT item_id FROM t)
+),
+popular AS (SELECT item_id, count(*) AS ratings FROM t GROUP BY item_id),
+lists AS (
+  SELECT u.user_id, p.item_id FROM (SELECT DISTINCT user_id FROM loved) u, popular p
+  WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.user_id = u.user_id AND t.item_id = p.item_id)
+  QUALIFY row_number() OVER (PARTITION BY u.user_id ORDER BY p.ratings DESC, p.item_id) <= 10
+)
+SELECT count(DISTINCT user_id)::BIGINT AS users, count(*)::BIGINT AS loved_pairs,
+       (SELECT count(*) FROM loved JOIN lists USING (user_id, item_id))::BIGINT AS popular_hits
+FROM loved
+"""

@@ -27,6 +27,7 @@ CASES = [
     (G.feed_segment_progress, S.FEED_SEGMENT_PROGRESS),
     (G.segment_ratings, S.SEGMENT_RATINGS),
     (G.approx_segment_audience, S.APPROX_SEGMENT_AUDIENCE),
+    (G.title_hourly_scores, S.TITLE_HOURLY_SCORES),
 ]
 
 
@@ -160,9 +161,11 @@ def test_copies_across_micro_batches_count_once(spark, sf001, scratch):
     pq.write_table(table.slice(300, 600), live / "part-001.parquet")
     pq.write_table(table.slice(600, table.num_rows - 600), live / "part-002.parquet")
     run = f"{scratch}/run"
-    G.consume(feed.records_stream(spark, str(live), max_files_per_trigger=1), run, 1000)
+    G.consume(feed.records_stream(spark, str(live), max_files_per_trigger=1), run, 1000, {"hours": G.hourly_scores})
     ok, why = same_rows(rows_of(G.read_reviews(spark, run)), duck(sf001, S.FEED_DECODE))
     assert ok, why
+    ok, why = same_rows(rows_of(G.read_hourly_scores(spark, run)), duck(sf001, S.TITLE_HOURLY_SCORES))
+    assert ok, why
     ok, why = same_rows(
         rows_of(G.read_progress(spark, run, 1000)),
         duck(sf001, S.FEED_SEGMENT_PROGRESS.replace(str(S.SEGMENT_SIZE), "1000")),
@@ -317,3 +320,16 @@ def test_stream_job_resumes_without_republishing_or_refitting(spark, sf001):
     assert first == second and len(first) > 0
     assert os.path.getmtime(f"{run}/topic") == published
     assert models.segments().select("segment", "factors_version").collect() == versions
+
+
+def test_named_run_consumes_its_records_once(spark, sf001):
+    import uuid
+
+    from sparkmine.session import work_dir
+
+    run_id = uuid.uuid4().hex
+    first = G.feed_decode(spark, sf001, run_id).count()
+    run = Path(work_dir(spark, f"game_feed/segments-of-{G.SEGMENT_SIZE}", run_id).replace("file:", ""))
+    written = {path: path.stat().st_mtime for path in run.glob("reviews/*/*.parquet")}
+    assert G.feed_decode(spark, sf001, run_id).count() == first > 0
+    assert written == {path: path.stat().st_mtime for path in run.glob("reviews/*/*.parquet")}

@@ -193,3 +193,28 @@ def test_request_answers_reuse_a_saved_model(spark, sf001, scratch):
     stamp = os.path.getmtime(f"{path}/metadata")
     second = sorted(map(tuple, G.garment_request_answers(spark, sf001, model_path=path).collect()))
     assert first == second and os.path.getmtime(f"{path}/metadata") == stamp
+
+
+def test_top_list_evaluation_equals_brute_force(spark, sf001, trained):
+    got = G.garment_top_list_eval(spark, sf001).first()
+    assert (got["users"], got["loved_pairs"], got["popular_hits"]) == duck(sf001, S.GARMENT_POPULAR_LIST_HITS)[0]
+    _, (users, items) = trained
+    split = duck(sf001, S.GARMENT_RATINGS_SPLIT)
+    rated = {(user, item) for user, item, _, is_train in split if is_train}
+    loved = {(u, i) for u, i, rating, is_train in split if not is_train and rating == 10 and u in users and i in items}
+    hits = 0
+    for user, item in loved:
+        better = [i for i in items if (user, i) not in rated and users[user] @ items[i] > users[user] @ items[item]]
+        hits += len(better) < 10
+    assert got["model_hits"] == hits and got["model_recall"] == pytest.approx(hits / len(loved))
+
+
+def test_top_list_evaluation_with_long_lists_and_without_loved_garments(spark, scratch):
+    # Made up for the test: renter 1 has rated 40 garments, renter 2 loves the only one that renter 1 has not.
+    rows = [(1, item, 5, True) for item in range(40)] + [(2, 0, 5, True), (3, 99, 9, True), (1, 99, 10, False), (2, 7, 10, False)]
+    split = spark.createDataFrame([*rows, (8, 1, 10, False)], "user_id int, item_id int, rating int, is_train boolean")
+    got = G.evaluate_top_lists(split, f"{scratch}/some")
+    assert got.select("users", "loved_pairs", "popular_hits").first() == (2, 2, 2)
+    assert 1 <= got.first()["model_hits"] <= 2  # renter 1 has a single garment left
+    none = G.evaluate_top_lists(split.where("is_train"), f"{scratch}/none").first()
+    assert tuple(none) == (0, 0, 0, None, 0, None)
