@@ -90,10 +90,10 @@ def top_items_to_depth(model: ALSModel, depths: DataFrame, user_out: str, item_o
     one user who needs a long list does not lengthen the lists of the others.
     """
     user_col, longest = model.getUserCol(), model.itemFactors.count()
-    grouped = depths.select(F.col(user_out).alias(user_col), F.ceil(F.log2("depth")).cast("int").alias("power"))
+    grouped = depths.select(F.col(user_out).alias(user_col), F.ceil(F.log2("depth") / 2).cast("int").alias("power"))
     lists = depths.sparkSession.createDataFrame([], f"{user_out} int, rank int, {item_out} int, score float")
-    for (power,) in grouped.select("power").distinct().collect():  # at most 63 rows
-        recs = model.recommendForUserSubset(grouped.where(F.col("power") == power), min(2**power, longest))
+    for (power,) in grouped.select("power").distinct().collect():  # a row for each power of four
+        recs = model.recommendForUserSubset(grouped.where(F.col("power") == power), min(4**power, longest))
         lists = lists.unionByName(_flatten(recs, user_col, model.getItemCol(), user_out, item_out))
     return lists
 
