@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from sparkmine.session import path_exists
+from sparkmine.sources.text import scan_csv_export
+
 VIOLATIONS = T.StructType(
     [
         T.StructField("violation_id", T.LongType()),
@@ -119,8 +122,12 @@ def read_table(spark: SparkSession, root: str, name: str, declared: bool = True)
     """Read table ``name`` from the folder ``root``.
 
     With ``declared`` the known schema is imposed (no inference, no footer schema merge); otherwise the
-    table is read as stored, which is what schema reports want to see.
+    table is read as stored, which is what schema reports want to see. A table that is there only as a CSV export,
+    ``<name>.csv``, is read from that, always with its known schema.
     """
+    export = f"{root.rstrip('/')}/{name}.csv"
+    if name in SCHEMAS and path_exists(spark, export) and not path_exists(spark, table_path(root, name)):
+        return scan_csv_export(spark, export, SCHEMAS[name])
     reader = spark.read
     if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])

@@ -69,3 +69,16 @@ def test_parquet_table_round_trip(spark, sf001, scratch):
     source = read_table(spark, sf001, "probe_baskets")
     out = write_table(source, f"{scratch}/probes", partition_by=None)
     assert sorted(map(repr, spark.read.parquet(out).collect())) == sorted(map(repr, source.collect()))
+
+
+def test_jobs_start_from_csv_exports(spark, sf001, scratch):
+    from compare import assert_matches
+
+    from sparkmine.plans import market_basket, market_basket_sql, violations, violations_sql
+    from sparkmine.sources.sinks import write_csv_export
+    from sparkmine.sources.tables import read_table
+
+    for name in ("violations", "invoice_lines"):
+        write_csv_export(read_table(spark, sf001, name), f"{scratch}/{name}.csv")
+    assert_matches(violations.top_violations(spark, scratch), sf001, violations_sql.TOP_VIOLATIONS)
+    assert_matches(market_basket.invoice_baskets(spark, scratch), sf001, market_basket_sql.INVOICE_BASKETS)
