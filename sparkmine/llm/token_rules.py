@@ -2,8 +2,9 @@
 
 A public vocabulary splits ordinary text of a language into tokens of a steady length, with few single-byte
 tokens and a varied choice of tokens. Text that strays far from its language's usual values (shouting, loops of
-one phrase, symbol noise, broken encodings) is rejected. The bands come from all documents of a language: the
-median plus or minus a multiple of the distance between the quartiles.
+one phrase, symbol noise, broken encodings) is rejected. What is usual comes from all documents of a language: the
+median, and the distance between the quartiles as the unit of straying. Short texts scatter more in token length and
+have fewer different tokens, so both measures are compared with what is usual at a text's length.
 """
 
 from __future__ import annotations
@@ -31,12 +32,17 @@ _NAMES = [field.split()[0] for field in _MEASURES.split(",")]
 
 @dataclass(frozen=True)
 class Bands:
-    """How far a document may stray: quartile distances from the median, and the least width of each band."""
+    """How far a document may stray, in quartile distances from the median.
 
+    ``low_reach`` holds for short tokens and low entropy together, ``fertility_reach`` for token length alone, both ways.
+    """
+
+    low_reach: float = 3.5
+    steady_words: int = 400  # token length scatters more in texts with fewer words
+    fertility_unit: float = 0.01  # least quartile distance, as a share of the median
+    entropy_unit: float = 0.05  # least quartile distance, in bits
     fertility_reach: float = 8.0
     fertility_least: float = 0.15  # as a share of the median
-    entropy_reach: float = 3.5
-    entropy_least: float = 1.0  # bits
     byte_share_above: float = 0.25
 
 
@@ -166,21 +172,37 @@ def judge_documents(documents: DataFrame, model_path: str, bands: Bands = Bands(
     def quartiles(column: str):
         return F.percentile_approx(column, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), 1000).alias(column)
 
-    usual = measured.where("not base_failed").groupBy(F.col("lang").alias("band_lang")).agg(
-        quartiles("chars_per_token").alias("fertility"), quartiles("token_entropy").alias("entropy")
+    # Entropy grows with length, nearly in line with the falling inverse root of the number of words.
+    shortness = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))
+    good = measured.where("not base_failed")
+    slopes = good.groupBy(F.col("lang").alias("slope_lang")).agg(
+        F.round(F.coalesce(F.nanvl(F.regr_slope("token_entropy", shortness), F.lit(0.0)), F.lit(0.0)), 6).alias("slope")
+    )
+    slopes = stored(slopes, "token-slopes")
+
+    def levelled(table: DataFrame) -> DataFrame:
+        with_slope = table.join(F.broadcast(slopes), F.col("lang").eqNullSafe(F.col("slope_lang")), "left")
+        return with_slope.withColumn("level_entropy", F.col("token_entropy") - F.col("slope") * shortness)
+
+    usual = levelled(good).groupBy(F.col("lang").alias("band_lang")).agg(
+        quartiles("chars_per_token").alias("fertility"), quartiles("level_entropy").alias("entropy")
     )
 
-    def reach(values: str, times: float, least):
-        return F.greatest(F.lit(times) * (F.col(values)[2] - F.col(values)[0]), least)
+    def strayed(column: str, usual_values: str, least_unit):
+        values = F.col(usual_values)
+        return (F.col(column) - values[1]) / F.greatest(values[2] - values[0], least_unit)
 
-    fertility_reach = reach("fertility", bands.fertility_reach, F.lit(bands.fertility_least) * F.col("fertility")[1])
-    entropy_reach = reach("entropy", bands.entropy_reach, F.lit(bands.entropy_least))
+    middle = F.col("fertility")[1]
+    scatter = F.sqrt(F.greatest(F.lit(1.0), bands.steady_words / F.greatest("n_words", F.lit(1))))
+    fertility = strayed("chars_per_token", "fertility", bands.fertility_unit * middle) / scatter
+    entropy = strayed("level_entropy", "entropy", F.lit(bands.entropy_unit))
+    widest = F.greatest(bands.fertility_reach * (F.col("fertility")[2] - F.col("fertility")[0]), bands.fertility_least * middle)
     normal = (
-        (F.abs(F.col("chars_per_token") - F.col("fertility")[1]) <= fertility_reach)
-        & (F.col("token_entropy") >= F.col("entropy")[1] - entropy_reach)
+        (F.least(fertility, F.lit(0.0)) + F.least(entropy, F.lit(0.0)) >= -bands.low_reach)
+        & (F.abs(F.col("chars_per_token") - middle) <= widest)
         & (F.col("byte_share") <= bands.byte_share_above)
     )
-    return measured.join(usual, F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
+    return levelled(measured).join(F.broadcast(usual), F.col("lang").eqNullSafe(F.col("band_lang")), "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(normal, F.lit(True))).alias("kept"),
         "lang", "chars_per_token", "byte_share", "token_entropy",

@@ -55,3 +55,10 @@ def test_measures_and_verdicts(documents):
     assert kept.columns == table.columns
     assert set(range(40)) <= {r["doc_id"] for r in kept.collect()}
     assert judge_documents(documents([]), MODEL).count() == 0
+
+
+def test_symbol_noise_and_fragments_are_rejected(spark, sf001):
+    texts, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
+    judged = judge_documents(texts, MODEL).where("not base_failed").join(labels.dropDuplicates(["doc_id"]), "doc_id").toPandas()
+    kept = judged.groupby("quality")["kept"].mean()
+    assert kept[0] < 0.2 and kept[1] > 0.98
