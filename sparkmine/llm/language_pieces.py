@@ -14,21 +14,23 @@ from collections import Counter
 from collections.abc import Iterable
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.llm.tables import beside_documents, map_batches, stored
 
 #: Documents that each language is learnt from at most, about.
 DOCUMENTS_PER_LANGUAGE = 1_500
-#: Words the probabilities are fitted on, the commonest of those texts.
-FITTED_WORDS = 100_000
+#: Words of each language that the probabilities are fitted on, the commonest of those texts.
+WORDS_PER_LANGUAGE = 50_000
 #: Longer pieces of the vocabulary are left out; eight bytes fit one machine word.
 LONGEST_PIECE = 8
 #: Bytes after which a word without white space is cut, so that its probability stays a number.
 LONGEST_WORD = 120
 
 _LETTERS = re.compile(r"[^\W\d_]+")
+#: Words cut at once, times languages; bounds the memory that the sums take.
+_SUMS_AT_ONCE = 80_000
 #: Factor per byte that keeps products of probabilities in range; the same for all languages.
 _SCALE = 6.0
 
@@ -122,19 +124,24 @@ class Lattice:
         return np.stack([np.bincount(self.piece, column, len(chances)) for column in paths.T], axis=1)
 
 
+def words_at_once(languages: int) -> int:
+    """How many words share one array of sums."""
+    return max(1, _SUMS_AT_ONCE // max(1, languages))
+
+
 def _scaled(chances: np.ndarray, pieces: list[bytes]) -> np.ndarray:
     return chances * (_SCALE ** np.fromiter(map(len, pieces), float, len(pieces)))[:, None]
 
 
-def fit_chances(words: list[bytes], times: np.ndarray, pieces: list[bytes], rounds: int = 4, words_at_once: int = 20_000) -> np.ndarray:
+def fit_chances(words: list[bytes], times: np.ndarray, pieces: list[bytes], rounds: int = 4) -> np.ndarray:
     """Scaled piece probabilities (pieces x languages) from words and how often each language has them."""
     if not times.size:
         return np.zeros((len(pieces), times.shape[1]))
     index = PieceIndex(pieces)
     by_length = np.argsort([len(word) for word in words], kind="stable")  # words of like length share an array
-    lattices = []
-    for first in range(0, len(words), words_at_once):
-        part = by_length[first : first + words_at_once]
+    lattices, step = [], words_at_once(times.shape[1])
+    for first in range(0, len(words), step):
+        part = by_length[first : first + step]
         lattices.append((Lattice([words[i] for i in part], index), times[part]))
     languages = times.shape[1]
     chances = np.full((len(pieces), languages), 1 / len(pieces))
@@ -171,8 +178,9 @@ class LanguageModel:
         if len(self._index) > words_kept:
             self.forget()
         new = sorted({w for of_text in words for w in of_text if w not in self._index}, key=len)
-        for first in range(0, len(new), 20_000):
-            part = new[first : first + 20_000]
+        step = words_at_once(len(self.languages))
+        for first in range(0, len(new), step):
+            part = new[first : first + step]
             logs = np.log(np.maximum(Lattice(part, self._pieces).likelihoods(self.chances), 1e-300))
             self._index.update(zip(part, range(len(self._logs), len(self._logs) + len(part))))
             self._logs = np.concatenate([self._logs, logs])
@@ -189,8 +197,17 @@ class LanguageModel:
         return found, scores
 
 
-def fit_languages(documents: DataFrame, piece_file: str, documents_per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn every language of ``documents(text, lang)`` from about ``documents_per_language`` texts each."""
+def fit_languages(
+    documents: DataFrame,
+    piece_file: str,
+    documents_per_language: int = DOCUMENTS_PER_LANGUAGE,
+    words_per_language: int = WORDS_PER_LANGUAGE,
+) -> LanguageModel:
+    """Learn every language of ``documents(text, lang)`` from about ``documents_per_language`` texts each.
+
+    Each language keeps its own ``words_per_language`` commonest words, however large the others are. Words that are
+    equally common are drawn by hash, so that no script goes first.
+    """
     known = documents.where(learnable() & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     shares = known.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000)) / 1_000_000
@@ -207,7 +224,9 @@ def fit_languages(documents: DataFrame, piece_file: str, documents_per_language:
 
     counted = map_batches(drawn, ["text", "lang"], "lang string, word binary, times bigint", start)
     counted = counted.groupBy("lang", "word").agg(F.sum("times").alias("times"))
-    counted = counted.orderBy(F.desc("times"), "word", "lang").limit(FITTED_WORDS).toPandas()
+    commonest = Window.partitionBy("lang").orderBy(F.desc("times"), F.xxhash64("word"), "word")
+    counted = counted.withColumn("place", F.row_number().over(commonest)).where(F.col("place") <= words_per_language)
+    counted = counted.drop("place").toPandas()
     languages = sorted(set(counted["lang"]))
     words = sorted(map(bytes, set(counted["word"])))
     row, column = {w: i for i, w in enumerate(words)}, {name: i for i, name in enumerate(languages)}

@@ -63,3 +63,17 @@ def test_odd_rows(documents):
     assert {r["lang_pred"] for r in identify_languages(table, nothing).collect()} == {"und"}
     assert identify_languages(documents([]), model).count() == 0
     assert b"".join(words_of("x" * 500)) == b" " + b"x" * 500
+
+
+def test_small_languages_keep_their_words_beside_large_ones(documents):
+    # Made-up words: two languages with many texts, one with few, in a script that sorts last.
+    rng = random.Random(5)
+    letters = {"aa": "abcdefg", "bb": "mnopqrs", "cc": "абвгдеж"}
+
+    def text(lang):
+        return " ".join("".join(rng.choices(letters[lang], k=5)) for _ in range(40))
+
+    rows = [(i, text(lang), lang, "web") for i, lang in enumerate(["aa", "bb"] * 60 + ["cc"] * 6)]
+    model = fit_languages(documents(rows), vocabulary_file("byte_bpe_multi_50k.tiktoken"), words_per_language=100)
+    assert model.languages == ["aa", "bb", "cc"]
+    assert model.identify([text(lang) for lang in letters])[0] == list(letters)
