@@ -23,8 +23,8 @@ from sparkmine.llm.tables import beside_documents, map_batches, stored
 DOCUMENTS_PER_LANGUAGE = 1_500
 #: Words of each language that the probabilities are fitted on, the commonest of those texts.
 WORDS_PER_LANGUAGE = 50_000
-#: Longer pieces of the vocabulary are left out; eight bytes fit one machine word.
-LONGEST_PIECE = 8
+#: Bytes in a machine word; pieces up to this length are looked up as numbers, longer ones by their bytes.
+MACHINE_WORD = 8
 #: Bytes after which a word without white space is cut, so that its probability stays a number.
 LONGEST_WORD = 120
 
@@ -38,8 +38,7 @@ _SCALE = 6.0
 def read_pieces(path: str) -> list[bytes]:
     """Pieces of a rank file: one base64 piece and its rank on each line."""
     with open(path, "rb") as file:
-        pieces = (base64.b64decode(line.split()[0]) for line in file if line.strip())
-        return [piece for piece in pieces if len(piece) <= LONGEST_PIECE]
+        return [base64.b64decode(line.split()[0]) for line in file if line.strip()]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -56,15 +55,23 @@ class PieceIndex:
     def __init__(self, pieces: list[bytes]):
         self.pieces = pieces
         self._tables = []
-        for length in range(1, LONGEST_PIECE + 1):
+        for length in range(1, MACHINE_WORD + 1):
             found = sorted((int.from_bytes(piece, "big"), number) for number, piece in enumerate(pieces) if len(piece) == length)
             keys, numbers = [key for key, _ in found], [number for _, number in found]
             self._tables.append((np.array(keys, np.uint64), np.array(numbers, np.int64)))
+        self._long_tables = []
+        for length in sorted({len(piece) for piece in pieces if len(piece) > MACHINE_WORD}):
+            found = sorted((piece, number) for number, piece in enumerate(pieces) if len(piece) == length)
+            keys, numbers = [key for key, _ in found], [number for _, number in found]
+            self._long_tables.append((length, np.array(keys, f"S{length}"), np.array(numbers, np.int64)))
+        begins = {int.from_bytes(piece[:MACHINE_WORD], "big") for piece in pieces if len(piece) > MACHINE_WORD}
+        self._long_begins = np.array(sorted(begins), np.uint64)
 
     def edges(self, words: list[bytes]) -> np.ndarray:
         """Rows of word number, start, end and piece number."""
         lengths = np.fromiter(map(len, words), np.int64, len(words))
-        text = np.frombuffer(b"".join(words), np.uint8).astype(np.uint64)
+        letters = np.frombuffer(b"".join(words), np.uint8)
+        text = letters.astype(np.uint64)
         word = np.repeat(np.arange(len(words)), lengths)
         start = np.arange(len(text)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
         windows, found = np.zeros(len(text), np.uint64), []
@@ -77,6 +84,18 @@ class PieceIndex:
                 inside = start[: len(windows)] + length <= lengths[word[: len(windows)]]
                 hits = np.flatnonzero(inside & (keys[at] == windows))
                 found.append(np.stack([word[hits], start[hits], start[hits] + length, numbers[at[hits]]]))
+        if len(text) > MACHINE_WORD and len(self._long_begins):
+            at = np.minimum(np.searchsorted(self._long_begins, windows), len(self._long_begins) - 1)
+            places = np.flatnonzero(self._long_begins[at] == windows)
+            for length, keys, numbers in self._long_tables:
+                places = places[start[places] + length <= lengths[word[places]]]
+                if not len(places):
+                    break
+                parts = np.ascontiguousarray(letters[places[:, None] + np.arange(length)]).view(f"S{length}").ravel()
+                at = np.minimum(np.searchsorted(keys, parts), len(keys) - 1)
+                same = keys[at] == parts
+                hits = places[same]
+                found.append(np.stack([word[hits], start[hits], start[hits] + length, numbers[at[same]]]))
         return np.concatenate(found, axis=1) if found else np.empty((4, 0), np.int64)
 
 
@@ -85,7 +104,7 @@ class Lattice:
 
     def __init__(self, words: list[bytes], pieces: PieceIndex):
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.word, self.start, self.end, self.piece = pieces.edges(words)
+        self.word, self.start, self.end, self.piece = pieces.edges(words).astype(np.int32)
 
     def _sums(self, chances: np.ndarray, source: np.ndarray, target: np.ndarray, first: np.ndarray, order: Iterable[int]) -> np.ndarray:
         """Sum over all paths from ``first`` to every place of every word, for each language."""
@@ -142,12 +161,12 @@ def fit_chances(words: list[bytes], times: np.ndarray, pieces: list[bytes], roun
     lattices, step = [], words_at_once(times.shape[1])
     for first in range(0, len(words), step):
         part = by_length[first : first + step]
-        lattices.append((Lattice([words[i] for i in part], index), times[part]))
+        lattices.append((Lattice([words[i] for i in part], index), part))
     languages = times.shape[1]
     chances = np.full((len(pieces), languages), 1 / len(pieces))
     for _ in range(rounds):
         scaled = _scaled(chances, pieces)
-        expected = sum((lattice.expected_pieces(scaled, t) for lattice, t in lattices), np.zeros_like(chances))
+        expected = sum((lattice.expected_pieces(scaled, times[part]) for lattice, part in lattices), np.zeros_like(chances))
         # Pieces that a language has not shown are as likely as in all languages together, with little weight.
         overall = (expected / np.maximum(expected.sum(axis=0), 1)).mean(axis=1, keepdims=True) + 0.1 / len(pieces)
         expected += 50 * overall
@@ -230,7 +249,7 @@ def fit_languages(
     languages = sorted(set(counted["lang"]))
     words = sorted(map(bytes, set(counted["word"])))
     row, column = {w: i for i, w in enumerate(words)}, {name: i for i, name in enumerate(languages)}
-    times = np.zeros((len(words), len(languages)))
+    times = np.zeros((len(words), len(languages)), np.float32)
     for lang, word, n in zip(counted["lang"], counted["word"], counted["times"]):
         times[row[bytes(word)], column[lang]] = n
     pieces = read_pieces(piece_file)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sparkmine.llm.jobs import document_languages, vocabulary_file
-from sparkmine.llm.language_pieces import Lattice, PieceIndex, fit_languages, identify_languages, words_of
+from sparkmine.llm.language_pieces import Lattice, PieceIndex, fit_languages, identify_languages, read_pieces, words_of
 
 PIECES = [b"a", b"b", b"c", b"ab", b"bc", b"abc", b"aa"]
 
@@ -38,6 +38,24 @@ def test_forward_and_expected_counts_equal_all_segmentations():
     assert expected == pytest.approx(plain)
 
 
+def test_pieces_of_any_length_are_found():
+    pieces = read_pieces(vocabulary_file("byte_bpe_multi_50k.tiktoken"))
+    longest = max(len(piece) for piece in pieces)
+    assert longest > 8
+    words = words_of("Internationale Zusammenarbeit, information government развития of 12 governments") + [b" government"]
+    word, start, end, piece = PieceIndex(pieces).edges(words)
+    numbers = {p: i for i, p in enumerate(pieces)}
+    plain = {
+        (w, a, b, numbers[text[a:b]])
+        for w, text in enumerate(words)
+        for a in range(len(text))
+        for b in range(a + 1, min(len(text), a + longest) + 1)
+        if text[a:b] in numbers
+    }
+    assert set(zip(word.tolist(), start.tolist(), end.tolist(), piece.tolist())) == plain
+    assert len(word) == len(plain) and any(b - a > 8 for _, a, b, _ in plain)
+
+
 def test_held_out_languages(spark, data_root):
     folder = str(data_root / "sf0.01")
     found = document_languages(spark, folder)
