@@ -24,7 +24,12 @@ from sparkmine.llm.tables import WORD_PATTERN, beside_documents, stored
 #: Documents per rounding task, and unrounded documents per task of the next level.
 BUCKET_ROWS = 20_000
 
-_ROUNDED = "doc_id bigint, size bigint, rank int, source_size bigint, target double, bucket bigint, copies int, share double"
+_ROUNDED = "doc_id bigint, no_id boolean, text_hash bigint, size bigint, rank int, source_size bigint, target double, bucket bigint, copies int, share double"
+
+
+def _text_hash():
+    """Tells rows apart that share a ``doc_id`` or have none."""
+    return F.xxhash64("text", "source")
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), max_repeats: float = 3.0) -> DataFrame:
@@ -94,7 +99,7 @@ def mix_sources(
     seed: int = 0,
     bucket_rows: int = BUCKET_ROWS,
 ) -> DataFrame:
-    """How often the mix takes each document: ``doc_id, size, source_size, target, copies``.
+    """How often the mix takes each document: ``doc_id, text_hash, size, source_size, target, copies``.
 
     ``size`` counts words (a missing or empty text has none, and is never taken). One row comes back for each
     row of ``documents``, repeated rows included; each is drawn by itself. Equal inputs give equal results.
@@ -102,7 +107,8 @@ def mix_sources(
     """
     sized = stored(
         documents.select(
-            "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
+            "doc_id", "source", _text_hash().alias("text_hash"),
+            F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")
         ),
         "mix-sizes",
     )
@@ -112,14 +118,17 @@ def mix_sources(
     whole = F.floor(expected + 1e-12).cast("int")
     open_rows = (
         sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
-        .select("doc_id", "size", "rank", "source_size", "target")
-        .withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(buckets)))
+        .select("doc_id", "text_hash", "size", "rank", "source_size", "target")
+        .withColumn("bucket", F.pmod(F.xxhash64(F.coalesce("doc_id", "text_hash"), F.lit(seed)), F.lit(buckets)))
+        # pandas would turn a column of whole numbers with gaps into floats, which changes large ids.
+        .withColumn("no_id", F.col("doc_id").isNull())
+        .withColumn("doc_id", F.coalesce("doc_id", F.lit(0)))
         .withColumn("copies", whole)
         .withColumn("share", F.greatest(F.lit(0.0), expected - whole))
     )
 
     def round_bucket(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "size", "copies"], kind="stable", ignore_index=True)
+        rows = rows.sort_values(["no_id", "doc_id", "size", "copies", "text_hash"], kind="stable", ignore_index=True)
         rng = np.random.default_rng([seed, int(key[0]), int(key[1]), len(rows)])
         order = rng.permutation(len(rows))
         rows = rows.iloc[order].reset_index(drop=True)
@@ -142,15 +151,18 @@ def mix_sources(
         done = settled if done is None else done.unionByName(settled)
         buckets = -(-buckets // bucket_rows)
         open_rows = level.where("share > 0").withColumn("bucket", F.pmod("bucket", F.lit(buckets)))
-    return done.select("doc_id", "size", "source_size", "target", "copies")
+    doc_id = F.when(~F.col("no_id"), F.col("doc_id")).alias("doc_id")
+    return done.select(doc_id, "text_hash", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix itself: every document as often as it is taken, with ``copy_no`` from 1.
 
-    Rows that share a ``doc_id`` share its number of copies; rows without one are left out.
+    Rows that share ``doc_id``, text and source share their number of copies, also without a ``doc_id``.
     """
-    copies = mix_sources(documents, **options).groupBy("doc_id").agg(F.max("copies").alias("__copies")).where("__copies > 0")
+    keys = F.col("doc_id").alias("__doc_id"), F.col("text_hash").alias("__text_hash")
+    copies = mix_sources(documents, **options).groupBy(*keys).agg(F.max("copies").alias("__copies")).where("__copies > 0")
     copies = beside_documents(stored(copies, "mix-copies"))
     own = [c for c in documents.columns if c != "copy_no"]
-    return documents.join(copies, "doc_id").select(*own, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy_no"))
+    same = F.col("doc_id").eqNullSafe(F.col("__doc_id")) & (_text_hash() == F.col("__text_hash"))
+    return documents.join(copies, same).select(*own, F.explode(F.sequence(F.lit(1), F.col("__copies"))).alias("copy_no"))

@@ -78,3 +78,14 @@ def test_odd_rows(documents):
     assert mixed_documents(table).columns == [*table.columns, "copy_no"]
     assert mix_sources(documents([])).count() == 0
     assert mixed_documents(documents([])).count() == 0
+
+
+def test_documents_without_an_id_are_mixed_like_others(documents):
+    large = 2**60 + 1  # ids that a float cannot hold
+    rows = [(None if i % 2 else large + i, f"w{i} " * (i % 20 + 1), "en", f"s{i % 3}") for i in range(300)]
+    table = documents(rows, extra=True)
+    plan = mix_sources(table, bucket_rows=16).toPandas()
+    mixed = mixed_documents(table, bucket_rows=16).collect()
+    assert len(mixed) == plan["copies"].sum() and any(r["doc_id"] is None for r in mixed)
+    words = {source: sum(len(r["text"].split()) for r in mixed if r["source"] == source) for source in ("s0", "s1", "s2")}
+    assert sorted(words.values()) == pytest.approx(sorted(set(plan["target"])), abs=21)
