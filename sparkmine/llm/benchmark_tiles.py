@@ -23,9 +23,20 @@ LEAST_COVERAGE = 0.8
 SLICE_CHARS = 50_000_000
 
 _WORD = re.compile(r"\w+")
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
+_UNSPACED = re.compile(
+    "[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u1950-\u19df\u1a20-\u1aaf\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff"
+    "\u3400-\u4dbf\u4e00-\u9fff\ua980-\ua9df\uaa60-\uaadf\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]"
+)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
+def words_of(text: str | None) -> list[str]:
+    """Words in lower case; in scripts without spaces every character is a word."""
+    text = (text or "").lower()
+    return _WORD.findall(text if text.isascii() else _UNSPACED.sub(r" \g<0> ", text))
+
+
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
     """Karp-Rabin hash of every window of ``width`` word numbers."""
     count = len(words) - width + 1
@@ -94,7 +105,7 @@ class ItemIndex:
         self.vocabulary: dict[str, int] = {}
         self.ids, self.texts = [], []
         for item_id, text in items:
-            words = _WORD.findall((text or "").lower())
+            words = words_of(text)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
             self.ids.append(item_id)
             self.texts.append(np.array(numbers, np.int64))
@@ -107,7 +118,7 @@ class ItemIndex:
 
     def leaks(self, text: str | None, least_coverage: float) -> list[tuple]:
         """``(item id, coverage, tiles)`` of the items that ``text`` covers to ``least_coverage`` or more."""
-        words = _WORD.findall((text or "").lower())
+        words = words_of(text)
         numbers = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         starts = _all_free(numbers > 0, self.shortest)
         if not len(starts) or not len(self._keys):
@@ -144,7 +155,7 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, coverage, n_tiles``: test items that a document covers to ``least_coverage`` or more.
 
-    Words are compared without case and punctuation. Items shorter than ``shortest`` words, and missing or empty
+    Words are compared without case and punctuation; each character of a script without spaces counts as one. Items shorter than ``shortest`` words, and missing or empty
     texts on either side, match nothing. Repeated rows give repeated results. The items are looked up from memory,
     in slices of about ``slice_chars`` characters, each with its own pass over the documents; an item is never cut.
     """

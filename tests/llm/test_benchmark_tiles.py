@@ -63,3 +63,10 @@ def test_reordered_passages_are_found_and_short_overlaps_are_not(spark, document
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents(rows), nothing).count() == 0
     assert find_leaks(documents([]), benchmark).count() == 0
+
+
+def test_items_in_scripts_without_spaces_are_found(spark, documents):
+    items = [(1, "水在多少度时会沸腾？"), (2, "日本で一番高い山は何ですか"), (3, "น้ำเดือดที่อุณหภูมิเท่าใด")]
+    rows = [(i, f"前文如下{text}后文 and more") for i, text in items] + [(4, "水在这里很少沸腾，山也不高。"), (5, "plain words only")]
+    found = find_leaks(documents(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (3, 3)}
