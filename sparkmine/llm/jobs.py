@@ -11,12 +11,16 @@ from sparkmine.llm import (
     benchmark_tiles,
     language_pieces,
     line_runs,
+    merkle_manifest,
     page_text,
     private_data,
     quality_trees,
     simhash_groups,
     source_mix,
+    tables,
+    token_counts,
     token_rules,
+    vector_codes,
 )
 
 
@@ -84,3 +88,34 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: counts, a checksum of the usual forms and all spans."""
     return private_data.find_private_data(_table(spark, folder, "documents"))
+
+
+def vector_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector in four bytes, with its squared error and that of all vectors with the same label."""
+    compressed = vector_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    by_label = compressed.vectors.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    totals = tables.stored(by_label, "label-errors")
+    return compressed.vectors.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(compressed.codebooks_digest()).alias("codebooks_sha256")
+    )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the digest tree, tested by putting a third of the texts in lower case."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.translate("text", capitals, capitals.lower())
+    others = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "lang", merkle_manifest.leaf_digest(*others, F.col("text")).alias("leaf"),
+        F.when(tampered, merkle_manifest.leaf_digest(*others, changed)).alias("tampered")
+    )
+    folded = merkle_manifest.fold_manifest(leaves.withColumn("replacement", F.coalesce("tampered", "leaf")))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_token_counts(spark: SparkSession, folder: str, limit: int = 4096) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than ``limit`` tokens."""
+    counts = token_counts.count_tokens(_table(spark, folder, "documents"), vocabulary_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
