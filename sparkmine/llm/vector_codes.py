@@ -74,20 +74,25 @@ def nearest_entries(
     # Single precision is off by less than a millionth of the largest distance.
     bounds -= np.float32(1e-6) * max(to_pivots.max(initial=0), entry_to_pivots.max(initial=0))
 
-    def keys(rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """Distance and entry number in one integer, so that the least key is the nearest, first entry."""
-        return ((points[rows] - entries[numbers]) ** 2).sum(axis=-1) * count + numbers
-
+    # Whole numbers below 2^53 are exact in double precision, whose products are fast. A key holds a distance and an entry
+    # number, so that the least key is the nearest, first entry.
+    exact, exact_entries = points.astype(np.float64), entries.astype(np.float64)
+    scaled, lengths = exact_entries * (-2 * count), (exact**2).sum(axis=1) * count
+    entry_keys = (exact_entries**2).sum(axis=1) * count + np.arange(count)
     look = min(FIRST_LOOK, count)
-    likely = np.argpartition(bounds, look - 1, axis=1)[:, :look] if look < count else np.tile(np.arange(count), (len(points), 1))
-    best = keys(np.arange(len(points))[:, None], likely).min(axis=1)
+    likely = np.argpartition(bounds, look - 1, axis=1)[:, :look]
+    best = (np.einsum("ij,ikj->ik", exact, scaled[likely]) + entry_keys[likely]).min(axis=1) + lengths
     np.put_along_axis(bounds, likely, np.inf, axis=1)
     # A distance equal to the bound may still win by its number, so only larger bounds are ruled out.
-    rows, numbers = np.nonzero(bounds <= np.sqrt(best // count).astype(np.float32)[:, None] * np.float32(1 + 1e-6))
-    if len(rows):
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        best[rows[starts]] = np.minimum(best[rows[starts]], np.minimum.reduceat(keys(rows, numbers), starts))
-    return best % count, best // count, likely.size + len(rows)
+    reach = np.sqrt(best // count).astype(np.float32) * np.float32(1 + 1e-6)
+    best -= lengths
+    looked = likely.size
+    for number, possible in enumerate(np.ascontiguousarray((bounds <= reach[:, None]).T)):
+        rows = np.flatnonzero(possible)
+        best[rows] = np.minimum(best.take(rows), exact.take(rows, axis=0) @ scaled[number] + entry_keys[number])
+        looked += len(rows)
+    best = (best + lengths).astype(np.int64)
+    return best % count, best // count, looked
 
 
 def _matrix(column: pa.Array, dtype) -> np.ndarray:
@@ -101,14 +106,14 @@ def _whole_vectors(vectors: DataFrame, column: str, parts: int, entries: int) ->
     )
     longest, low, high = usable.agg(F.max(F.size("numbers")), F.min(F.array_min("numbers")), F.max(F.array_max("numbers"))).first()
     width = -(-(longest or 0) // parts)
-    if width and width * (high - low) ** 2 * entries >= 2**63:
-        raise ValueError("vector components are too large for exact distances in 64 bits")
+    if width and 4 * width * max(-low, high) ** 2 * entries >= 2**53:
+        raise ValueError("vector components are too large for exact distances in double precision")
     missing = F.array_repeat(F.lit(0).cast("bigint"), F.lit(width * parts) - F.size("numbers"))
     return usable.withColumn("numbers", F.concat("numbers", missing)), width
 
 
 def compress_vectors(
-    vectors: DataFrame, column: str = "embedding", parts: int = 4, entries: int = 256, rounds: int = 4, pivots: int = 12
+    vectors: DataFrame, column: str = "embedding", parts: int = 4, entries: int = 256, rounds: int = 4, pivots: int = 8
 ) -> Compressed:
     """Codes of every vector in ``vectors(vec_id, label, <column>)`` and the codebooks behind them.
 
