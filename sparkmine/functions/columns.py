@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction (or a bare fraction), optional exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Most numbers look like this and need no further tests.
+PLAIN_INTEGER = r"^[0-9]{1,9}\z"
+
 # Month and day of one or two digits and a four-digit year, nothing before or after.
 MDY_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
@@ -22,6 +25,15 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def with_computed(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are computed once for each row, whatever uses them afterwards.
+
+    Spark moves filters below ``withColumn`` by repeating the column's expression in them, which costs a second run of a
+    slow parser for every mention. It does not move them below a generated row.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in columns.items()]))))
+
+
 def lenient_int(c: Column | str) -> Column:
     """Read text as a decimal number and truncate it toward zero to a 32-bit integer.
 
@@ -29,12 +41,13 @@ def lenient_int(c: Column | str) -> Column:
     ``NaN``/``Infinity`` spellings and values outside the 32-bit range give NULL instead of failing,
     which keeps ANSI mode on for everything else.
     """
-    text = F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    given = _col(c)
+    text = F.regexp_replace(given, r"^\s+|\s+$", "")
     # Without an exponent the digits before the point are the answer; a double would round long fractions up.
     whole = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
     whole = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
     number = F.when(text.rlike("[eE]"), text.try_cast("double").try_cast("int")).otherwise(whole)
-    return F.when(text.rlike(DECIMAL_TEXT), number)
+    return F.when(given.rlike(PLAIN_INTEGER), given.try_cast("int")).when(text.rlike(DECIMAL_TEXT), number)
 
 
 def parse_mdy_date(c: Column | str) -> Column:

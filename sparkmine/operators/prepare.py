@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import hash_percent, lenient_int
+from sparkmine.functions.columns import hash_percent, lenient_int, with_computed
 
 
 def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -18,7 +18,8 @@ def project(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
 
 def cast_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cast ``cols`` leniently to 32-bit integers; text that is not a number becomes NULL."""
-    return df.withColumns({c: lenient_int(c) for c in cols})
+    computed = with_computed(df, **{f"_{c}_int": lenient_int(c) for c in cols})
+    return computed.select(*[F.col(f"_{c}_int").alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

@@ -228,6 +228,14 @@ class SegmentModels:
         """``segment, field, label, id, rows`` of every segment."""
         return self._stored("dictionaries", "field string, label string, id int, rows bigint")
 
+    def covers(self, source: str) -> bool:
+        """Whether the models are up to date with the state of the ratings that the caller named ``source``."""
+        return path_exists(self.spark, f"{self.root}/covered/{source}/_SUCCESS")
+
+    def mark_covered(self, source: str) -> None:
+        """Remember that the last update took in the state of the ratings named ``source``."""
+        self.spark.range(1).write.mode("overwrite").parquet(f"{self.root}/covered/{source}")
+
     def update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> None:
         """Fit the segments whose ratings changed since the last update; the others keep their models.
 

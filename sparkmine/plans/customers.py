@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators.explore import number_rows
+from sparkmine.operators.sequences import frequent_sequences, next_items
 from sparkmine.session import work_dir
 from sparkmine.sources.sinks import write_csv_export, write_table
 from sparkmine.sources.tables import INVOICE_LINES, read_table
@@ -94,3 +95,11 @@ def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
     run = work_dir(spark, "customer_scores")
     export = write_csv_export(read_table(spark, root, "invoice_lines"), f"{run}/export")
     return score_customers(scan_csv_export(spark, export, INVOICE_LINES), f"{run}/figures")
+
+
+def customer_next_purchases(spark: SparkSession, root: str, min_support: float = 0.2) -> DataFrame:
+    """Products that at least a fifth of the customers buy one after another, on later visits."""
+    bought = read_table(spark, root, "invoice_lines").where(~F.expr(CANCELLED) & F.col("customer_id").isNotNull())
+    purchases = bought.select(F.col("customer_id").alias("customer"), F.col("stock_code").alias("item"), F.col("invoice_date").alias("time"))
+    patterns = frequent_sequences(purchases, min_support, work_dir(spark, "customer_next_purchases"))
+    return next_items(patterns).withColumnRenamed("next_item", "next_code")

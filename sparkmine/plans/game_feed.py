@@ -22,7 +22,7 @@ from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.operators import segments as SG
 from sparkmine.operators.sketches import present
-from sparkmine.session import any_match, is_folder, path_exists, work_dir
+from sparkmine.session import any_match, count_matches, is_folder, path_exists, work_dir
 from sparkmine.sources.tables import read_table, table_path
 from sparkmine.streaming import feed
 
@@ -169,10 +169,8 @@ def read_segment_lines(spark: SparkSession, run: str) -> DataFrame:
 def ratings_from_segments(lines: DataFrame) -> DataFrame:
     """``(segment, record_offset, username, title, userscore)`` from segment lines, parsed with the
     declared six-field schema; the score is cast leniently."""
-    reviews = feed.parse_segment_lines(lines)
-    return reviews.select(
-        "segment", "record_offset", "username", "title", lenient_int("userscore").alias("userscore")
-    )
+    reviews = P.cast_int(feed.parse_segment_lines(lines), ["userscore"])
+    return reviews.select("segment", "record_offset", "username", "title", "userscore")
 
 
 def segment_record_counts(lines: DataFrame) -> DataFrame:
@@ -209,9 +207,9 @@ def segment_ratings(spark: SparkSession, root: str, run_id: str | None = None, s
 
 def hourly_scores(decoded: DataFrame) -> DataFrame:
     """Reviews, scored reviews and the sum of their scores for each clock hour and title, from decoded records."""
-    score = lenient_int("userscore").cast("bigint")
+    score = F.col("userscore").cast("bigint")
     return (
-        feed.valid_reviews(decoded, keep=("record_ts",))
+        P.cast_int(feed.valid_reviews(decoded, keep=("record_ts",)), ["userscore"])
         .groupBy(F.window("record_ts", "1 hour")["start"].alias("hour"), "title")
         .agg(F.count("*").alias("reviews"), F.count(score).alias("scored"), F.sum(score).alias("score_sum"))
     )
@@ -251,11 +249,18 @@ def approx_segment_audience(spark: SparkSession, root: str, run_id: str | None =
 
 
 def fit_segment_models(spark: SparkSession, run: str, size: int = SEGMENT_SIZE) -> SG.SegmentModels:
-    """Fit (or refit where the ratings changed) one model per written segment of ``run``."""
-    lines = read_segment_lines(spark, run)
+    """Fit (or refit where the ratings changed) one model per written segment of ``run``.
+
+    Without new records since the last call, the stored models are returned and no segment is read.
+    """
     models = SG.SegmentModels(spark, f"{run}/segment_models")
+    consumed = f"batches-{count_matches(spark, f'{run}/progress/batch=*/_SUCCESS')}"
+    if models.covers(consumed):
+        return models
+    lines = read_segment_lines(spark, run)
     # Records per segment come from the consumer's small progress table, not another scan of the lines.
     models.update(ratings_from_segments(lines), read_progress(spark, run, size).select("segment", "records"), size)
+    models.mark_covered(consumed)
     return models
 
 

@@ -32,7 +32,7 @@ c AS (
   SELECT record_offset, record_ts, value, line, parts,
          CASE WHEN line IS NULL THEN 'not_json'
               WHEN regexp_full_match(line, '\s*') THEN 'empty'
-              WHEN len(parts) <> 6 THEN 'field_count'
+              WHEN len(parts) <> 6 OR regexp_matches(regexp_replace(line, '"[^"]*"', '', 'g'), '[\r\n]') THEN 'field_count'
               WHEN NOT (regexp_full_match(parts[1], '[+-]?[0-9]+') AND TRY_CAST(parts[1] AS BIGINT) IS NOT NULL)
                 THEN 'bad_row_no'
          END AS reason
@@ -40,6 +40,12 @@ c AS (
 )
 """
 
+
+def decoded(table: str) -> str:
+    """The same steps for another table of topic records."""
+    return _DECODED.replace("feed_messages", table)
+
+
 FEED_DECODE = (
     _DECODED
     + """

@@ -17,7 +17,7 @@ from sparkmine.operators import prepare as P
 from sparkmine.operators import recommend as R
 from sparkmine.operators.explore import number_rows
 from sparkmine.session import path_exists, work_dir
-from sparkmine.sources.sinks import write_table, write_text_lines
+from sparkmine.sources.sinks import write_json_lines, write_table, write_text_lines
 from sparkmine.sources.tables import GARMENT_RATINGS, read_table
 from sparkmine.sources.text import scan_json
 
@@ -94,9 +94,12 @@ def garment_ratings_split(spark: SparkSession, root: str) -> DataFrame:
     return split_triples(clean_triples(garment_ratings(spark, root)))
 
 
-def fit_garment_model(triples: DataFrame, path: str | None = None) -> ALSModel:
-    """ALS with rank 10, 5 iterations, regularisation 0.01 and seed 42; saved when ``path`` is given."""
-    model = R.fit_als(triples, "user_id", "item_id", "rating")
+def fit_garment_model(triples: DataFrame, path: str | None = None, blocks: int = R.ALS_BLOCKS) -> ALSModel:
+    """ALS with rank 10, 5 iterations, regularisation 0.01 and seed 42; saved when ``path`` is given.
+
+    Every job that fits a model takes ``blocks``, the parts that users and items are each fitted in.
+    """
+    model = R.fit_als(triples, "user_id", "item_id", "rating", blocks=blocks)
     if path:
         model.write().save(path)
         return ALSModel.load(path)
@@ -111,57 +114,58 @@ def _held_out(spark: SparkSession, root: str) -> DataFrame:
     return garment_ratings_split(spark, root).where(~F.col("is_train")).drop("is_train")
 
 
-def garment_als_factors(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+def garment_als_factors(spark: SparkSession, root: str, path: str | None = None, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Fit on the training part, save the model, and export its user and item factors."""
-    model = fit_garment_model(_training(spark, root), path or f"{work_dir(spark, 'garment_als')}/model")
+    model = fit_garment_model(_training(spark, root), path or f"{work_dir(spark, 'garment_als')}/model", blocks)
     return R.factor_table(model)
 
 
-def garment_holdout_predictions(spark: SparkSession, root: str) -> DataFrame:
+def garment_holdout_predictions(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Predicted beside true rating for held-out rows whose user and item were both seen in training."""
-    model = fit_garment_model(_training(spark, root))
+    model = fit_garment_model(_training(spark, root), blocks=blocks)
     return R.predict(model, _held_out(spark, root)).select(
         "user_id", "item_id", "rating", F.col("prediction").cast("float").alias("prediction")
     )
 
 
-def evaluate(spark: SparkSession, reviews: DataFrame) -> DataFrame:
+def evaluate(reviews: DataFrame, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Clean, split, fit on the training part and report held-out RMSE over the rows the model can score."""
     split = split_triples(clean_triples(reviews))
-    model = fit_garment_model(split.where("is_train").drop("is_train"))
+    model = fit_garment_model(split.where("is_train").drop("is_train"), blocks=blocks)
     scored = R.predict(model, split.where(~F.col("is_train")).drop("is_train"))
     return R.rmse(scored, "rating")
 
 
-def garment_recommender_eval(spark: SparkSession, root: str) -> DataFrame:
-    """Whole evaluation job over the stored reviews."""
-    return evaluate(spark, garment_ratings(spark, root))
+def evaluate_json(spark: SparkSession, path: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
+    """Whole evaluation job over reviews kept as JSON lines at ``path``."""
+    return evaluate(read_reviews_json(spark, path), blocks)
 
 
-def evaluate_json(spark: SparkSession, path: str) -> DataFrame:
-    """Whole evaluation job over reviews kept as JSON lines at ``path``."""
-    return evaluate(spark, read_reviews_json(spark, path))
+def garment_recommender_eval(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
+    """Whole evaluation job over the reviews as JSON lines, the form in which they arrive."""
+    path = f"{work_dir(spark, 'garment_recommender_eval')}/reviews"
+    return evaluate_json(spark, write_json_lines(garment_ratings(spark, root), path), blocks)
 
 
-def serving_model(spark: SparkSession, root: str, path: str | None = None) -> ALSModel:
+def serving_model(spark: SparkSession, root: str, path: str | None = None, blocks: int = R.ALS_BLOCKS) -> ALSModel:
     """The serving model: trained on every clean triple (both split sides), saved under ``path``."""
     triples = garment_ratings_split(spark, root).drop("is_train")
-    return fit_garment_model(triples, path or f"{work_dir(spark, 'garment_serving')}/model")
+    return fit_garment_model(triples, path or f"{work_dir(spark, 'garment_serving')}/model", blocks)
 
 
-def garment_top_items_per_user(spark: SparkSession, root: str) -> DataFrame:
+def garment_top_items_per_user(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Top ten garments for every renter, by predicted score."""
-    return R.top_items_for_all_users(serving_model(spark, root), TOP_N, "user_id", "item_id")
+    return R.top_items_for_all_users(serving_model(spark, root, blocks=blocks), TOP_N, "user_id", "item_id")
 
 
-def garment_top_users_per_item(spark: SparkSession, root: str) -> DataFrame:
+def garment_top_users_per_item(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Top ten renters for every garment, by predicted score."""
-    return R.top_users_for_all_items(serving_model(spark, root), TOP_N, "item_id", "user_id")
+    return R.top_users_for_all_items(serving_model(spark, root, blocks=blocks), TOP_N, "item_id", "user_id")
 
 
-def garment_recommendations_json(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def garment_recommendations_json(spark: SparkSession, root: str, out: str | None = None, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Each renter's top ten as one JSON document, written as JSON lines for a serving store."""
-    docs = R.recommendation_documents(serving_model(spark, root), TOP_N, "user_id", "item_id")
+    docs = R.recommendation_documents(serving_model(spark, root, blocks=blocks), TOP_N, "user_id", "item_id")
     path = out or f"{work_dir(spark, 'garment_documents')}/documents"
     write_text_lines(docs, "document", path)
     document = F.col("value")
@@ -175,7 +179,7 @@ def garment_requests(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def garment_request_answers(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+def garment_request_answers(spark: SparkSession, root: str, model_path: str | None = None, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Whole serving job: fit once (or reuse the model saved at ``model_path``), then answer every
     garment request from that one model."""
     # The item factors are saved last, so their success mark stands for the whole model.
@@ -183,13 +187,13 @@ def garment_request_answers(spark: SparkSession, root: str, model_path: str | No
         model = ALSModel.load(model_path)
     elif model_path and path_exists(spark, model_path):
         # A save broke off there. The caller's folder is not ours to clear: fit and answer without it.
-        model = serving_model(spark, root)
+        model = serving_model(spark, root, blocks=blocks)
     else:
-        model = serving_model(spark, root, model_path)
+        model = serving_model(spark, root, model_path, blocks)
     return R.answer_requests(model, garment_requests(spark, root), "user_id", "item_id")
 
 
-def garment_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
+def garment_baseline_rmse(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """Held-out RMSE of the recommender beside that of always predicting the training mean.
 
     Both are measured over the same rows (held-out ratings whose user and item the model knows), so the
@@ -197,7 +201,7 @@ def garment_baseline_rmse(spark: SparkSession, root: str) -> DataFrame:
     """
     split = garment_ratings_split(spark, root)
     train = split.where("is_train").drop("is_train")
-    model = fit_garment_model(train)
+    model = fit_garment_model(train, blocks=blocks)
     mean = train.agg(F.avg(F.col("rating").cast("double"))).first()[0]
     scored = R.predict(model, split.where(~F.col("is_train")).drop("is_train"))
     model_err = F.col("rating").cast("double") - F.col("prediction").cast("double")
@@ -242,7 +246,7 @@ def loved_in_top_lists(pairs: DataFrame, places: DataFrame, n: int) -> DataFrame
     return placed.where(F.col("loved") & (F.col("rank") - F.col("rated_before") <= n))
 
 
-def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N) -> DataFrame:
+def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """One row: how many held-out garments with the best rating are in their renter's top ``n``.
 
     The lists hold garments that the renter has not rated in the training part: those with the highest predicted scores, or
@@ -264,7 +268,7 @@ def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N) -> DataFrame
         depths = pairs.groupBy("user_id").agg((F.count_if(~F.col("loved")) + n).alias("depth"))
         ratings = train.groupBy("item_id").agg(F.count("*").alias("ratings"))
         places = {
-            "model": R.top_items_to_depth(fit_garment_model(train.drop("is_train")), depths, "user_id", "item_id"),
+            "model": R.top_items_to_depth(fit_garment_model(train.drop("is_train"), blocks=blocks), depths, "user_id", "item_id"),
             "popular": number_rows(ratings, [F.col("ratings").desc(), F.col("item_id")], kind="bigint"),
         }
         for name, ranked in places.items():
@@ -280,6 +284,6 @@ def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N) -> DataFrame
     )
 
 
-def garment_top_list_eval(spark: SparkSession, root: str) -> DataFrame:
+def garment_top_list_eval(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """How often a renter's top ten holds a garment they loved, by the model and by mere popularity."""
-    return evaluate_top_lists(garment_ratings_split(spark, root), f"{work_dir(spark, 'garment_top_lists')}/pairs")
+    return evaluate_top_lists(garment_ratings_split(spark, root), f"{work_dir(spark, 'garment_top_lists')}/pairs", blocks=blocks)

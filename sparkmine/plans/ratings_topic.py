@@ -14,15 +14,17 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.functions.columns import lenient_int
+from sparkmine.operators import prepare as P
 from sparkmine.operators import segments as SG
 from sparkmine.operators.explore import number_rows
 from sparkmine.plans.game_feed import SEGMENT_SIZE
 from sparkmine.session import is_folder, path_exists, work_dir
 from sparkmine.sources.tables import table_path
-from sparkmine.streaming import feed
+from sparkmine.streaming import bursts, feed
 
 TOPIC = "partitioned_feed"
+#: A burst of bad reviews: scores up to BAD_SCORE, at least BURST_REVIEWS of them, each within BURST_GAP of the one before.
+BAD_SCORE, BURST_REVIEWS, BURST_GAP = 4, 10, 2 * 60 * 1_000_000
 LINES_SCHEMA = "position bigint, topic_partition int, record_offset bigint, record_ts timestamp_ntz, line string, segment int"
 ARRIVED_SCHEMA = "record_offset bigint, topic string, topic_partition int, record_ts timestamp_ntz, value string, part string, batch bigint"
 
@@ -76,8 +78,8 @@ def partitioned_feed_segments(spark: SparkSession, root: str, run_id: str | None
 def ratings_of(lines: DataFrame) -> DataFrame:
     """``segment, record_offset, username, title, userscore`` of the valid lines, the position as the offset."""
     lines = lines.select("segment", F.col("position").alias("record_offset"), "line")
-    return feed.parse_segment_lines(lines).select(
-        "segment", "record_offset", "username", "title", lenient_int("userscore").alias("userscore")
+    return P.cast_int(feed.parse_segment_lines(lines), ["userscore"]).select(
+        "segment", "record_offset", "username", "title", "userscore"
     )
 
 
@@ -162,18 +164,54 @@ def score_agreement(factors: DataFrame) -> DataFrame:
     )
 
 
-def segment_model_refresh(spark: SparkSession, root: str, hours: int = 12, size: int = SEGMENT_SIZE) -> DataFrame:
+def _refreshed_models(spark: SparkSession, run_id: str | None) -> tuple[str, SG.SegmentModels]:
+    run = work_dir(spark, "segment_model_refresh", run_id)
+    return run, SG.SegmentModels(spark, f"{run}/models")
+
+
+def answer_from_stored_models(spark: SparkSession, requests: DataFrame, run_id: str) -> DataFrame:
+    """Answer ``(request_id, segment, kind, user_ref, item_ref, n)`` from the models that ``segment_model_refresh`` stored.
+
+    ``run_id`` is the one given there. The topic is not read.
+    """
+    return _refreshed_models(spark, run_id)[1].answer(requests)
+
+
+def segment_model_refresh(
+    spark: SparkSession, root: str, hours: int = 12, size: int = SEGMENT_SIZE, run_id: str | None = None
+) -> DataFrame:
     """What the last ``hours`` of records change: the models that are new, refitted and kept.
 
-    The models are fitted to the records up to then, and brought up to date with all records.
+    The models are fitted to the records up to then, and brought up to date with all records. With a ``run_id``, requests
+    can be answered from them later.
     """
-    run = work_dir(spark, "segment_model_refresh")
+    run, models = _refreshed_models(spark, run_id)
     latest = spark.read.parquet(table_path(root, TOPIC)).agg(F.max("record_ts").alias("latest"))
     before = latest.select((F.col("latest") - F.expr(f"INTERVAL {int(hours)} HOURS")).cast("string")).first()[0]
-    models = SG.SegmentModels(spark, f"{run}/models")
     is_earlier = F.col("record_ts") < F.lit(before).cast("timestamp_ntz")
     for part, chosen in (("earlier", is_earlier), ("later", ~is_earlier)):
         receive(topic_stream(spark, root).where(chosen), run, part)
         update_models(models, cut_segments(spark, run, size), size)
     action = F.when(F.col("ratings_before") == 0, "new").when(F.col("changed"), "refitted").otherwise("kept")
     return models.manifest().select("segment", "ratings_before", F.col("ratings").alias("ratings_after"), action.alias("action"))
+
+
+def bad_reviews(records: DataFrame) -> DataFrame:
+    """The bad reviews of titles among topic records, as events for ``bursts.follow_runs``."""
+    keep = ("topic", "topic_partition", "record_ts")
+    scored = P.cast_int(feed.valid_reviews(feed.decode_records(records), keep), ["userscore"])
+    return scored.where(F.col("title").isNotNull() & (F.col("userscore") <= BAD_SCORE)).select(
+        F.concat_ws(":", "topic_partition", "record_offset", "topic").alias("id"), F.col("title").alias("key"),
+        bursts.to_micros("record_ts").alias("time"), F.col("username").alias("user"),
+        F.col("userscore").cast("bigint").alias("score"),
+    )
+
+
+def title_bad_review_bursts(spark: SparkSession, root: str, run_id: str | None = None) -> DataFrame:
+    """When each game was hit by ten or more bad reviews, each within two minutes of the one before.
+
+    With a ``run_id`` used before, only new records are read, and they change the bursts they fall into.
+    """
+    run = work_dir(spark, "title_bad_review_bursts", run_id)
+    bursts.follow_runs(bad_reviews(topic_stream(spark, root)), run, BURST_GAP)
+    return bursts.read_bursts(spark, run, BURST_GAP, BURST_REVIEWS).withColumnsRenamed({"key": "title", "events": "reviews"})

@@ -57,7 +57,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(hadoop_path) and files.getFileStatus(hadoop_path).isDirectory()
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path matches ``pattern``, in which ``*`` stands for any name."""
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match ``pattern``, in which ``*`` stands for any name."""
     hadoop_path, files = _file_system(spark, pattern)
-    return bool(files.globStatus(hadoop_path))
+    return len(files.globStatus(hadoop_path) or [])
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path matches ``pattern``."""
+    return count_matches(spark, pattern) > 0

@@ -16,12 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sparkmine.functions.columns import csv_line, decode_json_string, encode_json_string
+from sparkmine.functions.columns import csv_line, decode_json_string, encode_json_string, with_computed
 from sparkmine.session import path_exists
 from sparkmine.sources.tables import FEED_MESSAGES
 
 RECORD_KEY = ["topic", "topic_partition", "record_offset"]
 SEGMENT_SIZE = 100_000
+#: Files that a micro-batch takes at most, so that a long backlog is worked off in steps of steady size.
+FILES_PER_BATCH = 256
 
 # The six fields of a published CSV line, in order, all read as text.
 REVIEW_FIELDS = ["row_no", "title", "platform", "userscore", "comment", "username"]
@@ -72,12 +74,10 @@ def deliver_to_kafka(records: DataFrame, servers: str, topic: str) -> None:
 
 
 def records_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Stream stored topic records (offset, topic, partition, timestamp, value) from Parquet files."""
     reader = spark.readStream.schema(FEED_MESSAGES).option("pathGlobFilter", pattern)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str) -> DataFrame:
@@ -118,21 +118,24 @@ def classify_lines(df: DataFrame) -> DataFrame:
     not JSON, blank line, not exactly six fields, or a first field that is not an integer (a header).
     """
     line = F.col("line")
-    parsed = df.withColumn("fields", F.when(line.isNotNull(), F.from_csv(line, PARSED_SCHEMA, CSV_OPTIONS)))
+    parsed = with_computed(df, fields=F.when(line.isNotNull(), F.from_csv(line, PARSED_SCHEMA, CSV_OPTIONS)))
     row_no = F.col("fields.row_no")
+    # A line break outside quotes ends the record, so what follows is a record of its own.
+    several = F.contains(line, F.lit("\n")) | F.contains(line, F.lit("\r"))
+    several = several & F.regexp_replace(line, '"[^"]*+"', "").rlike(r"[\r\n]")
     integer = F.coalesce(row_no.rlike(r"^[+-]?[0-9]+$") & row_no.try_cast("bigint").isNotNull(), F.lit(False))
     reason = (
         F.when(line.isNull(), F.lit(NOT_JSON))
         .when(line.rlike(r"^\s*$"), F.lit(EMPTY))
-        .when(F.col(f"fields.{MISFIT}").isNotNull(), F.lit(FIELD_COUNT))
+        .when(F.col(f"fields.{MISFIT}").isNotNull() | several, F.lit(FIELD_COUNT))
         .when(~integer, F.lit(BAD_ROW_NO))
     )
-    return parsed.withColumn("reason", reason)
+    return with_computed(parsed, reason=reason)
 
 
 def decode_records(records: DataFrame) -> DataFrame:
     """Add ``line``, ``fields`` and ``reason`` (NULL for valid records) to topic records."""
-    return classify_lines(records.withColumn("line", decoded_line("value")))
+    return classify_lines(with_computed(records, line=decoded_line("value")))
 
 
 def valid_reviews(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

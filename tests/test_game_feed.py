@@ -69,12 +69,14 @@ def test_decode_edge_cases(spark):
         "123",
         json.dumps("2,T,PC,,,\n"),
         json.dumps("3,T,PC,9,c\n"),
+        json.dumps("4,T,PC,9,c,u\nrest\n"),
+        json.dumps('5,T,PC,9,"c\r\n",u\r\n6,T,PC,9,c,u\n'),
     ]
     df = spark.createDataFrame([(i, "t", 0, v) for i, v in enumerate(values)],
                                "record_offset bigint, topic string, topic_partition int, value string")
     decoded = feed.decode_records(df)
     reasons = {r["record_offset"]: r["reason"] for r in decoded.collect()}
-    assert reasons == {0: None, 1: "bad_row_no", 2: "empty", 3: "not_json", 4: "not_json", 5: None, 6: "field_count"}
+    assert reasons == {0: None, 1: "bad_row_no", 2: "empty", 3: "not_json", 4: "not_json", 5: None, 6: "field_count", 7: "field_count", 8: "field_count"}
     valid = {r["record_offset"]: r for r in feed.valid_reviews(decoded).collect()}
     assert valid[0]["title"] == 'Crème, the "Game"' and valid[0]["comment"] == 'said "hi"\nok'
     assert valid[5]["userscore"] is None and valid[5]["username"] is None
@@ -322,6 +324,19 @@ def test_stream_job_resumes_without_republishing_or_refitting(spark, sf001):
     assert models.segments().select("segment", "factors_version").collect() == versions
 
 
+def test_stored_models_answer_without_reading_the_feed(spark, sf001, monkeypatch):
+    import uuid
+
+    run_id = uuid.uuid4().hex
+    first = sorted(map(tuple, G.segment_request_answers(spark, sf001, run_id).collect()))
+
+    def unexpected(*_):
+        raise AssertionError("the feed was read again")
+
+    monkeypatch.setattr(G, "read_segment_lines", unexpected)
+    assert sorted(map(tuple, G.segment_request_answers(spark, sf001, run_id).collect())) == first and first
+
+
 def test_named_run_consumes_its_records_once(spark, sf001):
     import uuid
 

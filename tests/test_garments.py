@@ -218,3 +218,9 @@ def test_top_list_evaluation_with_long_lists_and_without_loved_garments(spark, s
     assert 1 <= got.first()["model_hits"] <= 2  # renter 1 has a single garment left
     none = G.evaluate_top_lists(split.where("is_train"), f"{scratch}/none").first()
     assert tuple(none) == (0, 0, 0, None, 0, None)
+
+
+def test_evaluation_reads_json_lines(spark, sf001):
+    from_json, stored = G.garment_recommender_eval(spark, sf001).first(), G.evaluate(G.garment_ratings(spark, sf001)).first()
+    assert from_json["scored_rows"] == stored["scored_rows"] > 0
+    assert from_json["rmse"] == pytest.approx(stored["rmse"], rel=1e-3)

@@ -111,3 +111,8 @@ def test_completion_with_a_hot_item_matches_brute_force(spark):
 
 def test_rule_backtest_matches_sql(spark, sf001):
     assert_matches(M.rule_backtest(spark, sf001), sf001, S.RULE_BACKTEST)
+
+
+def test_itemsets_do_not_depend_on_the_item_groups(spark, sf001):
+    few, many = (set(map(str, M.frequent_itemsets(spark, sf001, groups=groups).collect())) for groups in (2, 32))
+    assert few == many and few
