@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import lenient_int
 from sparkmine.operators import prepare as P
+from sparkmine.operators import ranking as K
 from sparkmine.operators import recommend as R
 from sparkmine.operators.explore import number_rows
 from sparkmine.session import path_exists, work_dir
@@ -246,6 +247,16 @@ def loved_in_top_lists(pairs: DataFrame, places: DataFrame, n: int) -> DataFrame
     return placed.where(F.col("loved") & (F.col("rank") - F.col("rated_before") <= n))
 
 
+def loved_pairs_of(split: DataFrame) -> DataFrame:
+    """``user_id, item_id`` of held-out garments with the best rating whose renter and garment both have training ratings."""
+    train = split.where("is_train")
+    return (
+        split.where(~F.col("is_train") & (F.col("rating") == LOVED)).select("user_id", "item_id").distinct()
+        .join(train.select("user_id").distinct(), "user_id", "left_semi")
+        .join(train.select("item_id").distinct(), "item_id", "left_semi")
+    )
+
+
 def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """One row: how many held-out garments with the best rating are in their renter's top ``n``.
 
@@ -256,11 +267,7 @@ def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N, blocks: int
     spark = split.sparkSession
     train = split.where("is_train")
     rated = train.select("user_id", "item_id").distinct()
-    loved = (
-        split.where(~F.col("is_train") & (F.col("rating") == LOVED)).select("user_id", "item_id").distinct()
-        .join(rated.select("user_id").distinct(), "user_id", "left_semi")
-        .join(rated.select("item_id").distinct(), "item_id", "left_semi")
-    )
+    loved = loved_pairs_of(split)
     pairs = rated.join(loved.select("user_id").distinct(), "user_id", "left_semi").withColumn("loved", F.lit(False))
     pairs = spark.read.parquet(write_table(pairs.unionByName(loved.withColumn("loved", F.lit(True))), path))
     found = pairs.where("loved").select("user_id", F.lit("loved").alias("list"))
@@ -287,3 +294,43 @@ def evaluate_top_lists(split: DataFrame, path: str, n: int = TOP_N, blocks: int
 def garment_top_list_eval(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
     """How often a renter's top ten holds a garment they loved, by the model and by mere popularity."""
     return evaluate_top_lists(garment_ratings_split(spark, root), f"{work_dir(spark, 'garment_top_lists')}/pairs", blocks=blocks)
+
+
+def evaluate_ranking(split: DataFrame, path: str, n: int = TOP_N, blocks: int = R.ALS_BLOCKS) -> DataFrame:
+    """One row: how a recommender trained on pairs ranks held-out loved garments, beside ranking by number of ratings.
+
+    The model and every renter's top ``n`` garments, without those rated in training, are stored under ``path``.
+    """
+    spark = split.sparkSession
+    names = {"user_id": "user", "item_id": "item"}
+    split = spark.read.parquet(write_table(split, f"{path}/split"))
+    train = split.where("is_train")
+    loved = spark.read.parquet(write_table(loved_pairs_of(split).withColumnsRenamed(names), f"{path}/loved"))
+    result = "loved_pairs bigint, model_auc double, popular_auc double, model_hits bigint, popular_hits bigint"
+    if train.isEmpty():
+        return spark.createDataFrame([(0, None, None, 0, 0)], result)
+    rated = train.withColumnsRenamed(names).groupBy("user", "item").agg(F.max(F.col("rating") == LOVED).alias("loved"))
+    model = K.fit_ranking(rated.withColumn("loved", F.coalesce("loved", F.lit(False))), f"{path}/model", blocks)
+    # Popularity is a model too: every user has the number 1, every item its number of ratings.
+    counts = train.groupBy(F.col("item_id").alias("id")).agg(F.array(F.count("*").cast("double")).alias("features"))
+    popular = model[0].select("id", F.array(F.lit(1.0)).alias("features")), counts
+    seen = rated.select("user", "item")
+    found = loved.select(F.lit("loved").alias("what"), F.lit(1.0).alias("value"))
+    for name, (users, items) in (("model", model), ("popular", popular)):
+        lists = spark.read.parquet(write_table(K.top_unseen_items(users, items, seen, n, f"{path}/{name}-rounds"), f"{path}/{name}-top"))
+        hits = lists.join(loved, ["user", "item"], "left_semi").select(F.lit(f"{name}_hits").alias("what"), F.lit(1.0).alias("value"))
+        shares = K.share_ranked_below(loved, seen, users, items).select(F.lit(f"{name}_auc").alias("what"), F.col("auc").alias("value"))
+        found = found.unionByName(hits).unionByName(shares)
+
+    def of(name: str):
+        return F.when(F.col("what") == name, F.col("value"))
+
+    return found.agg(
+        F.count(of("loved")).alias("loved_pairs"), F.avg(of("model_auc")).alias("model_auc"), F.avg(of("popular_auc")).alias("popular_auc"),
+        F.count(of("model_hits")).alias("model_hits"), F.count(of("popular_hits")).alias("popular_hits"),
+    )
+
+
+def garment_ranking_eval(spark: SparkSession, root: str, blocks: int = R.ALS_BLOCKS) -> DataFrame:
+    """Whole ranking job: learn to put garments that a renter loves ahead of others, and compare with plain popularity."""
+    return evaluate_ranking(garment_ratings_split(spark, root), work_dir(spark, "garment_ranking"), blocks=blocks)
