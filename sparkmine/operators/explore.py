@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sparkmine.functions.columns import parse_mdy_date
+from sparkmine.functions.columns import DECIMAL_TEXT, parse_mdy_date
 
 
 def row_count(df: DataFrame, name: str = "total") -> DataFrame:
@@ -122,3 +122,27 @@ def run_sql(spark: SparkSession, text: str, views: Mapping[str, DataFrame], args
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return spark.sql(text, args=dict(args) if args else None)
+
+
+def profile_columns(texts: DataFrame) -> DataFrame:
+    """``position, name, inferred_type, filled, distinct_values`` of each column of a table of texts.
+
+    The type is the first of bigint, double, timestamp and string that fits all values; a column without any is a string.
+    Equal values are brought together first, so that a value in a third of all rows is tested once.
+    """
+    columns = texts.sparkSession.createDataFrame(list(enumerate(texts.columns, 1)), "position int, name string")
+    cells = texts.select(F.posexplode(F.array(*[F.col(f"`{name}`") for name in texts.columns])).alias("position", "value"))
+    values = cells.where("value is not null").groupBy((F.col("position") + 1).alias("position"), "value").agg(F.count("*").alias("times"))
+    value = F.col("value")
+    fits = {
+        "bigint": value.rlike(r"^[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull(),
+        "double": value.rlike(DECIMAL_TEXT) & ~value.endswith("\n"),
+        "timestamp": value.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}[T ][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z") & value.try_cast("timestamp_ntz").isNotNull(),
+    }
+    profiles = values.groupBy("position").agg(
+        *[F.every(test).alias(f"_{name}") for name, test in fits.items()],
+        F.sum("times").alias("filled"), F.count("*").alias("distinct_values"),
+    )
+    first = F.coalesce(*[F.when(F.col(f"_{name}"), name) for name in fits], F.lit("string"))
+    counts = [F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("filled", "distinct_values")]
+    return columns.join(profiles, "position", "left").select("position", "name", first.alias("inferred_type"), *counts)

@@ -7,9 +7,13 @@ from collections.abc import Mapping
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmine.operators import explore
+from sparkmine.session import work_dir
+from sparkmine.sources.sinks import write_csv_export
 from sparkmine.sources.tables import INPUT_TABLES, read_table
+from sparkmine.sources.text import AS_EXPORTED, scan_csv_positional, scan_csv_strings
 
 # A worked example of the SQL runner: cases per bureau for one status, column names quoted, value bound.
 OPEN_CASES_BY_BUREAU = """
@@ -40,3 +44,18 @@ def named_view_sql(spark: SparkSession, root: str, text: str = OPEN_CASES_BY_BUR
     """Register the input tables as views under their names and run ``text`` with bound ``args``."""
     views = {name: read_table(spark, root, name) for name in INPUT_TABLES}
     return explore.run_sql(spark, text, views, args)
+
+
+def export_profile(spark: SparkSession, root: str) -> DataFrame:
+    """First look at CSV exports of unknown layout: type, filled values and distinct values of every column.
+
+    The violations and invoice lines are exported with a header line, the game comments without one. Types come from the
+    values in the files alone.
+    """
+    run = work_dir(spark, "export_profile")
+    profiles = []
+    for name, header in (("violations", True), ("invoice_lines", True), ("game_comments", False)):
+        path = write_csv_export(read_table(spark, root, name), f"{run}/{name}", header=header)
+        texts = scan_csv_strings(spark, path, **AS_EXPORTED) if header else scan_csv_positional(spark, path, infer=False, **AS_EXPORTED)
+        profiles.append(explore.profile_columns(texts).select(F.lit(name).alias("table_name"), "*"))
+    return profiles[0].unionByName(profiles[1]).unionByName(profiles[2])

@@ -16,7 +16,7 @@ from sparkmine.operators import explore, sketches
 from sparkmine.session import work_dir
 from sparkmine.sources.sinks import write_csv_export, write_table
 from sparkmine.sources.tables import VIOLATIONS, read_table
-from sparkmine.sources.text import scan_csv_export
+from sparkmine.sources.text import AS_EXPORTED, scan_csv_export, scan_csv_inferred
 
 TOP_N = 20
 
@@ -49,7 +49,17 @@ def violation_survey(spark: SparkSession, root: str) -> DataFrame:
 
     All five figures come from a single scan; NULL counts as one value where it occurs.
     """
-    raw = violations(spark, root)
+    return survey(violations(spark, root))
+
+
+def violation_survey_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The same survey of a CSV export whose column types Spark infers from the file."""
+    path = write_csv_export(violations(spark, root), f"{work_dir(spark, 'violation_survey_csv')}/export")
+    return survey(scan_csv_inferred(spark, path, **AS_EXPORTED))
+
+
+def survey(raw: DataFrame) -> DataFrame:
+    """``total_rows`` and the distinct addresses, types, bureaus and citation days of a violations table."""
     day = parse_mdy_date("violation_date")
     return raw.agg(
         F.count(F.lit(1)).alias("total_rows"),

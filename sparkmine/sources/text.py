@@ -20,32 +20,41 @@ CSV_EXPORT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", **QUOTED_CSV,
 }
 
+#: Reads such exports without declared types. No text contains the null mark; without it, quoted empty fields would be missing.
+AS_EXPORTED = {**CSV_EXPORT, "multiLine": "true", "nullValue": "\u0001"}
+
 
 def scan_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV export with a header line, read with its declared ``schema``.
 
     Empty fields are missing values, ``""`` is an empty text, and fields may hold line breaks.
     """
-    # No text contains the null mark; without it, quoted empty fields would be missing as well.
-    return spark.read.schema(schema).options(multiLine="true", nullValue="\u0001", mode="FAILFAST", **CSV_EXPORT).csv(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", **AS_EXPORTED).csv(path)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+def scan_csv_inferred(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False, **options: str
+) -> DataFrame:
     """CSV with a header line; column types are inferred unless ``schema`` is given."""
-    reader = spark.read.options(header="true", multiLine=multi_line, **QUOTED_CSV)
+    reader = spark.read.options(**{"multiLine": multi_line, **QUOTED_CSV, **options, "header": "true"})
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
 
-def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def scan_csv_strings(spark: SparkSession, path: str, multi_line: bool = False, **options: str) -> DataFrame:
     """CSV with a header line, every column kept as text."""
-    return spark.read.options(header="true", inferSchema="false", multiLine=multi_line, **QUOTED_CSV).csv(path)
+    return spark.read.options(**{"multiLine": multi_line, **QUOTED_CSV, **options, "header": "true", "inferSchema": "false"}).csv(path)
 
 
-def scan_csv_positional(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
-    """Headerless CSV; columns are ``_c0``, ``_c1``, ... unless ``schema`` names them."""
-    reader = spark.read.options(header="false", multiLine=multi_line, **QUOTED_CSV)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
+def scan_csv_positional(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False, infer: bool = True, **options: str
+) -> DataFrame:
+    """Headerless CSV; columns are ``_c0``, ``_c1``, ... unless ``schema`` names them.
+
+    Without a schema types are inferred, or all columns are text if ``infer`` is off.
+    """
+    reader = spark.read.options(**{"multiLine": multi_line, **QUOTED_CSV, **options, "header": "false"})
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", infer)
     return reader.csv(path)
 
 

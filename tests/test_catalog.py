@@ -6,6 +6,7 @@ import pytest
 from compare import assert_matches, duck
 from pyspark.sql import functions as F
 
+from sparkmine.operators import explore
 from sparkmine.plans import catalog, catalog_sql, violations
 from sparkmine.plans import violations_sql as VS
 from sparkmine.sources.tables import INPUT_TABLES
@@ -67,3 +68,41 @@ def test_distinct_estimates_beyond_the_exact_range(spark):
     assert got.keys() == exact.keys()
     assert abs(got["hot"] - exact["hot"]) <= 0.05 * exact["hot"]
     assert all(got[g] == exact[g] for g in exact if g != "hot")
+
+
+TYPES = {
+    "violations": ["bigint", *["string"] * 7, "double", "double"],
+    "invoice_lines": ["string", "string", "string", "bigint", "timestamp", "double", "bigint", "string"],
+    "game_comments": ["bigint", *["string"] * 5],
+}
+
+
+@pytest.mark.parametrize("root_name", ["sf0.01", "odd"])
+def test_export_profile_equals_the_tables(spark, data_root, root_name):
+    root = str(data_root / root_name)
+    got = {(r["table_name"], r["position"]): tuple(r)[2:] for r in catalog.export_profile(spark, root).collect()}
+    for name, types in TYPES.items():
+        columns = [row[0] for row in duck(root, f"DESCRIBE {name}")]
+        counts = duck(root, f"SELECT {', '.join(f'count({c}), count(DISTINCT {c})' for c in columns)} FROM {name}")[0]
+        for i, (column, kind) in enumerate(zip(columns, types)):
+            shown = column if name != "game_comments" else f"_c{i}"
+            assert got.pop((name, i + 1)) == (shown, kind, *counts[2 * i : 2 * i + 2])
+    assert not got
+
+
+def test_column_types_fit_every_value(spark):
+    """Texts made up for the test, one column for each case."""
+    cases = {
+        "bigint": ["1", "+2", "-9223372036854775808"], "double": ["1", "9223372036854775808", "1e5"], "string": ["1", " 2", None],
+        "timestamp": ["2024-02-29 10:00:00", "2024-02-29T10:00", None],
+    }
+    odd = {"bad date": ["2023-02-29 10:00:00"] * 3, "empty text": ["", "1", "1"], "nothing": [None] * 3, "day only": ["2024-01-01"] * 3}
+    table = spark.createDataFrame(list(zip(*cases.values(), *odd.values())), ", ".join(f"`{n}` string" for n in [*cases, *odd]))
+    got = {r["name"]: r["inferred_type"] for r in explore.profile_columns(table).collect()}
+    assert got == {**{name: name for name in cases}, **{name: "string" for name in odd}}
+    assert explore.profile_columns(table.limit(0)).where("filled = 0 and inferred_type = 'string'").count() == 8
+
+
+def test_survey_of_inferred_export(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_matches(violations.violation_survey_from_csv(spark, root), root, VS.VIOLATION_SURVEY)
