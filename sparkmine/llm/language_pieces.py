@@ -43,7 +43,10 @@ def read_pieces(path: str) -> list[bytes]:
 
 def words_of(text: str | None) -> list[bytes]:
     """Runs of letters in lower case, each with the space before it."""
-    words = [b" " + word.encode("utf-8") for word in _LETTERS.findall((text or "").lower())]
+    found = _LETTERS.findall((text or "").lower())
+    if not all(map(str.isalpha, found)):  # signs like ½ and ② count as word characters
+        found = "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
+    words = [b" " + word.encode("utf-8") for word in found]
     if any(len(word) > LONGEST_WORD for word in words):
         words = [w[i : i + LONGEST_WORD] for w in words for i in range(0, len(w), LONGEST_WORD)]
     return words

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +20,19 @@ from sparkmine.llm.tables import map_batches, stored
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
-#: A pattern needs so many different seeds, and so high a score, to add spans.
-LEAST_SEEDS = 4
+#: A pattern needs so many different trusted instances, and so high a score, to add spans.
+LEAST_INSTANCES = 4
 LEAST_SCORE = 0.8
 
+# Forms that can begin anywhere in a run of digits or letters look behind themselves, so that a long run is read once.
 _FORMS = {
     "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(?:\.[0-9]+){3}"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9](?:[\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 _LOOSE_FORMS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]+)*"),
+    "email": re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++ ?(?:@|[(\[]at[)\]]) ?[A-Za-z0-9-]+(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]+)*"),
     "ip": re.compile(r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}:){3,7}[0-9A-Fa-f]{1,4}(?![0-9A-Za-z:])"),
     "card": re.compile(r"(?<![0-9A-Za-z])[0-9](?:[\x20.-]?[0-9]){12,18}(?![0-9A-Za-z])"),
     "phone": re.compile(r"(?<![0-9A-Za-z.])[0-9(](?:[\x20().-]{0,2}[0-9]){6,14}(?![0-9A-Za-z])"),
@@ -88,7 +90,19 @@ def loose_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str,
         if kind == "ip" and ":" not in text:
             continue
         spans += [(kind, *m.span()) for m in form.finditer(text)]
-    return [s for s in spans if all(s[2] <= start or end <= s[1] for _, start, end in taken)]
+    blocks: list[list[int]] = []
+    for _, start, end in sorted(taken, key=lambda s: s[1]):
+        if blocks and start < blocks[-1][1]:
+            blocks[-1][1] = max(end, blocks[-1][1])
+        else:
+            blocks.append([start, end])
+    starts = [start for start, _ in blocks]
+
+    def is_free(span: tuple[str, int, int]) -> bool:
+        before = bisect_left(starts, span[2])  # blocks that start before the candidate ends
+        return before == 0 or blocks[before - 1][1] <= span[1]
+
+    return [span for span in spans if is_free(span)]
 
 
 def words_before(text: str, start: int, count: int = 2) -> str:
@@ -132,9 +146,12 @@ def scan_documents(documents: DataFrame) -> DataFrame:
     return map_batches(texts, ["doc_id", "text", "body"], f"doc_id bigint, body bigint, mentions array<{_MENTION}>", start)
 
 
-def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, least_score: float = LEAST_SCORE) -> DataFrame:
+def trusted_patterns(
+    mentions: DataFrame, rounds: int = ROUNDS, least_instances: int = LEAST_INSTANCES, least_score: float = LEAST_SCORE
+) -> DataFrame:
     """``kind, pattern, score`` of the patterns that may add spans, from ``mentions(kind, pattern, instance, seed)``.
 
+    What a trusted pattern introduces is trusted as well, and supports further patterns in the next round.
     Edges are counted once per pattern and instance, so that a text copied many times has no more say than one.
     """
     edges = stored(
@@ -143,15 +160,16 @@ def trusted_patterns(mentions: DataFrame, rounds: int = ROUNDS, least_seeds: int
     known = edges.withColumn("trust", F.col("seed").cast("double"))
     for number in range(rounds):
         patterns = known.groupBy("kind", "pattern").agg(
-            F.avg("trust").alias("score"), F.sum(F.col("seed").cast("int")).alias("seeds")
+            F.avg("trust").alias("score"), F.count_if(F.col("trust") >= least_score).alias("instances")
         )
+        is_trusted = (F.col("instances") >= least_instances) & (F.col("score") >= least_score)
         if number == rounds - 1:
             break
         instances = edges.join(patterns, ["kind", "pattern"]).groupBy("kind", "instance").agg(
-            F.greatest(F.max(F.col("seed").cast("double")), F.avg("score")).alias("trust")
+            F.greatest(F.max(F.col("seed").cast("double")), F.avg("score"), F.max(F.when(is_trusted, F.col("score")))).alias("trust")
         )
         known = stored(edges.join(instances, ["kind", "instance"]), "pattern-graph")
-    return patterns.where((F.col("seeds") >= least_seeds) & (F.col("score") >= least_score)).select("kind", "pattern", "score")
+    return patterns.where(is_trusted).select("kind", "pattern", "score")
 
 
 def find_private_data(documents: DataFrame, **options) -> DataFrame:

@@ -68,14 +68,14 @@ def test_odd_rows(documents):
     rng = random.Random(2)
     one, two = "der die und nicht mit auf".split(), "le la et pas avec sur".split()
     rows = [(i, " ".join(rng.choices((one, two)[i % 2], k=30)), ("de", "fr")[i % 2], "web") for i in range(60)]
-    rows += [(100, None), (101, ""), (102, "12 + 3!"), (103, "und " * 50_000, None, None), (103, "la", None, None), (None, "x" * 5_000)]
+    rows += [(100, None), (101, ""), (102, "12 + 3!"), (104, "½ ² ① Ⅷ"), (103, "und " * 50_000, None, None), (103, "la", None, None), (None, "x" * 5_000)]
     table = documents(rows, extra=True)
     model = fit_languages(table, vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     found = [(r["doc_id"], r["lang_pred"], r["score"]) for r in identify_languages(table, model).collect()]
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, _, score in found)
     by_id = {i: lang for i, lang, _ in found}
     assert all(by_id[i] == ("de", "fr")[i % 2] for i in range(60))
-    assert {by_id[i] for i in (100, 101, 102)} == {"und"}
+    assert {by_id[i] for i in (100, 101, 102, 104)} == {"und"}
     assert ("de", "fr") == tuple(lang for _, lang, _ in sorted(f for f in found if f[0] == 103))
     nothing = fit_languages(documents([]), vocabulary_file("byte_bpe_multi_50k.tiktoken"))
     assert {r["lang_pred"] for r in identify_languages(table, nothing).collect()} == {"und"}

@@ -3,8 +3,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import time
 
-from sparkmine.llm.private_data import find_private_data, seed_spans
+import pytest
+
+from sparkmine.llm.private_data import find_private_data, loose_spans, seed_spans
 
 FORMS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -57,3 +60,30 @@ def test_contexts_of_known_addresses_find_unusual_ones(documents):
     assert by_id[54]["spans"] == "ip:100001:100009"
     assert by_id[54]["base_sha256"] == hashlib.sha256(b"ip:100001:100009").hexdigest()
     assert find_private_data(documents([])).count() == 0
+
+
+@pytest.mark.parametrize("text", [
+    "a@b.org " + "x" * 1_000_000, "a@b.org " + "7" * 1_000_000, "10.0.0.1, a@b.org\n" * 100_000, "1." * 500_000, "jane (at) b " * 80_000 + "+1",
+], ids=["letters", "digits", "log", "dotted", "unusual"])
+def test_long_texts_take_seconds(text):
+    begun = time.monotonic()
+    seeds = seed_spans(text)
+    found = loose_spans(text, seeds)
+    assert time.monotonic() - begun < 20
+    assert len(seeds) + len(found) >= 1
+
+
+def test_candidates_touch_no_known_span():
+    text = "write a@b.org, then jane (at) c and 4111 1111 1111 1111 or fe80:1:2:3:4:5"
+    for taken in ([], seed_spans(text), [("ip", 0, len(text))], [("ip", 0, 30), ("email", 5, 9)]):
+        free = [s for s in loose_spans(text, []) if all(s[2] <= a or b <= s[1] for _, a, b in taken)]
+        assert loose_spans(text, taken) == free
+
+
+def test_discovered_addresses_support_further_patterns(documents):
+    # Made-up people. Usual addresses teach 'write to'; what follows it teaches 'mail goes'; only that introduces the last one.
+    rows = [(i, f"Please write to user{i}@example.org today.") for i in range(40)]
+    rows += [(100 + i, f"Please write to name{i} (at) example today. All mail goes name{i} (at) example only.") for i in range(6)]
+    rows += [(200, "Their mail goes ann (at) example instead."), (201, "We met ann (at) example in town.")]
+    found = {r["doc_id"]: r for r in find_private_data(documents(rows)).collect()}
+    assert found[200]["spans"] == "email:16:32" and found[200]["n_email"] == 0 and found[201]["spans"] == ""
