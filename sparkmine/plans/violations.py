@@ -12,13 +12,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import parse_mdy_date
-from sparkmine.operators import explore, sketches
+from sparkmine.operators import explore, grid, sketches
 from sparkmine.session import work_dir
 from sparkmine.sources.sinks import write_csv_export, write_table
 from sparkmine.sources.tables import VIOLATIONS, read_table
 from sparkmine.sources.text import AS_EXPORTED, scan_csv_export, scan_csv_inferred
 
 TOP_N = 20
+#: Side of a square in millionths of a degree, and the score from which chance is an unlikely explanation (5%).
+CELL_SIZE, HOT_FROM = 5_000, 1.96
 
 
 def violations(spark: SparkSession, root: str) -> DataFrame:
@@ -161,3 +163,18 @@ def violations_from_csv(spark: SparkSession, root: str) -> DataFrame:
     """Export the violations as CSV files and load them from there, every value as it was."""
     path = write_csv_export(violations(spark, root), f"{work_dir(spark, 'violations_csv')}/export")
     return scan_csv_export(spark, path, VIOLATIONS)
+
+
+def violation_hot_spots(spark: SparkSession, root: str) -> DataFrame:
+    """City squares of five thousandths of a degree that, with their neighbours, hold more violations than chance explains."""
+    located = violations(spark, root).where("latitude between -90 and 90 and longitude between -180 and 180")
+    cells = (
+        located.select("violation_id", grid.cell_number("latitude", CELL_SIZE).alias("cell_row"), grid.cell_number("longitude", CELL_SIZE).alias("cell_col"))
+        .dropDuplicates(["violation_id"])
+        .groupBy(*grid.CELL)
+        .agg(F.count("*").alias("violations"))
+    )
+    # The figures over all squares and the scores come from one stored count.
+    cells = spark.read.parquet(write_table(cells, f"{work_dir(spark, 'violation_hot_spots')}/cells"))
+    scored = grid.neighbourhood_scores(cells, "violations")
+    return scored.withColumn("hot", F.coalesce(F.col("z_score") >= HOT_FROM, F.lit(False)))

@@ -92,3 +92,21 @@ YEARLY_VIOLATION_COUNTS = f"""
 SELECT CAST(year({MDY_DATE}) AS INTEGER) AS year, count(*)::BIGINT AS total
 FROM violations WHERE ({MDY_DATE}) IS NOT NULL GROUP BY 1
 """
+
+VIOLATION_HOT_SPOTS = """
+WITH cells AS (
+  SELECT CAST(floor(CAST(round(latitude * 1000000) AS BIGINT) / 5000) AS INTEGER) AS r,
+         CAST(floor(CAST(round(longitude * 1000000) AS BIGINT) / 5000) AS INTEGER) AS c, count(*)::BIGINT AS x
+  FROM (SELECT DISTINCT ON (violation_id) * FROM violations WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180)
+  GROUP BY ALL
+),
+whole AS (SELECT count(*)::DOUBLE AS n, sum(x) / count(*)::DOUBLE AS m, sqrt((count(*) * sum(x * x) - sum(x) * sum(x))::DOUBLE) / count(*) AS s FROM cells),
+near AS (
+  SELECT a.r, a.c, a.x, count(*)::DOUBLE AS k, sum(b.x)::DOUBLE AS t
+  FROM cells a JOIN cells b ON b.r BETWEEN a.r - 1 AND a.r + 1 AND b.c BETWEEN a.c - 1 AND a.c + 1 GROUP BY ALL
+),
+scored AS (
+  SELECT r, c, x, CASE WHEN n > 1 THEN (t - k * m) / nullif(s * sqrt((n * k - k * k) / (n - 1)), 0) END AS z FROM near, whole
+)
+SELECT r, c, x, z, coalesce(z >= 1.96, false) FROM scored
+"""

@@ -8,7 +8,7 @@ import pytest
 from compare import assert_matches
 
 from sparkmine.functions.columns import lenient_int, parse_mdy_date
-from sparkmine.operators import explore
+from sparkmine.operators import explore, grid
 from sparkmine.plans import violations as V
 from sparkmine.plans import violations_sql as S
 
@@ -22,6 +22,7 @@ CASES = [
     (V.latest_violation_days, S.LATEST_VIOLATION_DAYS),
     (V.violations_preview, S.VIOLATIONS_PREVIEW),
     (V.violation_bad_dates, S.VIOLATION_BAD_DATES),
+    (V.violation_hot_spots, S.VIOLATION_HOT_SPOTS),
 ]
 
 
@@ -83,3 +84,25 @@ def test_number_rows_with_a_hot_sort_key(spark):
     rows = explore.number_rows(df, [df.k.asc(), df.id.asc()]).collect()
     expected = sorted((r.k, r.id) for r in rows)
     assert sorted((r.rank, r.k, r.id) for r in rows) == [(i + 1, k, i_) for i, (k, i_) in enumerate(expected)]
+
+
+def test_neighbourhood_scores_equal_brute_force(spark):
+    """Made-up squares: a busy corner, a lone square far away, and the equator with negative numbers."""
+    cells = {(r, c): 1 + (r * c) % 3 for r in range(-4, 5) for c in range(-3, 6)} | {(4, 5): 90, (4, 4): 70, (3, 5): 60, (100, 100): 5}
+    table = spark.createDataFrame([(*k, v) for k, v in cells.items()], "cell_row int, cell_col int, violations bigint")
+    values = list(cells.values())
+    n, mean = len(values), sum(values) / len(values)
+    spread = (sum((v - mean) ** 2 for v in values) / n) ** 0.5
+    scores = {(r["cell_row"], r["cell_col"]): r["z_score"] for r in grid.neighbourhood_scores(table, "violations").collect()}
+    assert scores.keys() == cells.keys()
+    for r, c in cells:
+        near = [v for (a, b), v in cells.items() if abs(a - r) <= 1 and abs(b - c) <= 1]
+        k = len(near)
+        assert scores[r, c] == pytest.approx((sum(near) - k * mean) / (spread * ((n * k - k * k) / (n - 1)) ** 0.5))
+    assert scores[4, 5] > 1.96 > scores[0, 0]
+
+
+@pytest.mark.parametrize("values", [[], [3], [2, 2, 2]])
+def test_scores_without_contrast_are_missing(spark, values):
+    table = spark.createDataFrame([(i, 0, v) for i, v in enumerate(values)], "cell_row int, cell_col int, violations bigint")
+    assert [r["z_score"] for r in grid.neighbourhood_scores(table, "violations").collect()] == [None] * len(values)
