@@ -9,18 +9,24 @@ run of ``shortest`` words is left. The share of the item under tiles is its cove
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import beside_documents, map_batches, stored
+from sparkmine.llm.tables import map_batches, stored
 
 SHORTEST_TILE = 5
 LEAST_COVERAGE = 0.8
 #: Characters of test items that are held in memory at once; more items mean more passes over the documents.
 SLICE_CHARS = 50_000_000
+#: Pairs of equal windows that are held in memory at once.
+PAIRS_PER_STEP = 1_000_000
 
 _WORD = re.compile(r"\w+")
 #: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Tai, Javanese, Japanese and Chinese.
@@ -57,29 +63,52 @@ def _all_free(free: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(sums[width:] - sums[:-width] == width)
 
 
-def _common_runs(text, item, text_free, item_free, width) -> np.ndarray:
-    """Longest common unmarked runs of at least ``width`` words: rows of length, text start and item start."""
+def _longest_runs(text, item, text_free, item_free, width, pairs_per_step=PAIRS_PER_STEP) -> np.ndarray:
+    """The longest common unmarked runs, of at least ``width`` words: rows of length, text start and item start.
+
+    Equal windows are paired for one stretch of the text after the other. Runs that reach the end of a stretch are carried
+    into the next, so that memory stays bounded for texts that repeat themselves.
+    """
+    none = np.empty((0, 3), np.int64)
     text_starts, item_starts = _all_free(text_free, width), _all_free(item_free, width)
     if not len(text_starts) or not len(item_starts):
-        return np.empty((0, 3), np.int64)
+        return none
     text_keys, item_keys = window_hashes(text, width)[text_starts], window_hashes(item, width)[item_starts]
     order = np.argsort(item_keys, kind="stable")
     low, high = np.searchsorted(item_keys[order], text_keys, "left"), np.searchsorted(item_keys[order], text_keys, "right")
-    counts = high - low
-    if not counts.any():
-        return np.empty((0, 3), np.int64)
-    a = np.repeat(text_starts, counts)
-    b = item_starts[order[np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)]]
-    same = np.ones(len(a), bool)
-    for i in range(width):  # equal hashes are only candidates
-        same &= text[a + i] == item[b + i]
-    a, b = a[same], b[same]
-    # Seeds one step apart on a diagonal belong to one run.
-    order = np.lexsort((a, a - b))
-    a, b = a[order], b[order]
-    begins = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 1) | (np.diff(b) != 1)]))[: len(a)]
-    lengths = np.diff(np.concatenate([begins, [len(a)]])) + width - 1
-    return np.stack([lengths, a[begins], b[begins]], axis=1)
+    paired = np.flatnonzero(high > low)
+    if not len(paired):
+        return none
+    text_starts, low, counts = text_starts[paired], low[paired], (high - low)[paired]
+    stretch = (np.cumsum(counts) - counts) // pairs_per_step
+    edges = [0, *(np.flatnonzero(np.diff(stretch)) + 1).tolist(), len(paired)]
+    carried, carried_from = np.zeros(len(item) + 1, np.int64), -2
+    longest, runs = width, []
+    for first, last in zip(edges, edges[1:]):
+        times, base = counts[first:last], low[first:last]
+        a = np.repeat(text_starts[first:last], times)
+        b = item_starts[order[np.arange(times.sum()) + np.repeat(base - np.cumsum(times) + times, times)]]
+        same = np.ones(len(a), bool)
+        for i in range(width):  # equal hashes are only candidates
+            same &= text[a + i] == item[b + i]
+        a, b = a[same], b[same]
+        # Seeds one step apart on a diagonal belong to one run.
+        order_here = np.argsort(a - b, kind="stable")
+        a, b = a[order_here], b[order_here]
+        begins = np.flatnonzero(np.concatenate([[True], (np.diff(a) != 1) | (np.diff(b) != 1)]))[: len(a)]
+        seeds = np.diff(np.concatenate([begins, [len(a)]]))
+        a, b = a[begins], b[begins]
+        before = np.where((a == carried_from + 1) & (b > 0), carried[b - 1], 0)
+        a, b, seeds = a - before, b - before, seeds + before
+        carried[:], carried_from = 0, text_starts[last - 1]
+        still_open = a + seeds - 1 == carried_from
+        carried[(b + seeds - 1)[still_open]] = seeds[still_open]
+        lengths = seeds + width - 1
+        longest = max(longest, lengths.max(initial=0))
+        runs.append(np.stack([lengths, a, b], axis=1)[lengths == longest])
+    found = np.concatenate(runs)
+    found = found[found[:, 0] == longest]
+    return found[np.lexsort((found[:, 1], found[:, 1] - found[:, 2]))]
 
 
 def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST_TILE) -> list[tuple[int, int, int]]:
@@ -87,14 +116,13 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST_TI
     text_free, item_free = np.ones(len(text), bool), np.ones(len(item), bool)
     tiles = []
     while True:
-        runs = _common_runs(text, item, text_free, item_free, shortest)
+        runs = _longest_runs(text, item, text_free, item_free, shortest)
         if not len(runs):
             return tiles
-        longest = runs[:, 0].max()
-        for _, a, b in runs[runs[:, 0] == longest].tolist():
-            if text_free[a : a + longest].all() and item_free[b : b + longest].all():
-                text_free[a : a + longest] = item_free[b : b + longest] = False
-                tiles.append((a, b, int(longest)))
+        for length, a, b in runs.tolist():
+            if item_free[b] and item_free[b + length - 1] and text_free[a : a + length].all() and item_free[b : b + length].all():
+                text_free[a : a + length] = item_free[b : b + length] = False
+                tiles.append((a, b, length))
 
 
 class ItemIndex:
@@ -104,8 +132,11 @@ class ItemIndex:
         self.shortest = shortest
         self.vocabulary: dict[str, int] = {}
         self.ids, self.texts = [], []
+        self.short: dict[tuple[str, ...], list] = {}
         for item_id, text in items:
             words = words_of(text)
+            if 0 < len(words) < shortest:
+                self.short.setdefault(tuple(words), []).append(item_id)
             numbers = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
             self.ids.append(item_id)
             self.texts.append(np.array(numbers, np.int64))
@@ -118,7 +149,13 @@ class ItemIndex:
 
     def leaks(self, text: str | None, least_coverage: float) -> list[tuple]:
         """``(item id, coverage, tiles)`` of the items that ``text`` covers to ``least_coverage`` or more."""
-        words = words_of(text)
+        found = []
+        if self.short and text:
+            lines = {tuple(words_of(line)) for line in text.splitlines()}
+            found = [(item_id, 1.0, 1) for line in lines & self.short.keys() for item_id in self.short[line]]
+        return found + self._tiled(words_of(text), least_coverage)
+
+    def _tiled(self, words: list[str], least_coverage: float) -> list[tuple]:
         numbers = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         starts = _all_free(numbers > 0, self.shortest)
         if not len(starts) or not len(self._keys):
@@ -146,6 +183,22 @@ class ItemIndex:
         return found
 
 
+@lru_cache(maxsize=1)
+def _index_of(held: Broadcast, shortest: int) -> ItemIndex:
+    """The index of some test items, built once in each Python worker."""
+    return ItemIndex(held.value, shortest)
+
+
+def _item_slices(benchmark: DataFrame, slice_chars: int) -> Iterator[Broadcast]:
+    """The test items in slices of about ``slice_chars`` characters; an item is never cut."""
+    items = benchmark.select("item_id", "text").where("text is not null")
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    slices = max(1, -(-total // slice_chars))
+    for number in range(slices):
+        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
+        yield benchmark.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
+
+
 def find_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -155,26 +208,22 @@ def find_leaks(
 ) -> DataFrame:
     """``doc_id, item_id, coverage, n_tiles``: test items that a document covers to ``least_coverage`` or more.
 
-    Words are compared without case and punctuation; each character of a script without spaces counts as one. Items shorter than ``shortest`` words, and missing or empty
-    texts on either side, match nothing. Repeated rows give repeated results. The items are looked up from memory,
-    in slices of about ``slice_chars`` characters, each with its own pass over the documents; an item is never cut.
+    Words are compared without case and punctuation; each character of a script without spaces counts as one. An item
+    shorter than ``shortest`` words would turn up in running text by chance, so it is found only where it fills a whole
+    line. Missing or empty texts on either side match nothing. Repeated rows give repeated results. The items are looked
+    up from memory, in slices of about ``slice_chars`` characters, each with its own pass over the documents.
     """
-    spark = documents.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    slices = max(1, -(-total // slice_chars))
+    schema = f"doc_id bigint, item_id {benchmark.schema['item_id'].dataType.simpleString()}, coverage double, n_tiles int"
     result: DataFrame | None = None
-    for number in range(slices):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == number)
-        held = spark.sparkContext.broadcast([tuple(row) for row in part.collect()])
-        found = _search(documents, held, benchmark.schema["item_id"].dataType.simpleString(), least_coverage, shortest)
+    for held in _item_slices(benchmark, slice_chars):
+        found = map_batches(documents, ["doc_id", "text"], schema, _search(held, least_coverage, shortest))
         result = found if result is None else result.unionByName(found)
     return result
 
 
-def _search(documents: DataFrame, held, item_type: str, least_coverage: float, shortest: int) -> DataFrame:
+def _search(held: Broadcast, least_coverage: float, shortest: int):
     def start():
-        items = ItemIndex(held.value, shortest)
+        items = _index_of(held, shortest)
 
         def search(rows: dict[str, list]) -> dict[str, list]:
             found = [
@@ -186,11 +235,32 @@ def _search(documents: DataFrame, held, item_type: str, least_coverage: float, s
 
         return search
 
-    schema = f"doc_id bigint, item_id {item_type}, coverage double, n_tiles int"
-    return map_batches(documents, ["doc_id", "text"], schema, start)
+    return start
+
+
+def remove_leaking_documents(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    least_coverage: float = LEAST_COVERAGE,
+    shortest: int = SHORTEST_TILE,
+    slice_chars: int = SLICE_CHARS,
+) -> DataFrame:
+    """The documents that give no test item away, with their columns as they are.
+
+    Each document is judged where it lies, so no text is exchanged. Every further slice of test items (see
+    ``find_leaks``) reads the documents that the slices before it left.
+    """
+
+    def without_leaks(held: Broadcast):
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            items = _index_of(held, shortest)
+            for batch in batches:
+                clean = [not items.leaks(text.as_py(), least_coverage) for text in batch.column("text")]
+                yield batch.filter(pa.array(clean, pa.bool_()))
 
+        return keep
 
-def remove_leaking_documents(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
-    """The documents that give no test item away. Rows without a ``doc_id`` stay."""
-    leaking = stored(find_leaks(documents, benchmark, **options).select("doc_id").distinct(), "leaking-documents")
-    return documents.join(beside_documents(leaking), "doc_id", "left_anti").select(*documents.columns)
+    kept = documents
+    for number, held in enumerate(_item_slices(benchmark, slice_chars)):
+        kept = (stored(kept, "decontaminated") if number else kept).mapInArrow(without_leaks(held), documents.schema)
+    return kept

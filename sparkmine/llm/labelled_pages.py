@@ -49,7 +49,7 @@ SURROUNDING_PARTS = (
 )
 
 
-def labelled_pages(count: int = 400, seed: int = 1) -> list[str]:
+def labelled_pages(count: int = 800, seed: int = 1) -> list[str]:
     """``count`` labelled pages; equal seeds give equal pages."""
     rng = random.Random(seed)
 

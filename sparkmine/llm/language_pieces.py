@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import beside_documents, map_batches, stored
+from sparkmine.llm.tables import map_batches, stored
 
 #: Documents that each language is learnt from at most, about.
 DOCUMENTS_PER_LANGUAGE = 1_500
@@ -233,7 +233,7 @@ def fit_languages(
     known = documents.where(learnable() & F.col("text").isNotNull() & F.col("lang").isNotNull()).select("doc_id", "text", "lang")
     shares = known.groupBy("lang").agg((F.lit(float(documents_per_language)) / F.count("*")).alias("share"))
     place = F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000)) / 1_000_000
-    drawn = known.join(beside_documents(stored(shares, "language-shares")), "lang").where(place < F.col("share"))
+    drawn = known.join(F.broadcast(stored(shares, "language-shares")), "lang").where(place < F.col("share"))
 
     def start():
         def count(rows: dict[str, list]) -> dict[str, list]:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmine.llm.tables import BROADCAST_ROWS, WHITE_SPACE, WORD_PATTERN, map_batches, stored
+from sparkmine.llm.tables import WHITE_SPACE, WORD_PATTERN, beside_documents, map_batches, stored
 
 LEAST_WORDS = 50
 
@@ -150,9 +150,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     found = repeated_lines_of_documents(documents, least_words).select(
         F.col("doc_id").alias("__doc"), F.col("body").alias("__body"), F.col("removed_lines").alias("__removed")
     )
-    found = stored(found, "line-removals")
-    if (found.agg(F.sum(F.size("__removed"))).first()[0] or 0) <= BROADCAST_ROWS:
-        found = F.broadcast(found)
+    found = beside_documents(stored(found, "line-removals"))
     same = documents["doc_id"].eqNullSafe(found["__doc"]) & (F.xxhash64(documents["text"]) == found["__body"])
     left = F.array_join(
         F.filter(F.split("text", "\n", -1), lambda line, i: ~F.array_contains("__removed", i)), "\n"

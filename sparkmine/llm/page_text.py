@@ -3,12 +3,14 @@
 The elements of a page are the nodes of a tree, and each is main text or not. A node's tag, its class names and the
 shape of its text speak for or against; parent and child tend to agree. Messages pass up and down the tree once, which
 gives the exact probability of every node, and the text of likely nodes is kept in page order. The weights are fitted
-to labelled pages by the same message passing.
+to labelled pages by the same message passing. Pages whose markup says nothing are read in the light of what pages are for:
+most hold some main text (``HOLDS_TEXT``).
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -61,6 +63,8 @@ _TAG_FEATURE = {tag: i for i, group in enumerate(TAGS) for tag in group.split()}
 _NAME_FEATURE = {name: len(TAGS) + 1 + i for i, group in enumerate(NAMES) for name in group.split()}
 _TEXT_FEATURES = len(TAGS) + 1 + len(NAMES)
 FEATURES = _TEXT_FEATURES + 7
+#: How much likelier a labelling becomes by having any main text at all.
+HOLDS_TEXT = 1000.0
 
 
 @dataclass
@@ -77,6 +81,7 @@ def read_page(html: str | None) -> Page:
     """Parse a page as browsers do for the common faults: unclosed paragraphs, items, cells and page ends."""
     html, page = html or "", Page([-1], [{_TAG_FEATURE["html"]}], [0], [])
     names, nodes = ["html"], [0]  # open elements
+    opened: Counter = Counter()  # how many of each name, the page itself left out
     pieces: list[str] = []
     letters, linked = [0], [0]
     at, link_depth = 0, 0
@@ -90,6 +95,7 @@ def read_page(html: str | None) -> Page:
 
     def close(depth: int) -> None:
         end_block()
+        opened.subtract(names[depth:])
         del names[depth:], nodes[depth:]
 
     while True:
@@ -112,8 +118,8 @@ def read_page(html: str | None) -> Page:
                 pieces.append(" ")
             continue
         if match[1]:
-            if tag in names[1:]:
-                close(len(names) - 1 - names[::-1].index(tag))
+            if opened[tag]:
+                close(next(depth for depth in range(len(names) - 1, 0, -1) if names[depth] == tag))
             else:
                 end_block()
             link_depth = 0
@@ -128,7 +134,7 @@ def read_page(html: str | None) -> Page:
         if names[-1] == "p":
             close(len(names) - 1)
         ended, bounds = ENDS.get(tag, ((), ()))
-        for depth in range(len(names) - 1, 0, -1):
+        for depth in range(len(names) - 1, 0, -1) if any(opened[name] for name in ended) else ():
             if names[depth] in bounds:
                 break
             if names[depth] in ended:
@@ -145,6 +151,7 @@ def read_page(html: str | None) -> Page:
         page.features.append(found)
         page.labels.append(label)
         names.append(tag)
+        opened[tag] += 1
         nodes.append(len(page.parents) - 1)
         letters.append(0)
         linked.append(0)
@@ -176,20 +183,29 @@ class Forest:
         order = np.argsort(depth, kind="stable")
         self.levels = np.split(order, np.flatnonzero(np.diff(np.array(depth)[order])) + 1)
 
+    def _own(self, weights: np.ndarray) -> np.ndarray:
+        return np.stack([np.zeros(len(self.parent)), self.features @ weights], axis=1)
+
+    def _pass_upward(self, own: np.ndarray, potential: np.ndarray) -> np.ndarray:
+        """Add to each node in ``own`` what its children say, and return what each node tells its parent.
+
+        ``own`` of a page's first node then sums over all labellings of the page.
+        """
+        upward = np.zeros_like(own)
+        for level in reversed(self.levels[1:]):
+            highest = own[level].max(axis=1, keepdims=True)
+            upward[level] = highest + np.log(np.exp(own[level] - highest) @ potential.T)
+            np.add.at(own, self.parent[level], upward[level])
+        return upward
+
     def marginals(self, weights: np.ndarray, ties: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Probability that each node is main text, and the summed probabilities of parent-child states.
 
         ``ties[a, b]`` is the log potential of a parent in state ``a`` with a child in state ``b``.
         """
         potential = np.exp(ties)
-        own = np.zeros((len(self.parent), 2))
-        own[:, 1] = self.features @ weights
-        upward = np.zeros_like(own)  # what each node tells its parent
-        for level in reversed(self.levels[1:]):
-            belief = np.exp(own[level] - own[level].max(axis=1, keepdims=True))
-            upward[level] = np.log(belief @ potential.T)
-            for state in (0, 1):
-                own[:, state] += np.bincount(self.parent[level], upward[level, state], len(own))
+        own = self._own(weights)
+        upward = self._pass_upward(own, potential)
         pairs = np.zeros((2, 2))
         whole = own.copy()  # with what the parent tells as well
         for level in self.levels[1:]:
@@ -201,8 +217,18 @@ class Forest:
             whole[level] = own[level] + np.log(rest @ potential)
         return 1 / (1 + np.exp(whole[:, 0] - whole[:, 1])), pairs
 
+    def chance_of_none(self, weights: np.ndarray, ties: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Probability, for each page, that none of ``nodes`` is main text."""
+        sums = []
+        for ruled_out in (nodes, nodes[:0]):
+            own = self._own(weights)
+            own[ruled_out, 1] = -1e6
+            self._pass_upward(own, np.exp(ties))
+            sums.append(np.logaddexp(*own[self.first].T))
+        return np.exp(np.minimum(0.0, sums[0] - sums[1]))
+
 
-def fit_page_model(pages: list[str] | None = None, steps: int = 300, penalty: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+def fit_page_model(pages: list[str] | None = None, steps: int = 300, penalty: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
     """Weights of the features and of parent-child states, by gradient ascent on the likelihood of the labels."""
     read = [read_page(html) for html in (labelled_pages() if pages is None else pages)]
     forest = Forest(read)
@@ -220,14 +246,18 @@ def fit_page_model(pages: list[str] | None = None, steps: int = 300, penalty: fl
     return values[:FEATURES], values[FEATURES:].reshape(2, 2)
 
 
-def main_texts(pages: list[str | None], weights: np.ndarray, ties: np.ndarray) -> list[str]:
+def main_texts(pages: list[str | None], weights: np.ndarray, ties: np.ndarray, holds_text: float = HOLDS_TEXT) -> list[str]:
     """The main text of each page, one block to a line."""
     read = [read_page(html) for html in pages]
     forest = Forest(read)
     chance, _ = forest.marginals(weights, ties)
+    with_text = np.array([first + node for page, first in zip(read, forest.first.tolist()) for node, _ in page.blocks], np.int64)
+    none = forest.chance_of_none(weights, ties, with_text)
+    # Labellings with main text weigh `holds_text` times as much as the one without.
+    lift = holds_text / (holds_text * (1 - none) + none)
     return [
-        "\n".join(text for node, text in page.blocks if chance[first + node] >= 0.5)
-        for page, first in zip(read, forest.first.tolist())
+        "\n".join(text for node, text in page.blocks if chance[first + node] * more >= 0.5)
+        for page, first, more in zip(read, forest.first.tolist(), lift.tolist())
     ]
 
 

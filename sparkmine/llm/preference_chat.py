@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Turns on one result row; longer conversations go on on further rows.
-TURNS_PER_ROW = 64
 TURN_END = "<|end|>\n"
 
 
@@ -44,12 +42,11 @@ def _masked(messages: Column) -> Column:
     )
 
 
-def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) -> DataFrame:
-    """``pair_id, part, prompt, chosen, rejected`` from ``turns(pair_id, side, turn, role, text)``.
+def preference_examples(turns: DataFrame) -> DataFrame:
+    """``pair_id, prompt, chosen, rejected``, one row a pair, from ``turns(pair_id, side, turn, role, text)``.
 
-    ``side`` is ``chosen`` or ``rejected``. ``part`` numbers the rows of a pair from 0 and is 0 alone for up to
-    ``turns_per_row`` turns; the parts of a pair are read in order. Repeated rows count once; different messages with
-    the same turn number belong to one turn, in order of role and text. A missing text is empty, a missing role is
+    ``side`` is ``chosen`` or ``rejected``. Repeated rows count once; different messages with the same turn number belong
+    to one turn, in order of role and text. A missing text is empty, a missing role is
     ``unknown``, rows without a turn number are left out. Pairs that do not differ have empty completions.
     """
 
@@ -68,7 +65,7 @@ def preference_examples(turns: DataFrame, turns_per_row: int = TURNS_PER_ROW) ->
         return F.transform(gathered, lambda x: x["value"])
 
     return (
-        placed.groupBy("pair_id", F.floor(F.col("turn") / turns_per_row).cast("int").alias("part"))
+        placed.groupBy("pair_id")
         .agg(
             F.array_join(in_order(F.when(F.col("common"), _rendered(F.col("chosen")))), "").alias("prompt"),
             F.flatten(in_order(F.when(F.col("common"), F.array()).otherwise(_masked(F.col("chosen"))))).alias("chosen"),

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -14,8 +13,6 @@ from sparkmine.session import work_dir
 
 #: Words are runs of characters other than the six ASCII white-space characters.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-#: Rows of a few numbers each that are sent to all executors at most, some tens of megabytes.
-BROADCAST_ROWS = 1_000_000
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -30,12 +27,13 @@ def stored(table: DataFrame, job: str) -> DataFrame:
     return table.sparkSession.read.parquet(path)
 
 
-def beside_documents(decisions: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``decisions`` ready to join with whole documents: sent to every executor if it has few rows.
+def beside_documents(decisions: DataFrame) -> DataFrame:
+    """``decisions``, a few numbers a document, ready to join with whole documents.
 
-    The texts then stay where they are. Tables beyond ``most_rows`` rows are joined by exchanging both sides.
+    Both sides are exchanged by document and the decisions looked up from memory, so texts are never sorted. The plan is
+    the same for every number of documents.
     """
-    return F.broadcast(decisions) if decisions.limit(most_rows + 1).count() <= most_rows else decisions
+    return decisions.hint("shuffle_hash")
 
 
 def map_batches(

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 
+from sparkmine.llm import benchmark_tiles
 from sparkmine.llm.benchmark_tiles import find_leaks, greedy_tiles, remove_leaking_documents
 
 
@@ -28,11 +30,12 @@ def plain_tiles(text: list, item: list, shortest: int) -> int:
                 covered += n
 
 
-def test_tiles_equal_brute_force():
+def test_tiles_equal_brute_force(monkeypatch):
     rng = random.Random(4)
     for _ in range(60):
         text = [rng.randint(1, 3) for _ in range(rng.randint(0, 40))]
         item = [rng.randint(1, 3) for _ in range(rng.randint(1, 25))]
+        monkeypatch.setattr(benchmark_tiles._longest_runs, "__defaults__", (rng.choice((1, 7, 1_000_000)),))
         tiles = greedy_tiles(np.array(text, np.int64), np.array(item, np.int64), 3)
         assert sum(n for _, _, n in tiles) == plain_tiles(text, item, 3)
         assert all(text[a : a + n] == item[b : b + n] for a, b, n in tiles)
@@ -59,7 +62,7 @@ def test_reordered_passages_are_found_and_short_overlaps_are_not(spark, document
         assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 1), (5, 1), (8, 1), (None, 1)}
         assert {r["doc_id"]: r["n_tiles"] for r in found}[2] == 2
     kept = remove_leaking_documents(documents(rows), benchmark)
-    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 6, 7, None}
+    assert {r["doc_id"] for r in kept.collect()} == {3, 4, 6, 7}
     nothing = spark.createDataFrame([], "item_id bigint, text string")
     assert find_leaks(documents(rows), nothing).count() == 0
     assert find_leaks(documents([]), benchmark).count() == 0
@@ -70,3 +73,18 @@ def test_items_in_scripts_without_spaces_are_found(spark, documents):
     rows = [(i, f"前文如下{text}后文 and more") for i, text in items] + [(4, "水在这里很少沸腾，山也不高。"), (5, "plain words only")]
     found = find_leaks(documents(rows), spark.createDataFrame(items, "item_id bigint, text string")).collect()
     assert {(r["doc_id"], r["item_id"]) for r in found} == {(1, 1), (2, 2), (3, 3)}
+
+
+def test_texts_of_one_repeated_word_need_little_memory():
+    text, item = np.ones(100_000, np.int64), np.ones(200, np.int64)
+    tracemalloc.start()
+    assert greedy_tiles(text, item) == [(0, 0, 200)]
+    assert tracemalloc.get_traced_memory()[1] < 300_000_000
+    tracemalloc.stop()
+
+
+def test_short_items_are_found_where_they_fill_a_line(spark, documents):
+    rows = [(1, "Quiz:\n - Who wrote Faust?\nGoethe"), (2, "Nobody knows who wrote Faust in that year."), (3, "WHO WROTE FAUST")]
+    items = spark.createDataFrame([(7, "Who wrote Faust?")], "item_id bigint, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in find_leaks(documents(rows), items).collect()} == {(1, 7), (3, 7)}
+    assert [r["doc_id"] for r in remove_leaking_documents(documents(rows, extra=True), items).collect()] == [2]

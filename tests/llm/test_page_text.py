@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 
+from sparkmine.llm.labelled_pages import labelled_pages
 from sparkmine.llm.page_text import FEATURES, Forest, extract_main_text, fit_page_model, main_texts, read_page
 
 # Made-up pages.
@@ -25,6 +26,34 @@ def test_main_text_of_pages():
     assert main_texts(list(PAGES), weights, ties) == list(PAGES.values())
 
 
+def test_pages_without_telling_markup_keep_their_text():
+    weights, ties = fit_page_model()
+    words = "word " * 40
+    pages = [f"<html><body><p>{words}</p></body></html>", words, "<p>short text</p><p>and more</p>", "<nav><a>Home</a></nav>", "<footer>a b</footer>"]
+    assert main_texts(pages, weights, ties) == [words.strip(), words.strip(), "short text\nand more", "", ""]
+
+
+def test_unseen_labelled_pages():
+    weights, ties = fit_page_model()
+    pages = labelled_pages(600, seed=5)
+    right = ["\n".join(text for node, text in page.blocks if page.labels[node]) for page in map(read_page, pages)]
+    assert sum(a == b for a, b in zip(main_texts(pages, weights, ties), right)) >= 0.97 * len(pages)
+
+
+def test_chance_of_no_main_text_equals_summing_over_all_labellings():
+    rng = np.random.default_rng(3)
+    page = read_page("<div><p>a</p><ul><li>b<li>c</ul></div>d")
+    weights, ties = rng.normal(size=FEATURES), rng.normal(size=(2, 2))
+    with_text = [node for node, _ in page.blocks]
+    sums = [0.0, 0.0]
+    for states in itertools.product((0, 1), repeat=len(page.parents)):
+        score = sum(weights[f] for found, state in zip(page.features, states) if state for f in found)
+        weight = np.exp(score + sum(ties[states[p], states[i]] for i, p in enumerate(page.parents) if p >= 0))
+        sums[any(states[node] for node in with_text)] += weight
+    got = Forest([page]).chance_of_none(weights, ties, np.array(with_text))
+    assert np.allclose(got, sums[0] / sum(sums))
+
+
 def test_messages_equal_summing_over_all_labellings():
     rng = np.random.default_rng(2)
     pages = [read_page("<div><p>a</p><ul><li>b<li>c</ul></div><nav>d</nav>"), read_page("<p>x"), read_page("")]

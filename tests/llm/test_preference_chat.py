@@ -22,7 +22,7 @@ def build(spark, pairs: dict):
 def test_prompt_is_the_longest_common_prefix(spark):
     # Made-up chats.
     start = [("system", "Be brief."), ("user", "Name a colour.")]
-    long_start = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(10)]
+    long_start = [("user" if i % 2 == 0 else "assistant", f"turn {i}") for i in range(100)]
     pairs = {
         1: (start + [("assistant", "Blue.")], start + [("assistant", "No."), ("user", "Why?")]),
         2: ([("user", "a")], [("user", "b")]),
@@ -31,10 +31,9 @@ def test_prompt_is_the_longest_common_prefix(spark):
         5: (long_start + [("assistant", "yes")], long_start + [("assistant", "no")]),
         6: ([("user", None), (None, "x")], [("user", ""), ("assistant", "<|end|> x")]),
     }
-    got = {}
-    for row in sorted(preference_examples(build(spark, pairs), turns_per_row=4).collect(), key=lambda r: (r["pair_id"], r["part"])):
-        prompt, chosen, rejected = got.setdefault(row["pair_id"], ["", [], []])
-        got[row["pair_id"]] = [prompt + row["prompt"], chosen + row["chosen"], rejected + row["rejected"]]
+    rows = preference_examples(build(spark, pairs)).collect()
+    got = {row["pair_id"]: (row["prompt"], row["chosen"], row["rejected"]) for row in rows}
+    assert len(rows) == len(got) == len(pairs)
     for pair in (1, 2, 3, 4, 5):
         chosen, rejected = pairs[pair]
         common = 0
