@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import baskets as B
 from sparkmine.operators import prepare as P
+from sparkmine.operators.itemset_refresh import refresh_itemsets
 from sparkmine.session import work_dir
 from sparkmine.sources.tables import read_table
 
@@ -18,6 +19,7 @@ ITEMSET_SUPPORT = 0.01
 RULE_SUPPORT = 0.025
 RULE_CONFIDENCE = 0.025
 BACKTEST_FROM = "2024-09-01 00:00:00"
+REFRESH_FROM = "2024-11-01 00:00:00"
 SWEEP = (0.5, 0.05, 0.025, 0.01)
 
 
@@ -176,3 +178,21 @@ def rule_backtest(spark: SparkSession, root: str, first_test_day: str = BACKTEST
         F.col("antecedent")[0].alias("antecedent"), "consequent", F.col("confidence").alias("train_confidence")
     )
     return B.backtest(rules, baskets.where(is_later), "invoice_no", "items")
+
+
+def itemset_refresh(spark: SparkSession, root: str, first_new_day: str = REFRESH_FROM, min_support: float = RULE_SUPPORT,
+                    groups: int = B.ITEM_GROUPS) -> DataFrame:
+    """Itemsets that are frequent before or after the invoices from ``first_new_day`` on arrive, and how they fared.
+
+    The earlier invoices are mined and the result stored; the later ones then update it. Invoices are dated by their
+    earliest line, and one without any date counts as new.
+    """
+    run = work_dir(spark, "itemset_refresh")
+    is_old = F.coalesce(F.min("invoice_date") < F.lit(first_new_day).cast("timestamp_ntz"), F.lit(False))
+    invoice_lines(spark, root).groupBy(F.col("invoice_no").alias("basket")).agg(
+        F.array_sort(F.collect_set("stock_code")).alias("items"), is_old.alias("is_old")
+    ).write.parquet(f"{run}/baskets")
+    baskets = spark.read.parquet(f"{run}/baskets")
+    old = baskets.where("is_old")
+    B.mine_itemsets(old, "items", min_support, groups).write.parquet(f"{run}/known")
+    return refresh_itemsets(spark.read.parquet(f"{run}/known"), old, baskets.where("not is_old"), min_support, f"{run}/refresh")
