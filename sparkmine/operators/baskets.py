@@ -1,9 +1,8 @@
 """Market-basket operators: baskets, frequent itemsets, association rules and basket completion.
 
-Frequent itemsets come from MLlib's parallel FP-Growth, which never lists the pairs inside a basket.
-Rules and completions are then plain joins over the mined itemsets, so nothing is collected on the
-driver: MLlib's own ``transform`` would gather every rule there and test every rule against every
-basket, which stops scaling once low thresholds produce large rule sets.
+Baskets are dealt into parts. An itemset that is frequent over all baskets is frequent in at least one part, so each part
+is searched on its own and what is found anywhere is then counted everywhere. Rules are joins over the mined itemsets, and
+are matched with a part of the baskets at a time. Nothing is collected on the driver.
 """
 
 from __future__ import annotations
@@ -12,16 +11,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.functions.columns import format_items
+from sparkmine.operators import basket_bits as bits
 from sparkmine.session import path_exists
 
 
-# Item groups that itemsets are mined in.
-ITEM_GROUPS = 8
+# Parts that baskets are dealt into for mining, unless these would hold fewer or more baskets than the limits. In a small part
+# chance makes many itemsets frequent; a large one takes more memory.
+BASKET_GROUPS = 32
+LEAST_IN_GROUP, MOST_IN_GROUP = 16_384, 65_536
 
 
 def build_baskets(lines: DataFrame, id_col: str, item_col: str, items_name: str = "items") -> DataFrame:
@@ -38,18 +41,51 @@ def min_count(min_support: float, baskets: int) -> int:
     return int(math.ceil(min_support * baskets))
 
 
-def mine_itemsets(baskets: DataFrame, items_col: str, min_support: float, num_partitions: int = ITEM_GROUPS) -> DataFrame:
+def mine_itemsets(baskets: DataFrame, items_col: str, min_support: float, num_partitions: int = BASKET_GROUPS,
+                  least_in_group: int = LEAST_IN_GROUP) -> DataFrame:
     """Every itemset contained in at least ``ceil(min_support * N)`` baskets, as ``(items, freq)``.
 
-    ``N`` counts the non-NULL baskets, empty ones included. Items inside a basket must be distinct.
-
-    Parallel FP-Growth sends each basket one prefix per item group among its items, so the shuffled
-    volume grows with the number of groups and the memory of a task shrinks with it. Raise
-    ``num_partitions`` with the data.
+    ``N`` counts the non-NULL baskets, empty ones included. Items inside a basket must be distinct. The result does not
+    depend on how many groups the baskets are dealt into; a group's memory does not grow with the number of baskets.
     """
-    fp = FPGrowth(itemsCol=items_col, minSupport=min_support, minConfidence=1.0, numPartitions=num_partitions)
-    model = fp.fit(baskets.select(items_col))
-    return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("bigint").alias("freq"))
+    baskets = baskets.where(F.col(items_col).isNotNull()).select(F.col(items_col).alias("items"))
+    total = baskets.count()
+    least = max(1, min_count(min_support, total))
+    groups = max(1, min(num_partitions, total // least_in_group), total // MOST_IN_GROUP)
+    # Groups may differ in size: with fewer than this share in every group, an itemset misses the whole count as well.
+    least_here = -(-least // groups)
+    items_type = baskets.schema["items"].dataType.simpleString()
+
+    frequent = baskets.select(F.explode("items").alias("item")).groupBy("item").count().where(F.col("count") >= least)
+    dealt = baskets.repartition(groups).select(
+        F.spark_partition_id().alias("part"), F.monotonically_increasing_id().bitwiseAND(F.lit(2**33 - 1)).alias("place"), "items"
+    )
+    held = (
+        dealt.select("part", "place", F.explode("items").alias("item"))
+        .join(frequent.select("item"), "item", "left_semi")
+        .groupBy("part", "item")
+        .agg(F.collect_list("place").alias("places"))
+    )
+
+    def packed(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = rows.sort_values("item")
+        return rows["item"].to_numpy(object), bits.pack(rows["places"], 1 + max(places.max() for places in rows["places"]))
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows[rows["places"].map(len) >= least_here]
+        found = [] if rows.empty else bits.itemsets_from(*packed(rows), least_here)
+        return pd.DataFrame({"items": [list(items) for items in found]})
+
+    def count(rows: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or wanted.empty:
+            return pd.DataFrame({"items": [], "freq": []})
+        return pd.DataFrame({"items": wanted["items"], "freq": bits.count_itemsets(*packed(rows), wanted["items"])})
+
+    parts = baskets.sparkSession.range(groups).select(F.col("id").cast("int").alias("part"))
+    wanted = held.groupBy("part").applyInPandas(search, f"items {items_type}").distinct().crossJoin(parts)
+    counted = held.groupBy("part").cogroup(wanted.groupBy("part")).applyInPandas(count, f"items {items_type}, freq bigint")
+    found = counted.groupBy("items").agg(F.sum("freq").alias("freq")).where(F.col("freq") >= least)
+    return found.select(F.array_sort("items").alias("items"), "freq")
 
 
 def derive_rules(itemsets: DataFrame, baskets: int, min_confidence: float) -> DataFrame:
@@ -85,34 +121,35 @@ def derive_rules(itemsets: DataFrame, baskets: int, min_confidence: float) -> Da
     )
 
 
-def fired_rules(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str, keep: Sequence[str] = ()) -> DataFrame:
-    """``(id, consequent, *keep)`` for every rule whose whole antecedent a basket holds and whose
-    consequent it lacks.
+def fired_rules(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str) -> DataFrame:
+    """``(id, level, consequents)``: the consequents a basket lacks of all rules whose whole antecedent it holds.
 
-    Matching is a join on item: every (basket, rule) pair that shares an antecedent item is counted, and
-    the rule fires when the count reaches the antecedent size. Only baskets' items that appear in some
-    antecedent enter the join; a hot item is split across tasks by adaptive skew-join handling.
+    Each consequent comes at the highest ``level`` of its rules, and a basket has a row for each level it reaches. Rules are
+    sent to every group of baskets and matched with thousands of baskets at a time, so a frequent item costs no more
+    than a rare one.
     """
-    rule_items = rules.select(
-        "antecedent", "consequent", *keep, F.size("antecedent").alias("need"), F.explode("antecedent").alias("item")
-    )
-    held = baskets.select(id_col, F.explode(F.array_distinct(items_col)).alias("item"))
-    matched = (
-        held.join(rule_items.select("item").distinct(), "item", "left_semi")
-        .join(rule_items, "item")
-        .groupBy(id_col, "antecedent", "consequent", "need", *keep)
-        .agg(F.count(F.lit(1)).alias("hits"))
-        .where(F.col("hits") == F.col("need"))
-        .select(id_col, F.col("consequent").alias("item"), *keep)
+    groups = 1 + baskets.count() // LEAST_IN_GROUP
+    held = baskets.where(F.size(items_col) > 0).select(
+        F.pmod(F.xxhash64(id_col), F.lit(groups)).alias("part"), F.col(id_col).alias("basket"), F.col(items_col).alias("items")
     )
-    return matched.join(held, [id_col, "item"], "left_anti").withColumnRenamed("item", "consequent")
+    parts = baskets.sparkSession.range(groups).withColumnRenamed("id", "part")
+    sent = rules.groupBy("antecedent", "level").agg(F.collect_set("consequent").alias("consequents")).crossJoin(parts)
+
+    def match(of_part: pd.DataFrame, rules_here: pd.DataFrame) -> pd.DataFrame:
+        if of_part.empty or rules_here.empty:
+            return pd.DataFrame({"basket": [], "level": [], "consequents": []})
+        found = bits.suggestions(of_part["items"].reset_index(drop=True), rules_here)
+        return found.assign(basket=of_part["basket"].to_numpy()[found["place"]])[["basket", "level", "consequents"]]
+
+    kinds = f"basket {baskets.schema[id_col].dataType.simpleString()}, level double, consequents {baskets.schema[items_col].dataType.simpleString()}"
+    return held.groupBy("part").cogroup(sent.groupBy("part")).applyInPandas(match, kinds).withColumnRenamed("basket", id_col)
 
 
 def complete_baskets(rules: DataFrame, baskets: DataFrame, id_col: str, items_col: str, out: str = "prediction") -> DataFrame:
     """For each basket, the consequents of all rules whose whole antecedent it holds, minus its own items,
     distinct and sorted. Baskets with no match, or NULL/empty item lists, get an empty array."""
-    fresh = fired_rules(rules, baskets, id_col, items_col)
-    suggested = fresh.groupBy(id_col).agg(F.array_sort(F.collect_set("consequent")).alias(out))
+    fresh = fired_rules(rules.withColumn("level", F.lit(0.0)), baskets, id_col, items_col)
+    suggested = fresh.groupBy(id_col).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("consequents")))).alias(out))
     return (
         baskets.select(id_col)
         .join(suggested, id_col, "left")
@@ -137,7 +174,7 @@ class RuleModel:
     """Frequent itemsets and rules mined from one set of baskets, stored under ``path``.
 
     The mined tables are written once and read back, so later requests reuse them without mining again
-    and a lost executor never re-runs FP-Growth.
+    and a lost executor never mines anew.
     """
 
     itemsets: DataFrame
@@ -149,7 +186,7 @@ class RuleModel:
 
     @classmethod
     def fit(cls, spark: SparkSession, baskets: DataFrame, items_col: str, min_support: float,
-            min_confidence: float, path: str, num_partitions: int = ITEM_GROUPS, with_rules: bool = True) -> RuleModel:
+            min_confidence: float, path: str, num_partitions: int = BASKET_GROUPS, with_rules: bool = True) -> RuleModel:
         """Mine ``baskets`` and store itemsets, rules (unless ``with_rules`` is off) and settings at ``path``."""
         basket_rows = baskets.where(F.col(items_col).isNotNull()).select(items_col).persist()
         total = basket_rows.count()
@@ -230,9 +267,7 @@ def coverage_sweep(model: RuleModel, baskets: DataFrame, id_col: str, items_col:
         passes = (F.col("freq") >= min_count(s, model.baskets)) & (F.col("confidence") >= s)
         level = F.when(passes, F.lit(float(s))).otherwise(level)
     tagged = model.rules.withColumn("level", level).where(F.col("level").isNotNull())
-    best = fired_rules(tagged, baskets, id_col, items_col, keep=("level",)).groupBy(id_col).agg(
-        F.max("level").alias("best")
-    )
+    best = fired_rules(tagged, baskets, id_col, items_col).groupBy(id_col).agg(F.max("level").alias("best"))
     names = [f"s{i}" for i in range(len(grid))]
     counts = best.agg(*[F.count(F.when(F.col("best") >= s, 1)).alias(k) for s, k in zip(grid, names)])
     pairs = ", ".join(f"{float(s)!r}D, {k}" for s, k in zip(grid, names))

@@ -55,10 +55,10 @@ def stored_baskets(spark: SparkSession, lines: DataFrame, path: str) -> DataFram
 def fit_invoice_rules(spark: SparkSession, root: str, min_support: float = RULE_SUPPORT,
                       min_confidence: float = RULE_CONFIDENCE, path: str | None = None,
                       lines: DataFrame | None = None, with_rules: bool = True,
-                      baskets: DataFrame | None = None, groups: int = B.ITEM_GROUPS) -> B.RuleModel:
+                      baskets: DataFrame | None = None, groups: int = B.BASKET_GROUPS) -> B.RuleModel:
     """Mine itemsets and rules from all invoices and store them as a reusable model.
 
-    Every job that mines takes ``groups``, the item groups that are mined side by side; results do not depend on it.
+    Every job that mines takes ``groups``, the groups of baskets that are mined side by side; results do not depend on it.
     """
     if baskets is None:
         source = lines if lines is not None else invoice_lines(spark, root)
@@ -69,30 +69,28 @@ def fit_invoice_rules(spark: SparkSession, root: str, min_support: float = RULE_
 
 def _mined_with_baskets(spark: SparkSession, root: str, job: str, min_support: float = RULE_SUPPORT,
                         min_confidence: float = RULE_CONFIDENCE,
-                        lines: DataFrame | None = None, groups: int = B.ITEM_GROUPS) -> tuple[B.RuleModel, DataFrame]:
+                        lines: DataFrame | None = None, groups: int = B.BASKET_GROUPS) -> tuple[B.RuleModel, DataFrame]:
     """The invoice baskets written once under a fresh work folder, and the rule model mined from them."""
     run = work_dir(spark, job)
     baskets = stored_baskets(spark, lines if lines is not None else invoice_lines(spark, root), f"{run}/baskets")
-    # Mining generates conditional transactions per input partition, and a stored table may read back as a few.
-    mining_input = baskets.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-    model = fit_invoice_rules(spark, root, min_support, min_confidence, path=f"{run}/rules", baskets=mining_input, groups=groups)
+    model = fit_invoice_rules(spark, root, min_support, min_confidence, path=f"{run}/rules", baskets=baskets, groups=groups)
     return model, baskets
 
 
 def frequent_itemsets(spark: SparkSession, root: str, min_support: float = ITEMSET_SUPPORT,
-                      groups: int = B.ITEM_GROUPS) -> DataFrame:
+                      groups: int = B.BASKET_GROUPS) -> DataFrame:
     """All itemsets bought together in at least ``min_support`` of invoices, with their counts."""
     model = fit_invoice_rules(spark, root, min_support, 1.0, with_rules=False, groups=groups)
     return model.itemsets
 
 
-def association_rules(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def association_rules(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Rules 'baskets holding X also hold y' at support and confidence 0.025."""
     model = fit_invoice_rules(spark, root, groups=groups)
     return model.rules.select("antecedent", "consequent", "confidence", "lift", "support")
 
 
-def basket_completion(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def basket_completion(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """For every invoice, the codes the rules suggest adding to it."""
     model, baskets = _mined_with_baskets(spark, root, "basket_completion", groups=groups)
     return model.suggest(baskets, "invoice_no", "items")
@@ -102,18 +100,18 @@ def probe_baskets(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "probe_baskets")
 
 
-def probe_basket_suggestions(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def probe_basket_suggestions(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Codes to add to each hand-written probe basket, from rules mined on the invoices."""
     model = fit_invoice_rules(spark, root, groups=groups)
     return model.suggest(probe_baskets(spark, root), "basket_id", "items")
 
 
-def probe_suggestion_text(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def probe_suggestion_text(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Each probe basket's suggestions as one readable ``'a, b'`` string."""
     return B.suggestion_text(probe_basket_suggestions(spark, root, groups), "basket_id", "prediction")
 
 
-def bought_together(spark: SparkSession, root: str, model_path: str | None = None, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def bought_together(spark: SparkSession, root: str, model_path: str | None = None, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Whole job: for each probe basket, the products buyers also buy, with every name they carry.
 
     The export is read as text, the rule model is mined once and stored (at ``model_path`` when given; a
@@ -129,7 +127,7 @@ def bought_together(spark: SparkSession, root: str, model_path: str | None = Non
     return B.describe_predictions(suggestions, lines, "basket_id", "prediction", "stock_code", "description")
 
 
-def predicted_item_descriptions(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def predicted_item_descriptions(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Names of the suggested products for every invoice at once."""
     lines = invoice_lines(spark, root)
     model, baskets = _mined_with_baskets(spark, root, "predicted_item_descriptions", lines=lines, groups=groups)
@@ -137,7 +135,7 @@ def predicted_item_descriptions(spark: SparkSession, root: str, groups: int = B.
     return B.describe_predictions(suggestions, lines, "invoice_no", "prediction", "stock_code", "description")
 
 
-def support_threshold_sweep(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def support_threshold_sweep(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Itemset and rule counts at supports 0.5, 0.05, 0.025 and 0.01 (confidence = support), mined once."""
     lowest = min(SWEEP)
     model = fit_invoice_rules(spark, root, lowest, lowest, groups=groups)
@@ -152,7 +150,7 @@ def probe_code_lines(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def rule_coverage(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def rule_coverage(spark: SparkSession, root: str, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """How many invoices the rules complete with at least one code at supports 0.5, 0.05, 0.025 and 0.01
     (confidence = support), mined once at the lowest setting."""
     lowest = min(SWEEP)
@@ -160,7 +158,7 @@ def rule_coverage(spark: SparkSession, root: str, groups: int = B.ITEM_GROUPS) -
     return B.coverage_sweep(model, baskets, "invoice_no", "items", SWEEP)
 
 
-def rule_backtest(spark: SparkSession, root: str, first_test_day: str = BACKTEST_FROM, groups: int = B.ITEM_GROUPS) -> DataFrame:
+def rule_backtest(spark: SparkSession, root: str, first_test_day: str = BACKTEST_FROM, groups: int = B.BASKET_GROUPS) -> DataFrame:
     """How well 'buyers of X also buy Y', mined from the invoices before ``first_test_day``, holds from then on.
 
     A pair of codes needs 2.5% of the earlier invoices. Invoices are dated by their earliest line.
@@ -181,7 +179,7 @@ def rule_backtest(spark: SparkSession, root: str, first_test_day: str = BACKTEST
 
 
 def itemset_refresh(spark: SparkSession, root: str, first_new_day: str = REFRESH_FROM, min_support: float = RULE_SUPPORT,
-                    groups: int = B.ITEM_GROUPS) -> DataFrame:
+                    groups: int = B.BASKET_GROUPS) -> DataFrame:
     """Itemsets that are frequent before or after the invoices from ``first_new_day`` on arrive, and how they fared.
 
     The earlier invoices are mined and the result stored; the later ones then update it. Invoices are dated by their

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+from itertools import combinations
+
 import pytest
 from compare import assert_matches
 
@@ -116,3 +120,36 @@ def test_rule_backtest_matches_sql(spark, sf001):
 def test_itemsets_do_not_depend_on_the_item_groups(spark, sf001):
     few, many = (set(map(str, M.frequent_itemsets(spark, sf001, groups=groups).collect())) for groups in (2, 32))
     assert few == many and few
+
+
+def _made_up_baskets(count):
+    """Baskets made up for the test: a few codes are common, and some come together more often than by chance."""
+    rng = random.Random(5)
+    return [(i, sorted({*rng.choices("aabbcdefgh", k=rng.randint(0, 6)), *rng.choice([(), ("x", "y", "z")])})) for i in range(count)]
+
+
+def test_itemsets_of_many_small_groups_equal_counting_every_subset(spark):
+    baskets = _made_up_baskets(400)
+    table = spark.createDataFrame([*baskets, (-1, None)], "id int, items array<string>")
+    counts = Counter(s for _, items in baskets for size in range(1, 10) for s in combinations(items, size))
+    expected = {items: n for items, n in counts.items() if n >= 60}
+    found = B.mine_itemsets(table, "items", 0.15, num_partitions=5, least_in_group=50).collect()
+    assert {tuple(r["items"]): r["freq"] for r in found} == expected and len(found) == len(expected)
+    assert ("x", "y", "z") in expected
+
+
+def test_coverage_takes_the_highest_level_of_each_basket(spark, monkeypatch):
+    monkeypatch.setattr(B, "LEAST_IN_GROUP", 40)
+    baskets = _made_up_baskets(200)
+    rules = [(["a"], "x", 0.1), (["a", "b"], "x", 0.5), (["c"], "d", 0.5), (["x", "y"], "a", 0.1), (["missing"], "a", 0.5)]
+    found = B.fired_rules(
+        spark.createDataFrame(rules, "antecedent array<string>, consequent string, level double"),
+        spark.createDataFrame(baskets, "id int, items array<string>"), "id", "items",
+    ).collect()
+    expected = {}
+    for basket, items in baskets:
+        for antecedent, consequent, level in rules:
+            if set(antecedent) <= set(items) and consequent not in items:
+                expected[basket, consequent] = max(level, expected.get((basket, consequent), 0))
+    assert {(r["id"], code): r["level"] for r in found for code in r["consequents"]} == expected
+    assert sum(len(r["consequents"]) for r in found) == len(expected)
