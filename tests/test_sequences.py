@@ -43,6 +43,15 @@ def test_patterns_equal_brute_force(spark, scratch):
     assert next_items(patterns).count() == sum(len(p) > 1 for p in expected)
 
 
+def test_patterns_of_many_small_groups_equal_brute_force(spark, scratch):
+    """Made-up purchases of 60 customers in groups of about twelve."""
+    rng = random.Random(4)
+    rows = [(c, rng.choice("aabcdE"), rng.randint(1, 9)) for c in range(60) for _ in range(rng.randint(1, 12))]
+    table = spark.createDataFrame(rows, "customer int, item string, time int")
+    found = frequent_sequences(table, 0.25, f"{scratch}/run", least_in_group=12).collect()
+    assert {tuple(r["pattern"]): r["customers"] for r in found} == plain_patterns(rows, 15)
+
+
 def test_no_purchases(spark, scratch):
     assert frequent_sequences(spark.createDataFrame([], "customer int, item string, time int"), 0.2, f"{scratch}/run").count() == 0
 
