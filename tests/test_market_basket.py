@@ -153,3 +153,16 @@ def test_coverage_takes_the_highest_level_of_each_basket(spark, monkeypatch):
                 expected[basket, consequent] = max(level, expected.get((basket, consequent), 0))
     assert {(r["id"], code): r["level"] for r in found for code in r["consequents"]} == expected
     assert sum(len(r["consequents"]) for r in found) == len(expected)
+
+
+def test_completion_does_not_depend_on_the_basket_groups(spark, monkeypatch):
+    monkeypatch.setattr(B, "LEAST_IN_GROUP", 30)
+    baskets = _made_up_baskets(150)
+    rules = [(["a"], "x"), (["a", "b"], "c"), (["x", "y"], "a")]
+    found = B.complete_baskets(
+        spark.createDataFrame(rules, "antecedent array<string>, consequent string"),
+        spark.createDataFrame(baskets, "id int, items array<string>"), "id", "items",
+    ).collect()
+    assert {r["id"]: r["prediction"] for r in found} == {
+        basket: sorted({code for left, code in rules if set(left) <= set(items) and code not in items}) for basket, items in baskets
+    }
