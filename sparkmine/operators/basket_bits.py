@@ -58,5 +58,7 @@ def suggestions(baskets: pd.Series, rules: pd.DataFrame) -> pd.DataFrame:
         taken |= fired
         place, code = np.nonzero(np.unpackbits(fired.view(np.uint8), axis=1, count=len(baskets)).T)
         places, starts = np.unique(place, return_index=True)
-        found.append(pd.DataFrame({"place": places, "level": level, "consequents": np.split(codes[code], starts[1:]) if len(places) else []}))
+        # Without a type, a column without rows would hold numbers.
+        lists = pd.Series(np.split(codes[code], starts[1:]) if len(places) else [], dtype=object)
+        found.append(pd.DataFrame({"place": places, "level": level, "consequents": lists}))
     return pd.concat(found, ignore_index=True)

@@ -166,3 +166,10 @@ def test_completion_does_not_depend_on_the_basket_groups(spark, monkeypatch):
     assert {r["id"]: r["prediction"] for r in found} == {
         basket: sorted({code for left, code in rules if set(left) <= set(items) and code not in items}) for basket, items in baskets
     }
+
+
+def test_baskets_that_no_rule_completes_get_no_suggestions(spark):
+    rules = spark.createDataFrame([(["a"], "b")], "antecedent array<string>, consequent string")
+    baskets = spark.createDataFrame([("full", ["a", "b"]), ("other", ["c"])], "id string, items array<string>")
+    found = B.complete_baskets(rules, baskets, "id", "items").collect()
+    assert {r["id"]: r["prediction"] for r in found} == {"full": [], "other": []}
