segment_dictionaries: parse new segments' ratings once

Symptom: The first fit of the segment models read and parsed every segment line four times.
Evidence: Statistics, factors, user names and titles each had their own scan of all 250,000 lines, 3.4 to 3.9 s of CPU each.
Fix: When no model is stored yet, the parsed ratings are kept on disk until the update ends; a later refresh reads as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 683 -> 575 s, shuffle 1.03 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 6.65 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1744 -> 1843 s, shuffle 6.17 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 68.60 -> 44.07 GB, longest task 35 -> 50 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 679 -> 618 s, shuffle 1.03 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 6.65 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -242,6 +243,19 @@ class SegmentModels:
         ``ratings`` is ``(segment, record_offset, username, title, userscore)``; ``records`` gives the distinct
         records of each segment, which decide ``complete``.
         """
+        ratings = ratings.select("segment", "username", "title", "userscore")
+        if self._manifests()[0] is not None:
+            # Most segments keep their models, and their ratings are read for the checksums only.
+            self._update(ratings, records, segment_size)
+            return
+        # Every segment is new and its ratings are used several times: parse them once and keep them on disk meanwhile.
+        ratings.persist(StorageLevel.DISK_ONLY)
+        try:
+            self._update(ratings, records, segment_size)
+        finally:
+            ratings.unpersist()
+
+    def _update(self, ratings: DataFrame, records: DataFrame, segment_size: int) -> None:
         is_usable = F.col("username").isNotNull() & F.col("title").isNotNull() & F.col("userscore").isNotNull()
         stats = ratings.groupBy("segment").agg(
             F.count(F.when(is_usable, 1)).alias("ratings"),

@@ -225,6 +225,26 @@ def test_segment_without_scores_has_dictionaries_but_no_model(spark, scratch):
     assert {r["segment"] for r in models.factors().collect()} == {0}
 
 
+def test_first_fit_computes_each_rating_once(spark, scratch):
+    # Ratings made up for the test, with repeated rows and missing names, titles and scores.
+    rows = [(0, "ann", "Chess", 9), (0, "ann", "Chess", 9), (0, None, "Chess", 7), (0, "bob", None, 3), (0, "", "Go", None), (1, None, None, None)]
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(name):
+        computed.add(1)
+        return name
+
+    ratings = spark.createDataFrame(rows, "segment int, username string, title string, userscore int")
+    models = SG.SegmentModels(spark, f"{scratch}/models")
+    models.update(ratings.withColumn("username", counted("username")), ratings.groupBy("segment").agg(F.count("*").alias("records")), 5)
+    assert computed.value == len(rows)
+    assert sorted(map(tuple, models.dictionaries().select("segment", "field", "label", "id", "rows").collect())) == [
+        (0, "title", "Chess", 0, 3), (0, "title", "Go", 1, 1), (0, "user", "", 1, 1), (0, "user", "ann", 0, 2), (0, "user", "bob", 2, 1),
+    ]
+    assert [tuple(r) for r in models.manifest().select("segment", "ratings", "users", "titles", "complete").collect()] == [(0, 2, 1, 1, True)]
+
+
 def test_factors_reproduce_ratings_of_low_rank(spark):
     # Scores made up for the test as products of a user's and a title's number, so that one factor explains them.
     rows = [(0, f"u{u}", f"t{t}", (1 + u % 3) * (1 + t % 4)) for u in range(30) for t in range(12)]
