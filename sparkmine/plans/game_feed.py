feed_segment_progress: look for written copies only in resumed runs

Symptom: A new run cached all records and read them again to find segments with earlier copies, although nothing was written yet.
Evidence: The cache of undecoded records took 67 MB and was read twice, once to list the segments and once to decode.
Fix: The first micro-batch of a run is decoded straight after its copies are dropped; later ones compare with written segments as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 367 -> 325 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 998 -> 909 s, shuffle 5.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 60.15 -> 41.03 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 336 -> 359 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 6.15 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -76,6 +76,25 @@ def stored_records(spark: SparkSession, root: str) -> DataFrame:
     return feed.records_stream(spark, root, pattern=table_path("", "feed_messages").lstrip("/"))
 
 
+def not_yet_written(records: DataFrame, segments_path: str, batch_id: int) -> DataFrame:
+    """``records`` without those that other micro-batches have written to their segments."""
+    spark = records.sparkSession
+    touched = [r["segment"] for r in records.select("segment").distinct().collect()]
+    # Only the touched segments' folders are listed and read, not the whole feed.
+    folders = [f"{segments_path}/segment={s}" for s in touched]
+    folders = [f for f in folders if path_exists(spark, f)]
+    if not folders:
+        return records
+    written = (
+        spark.read.schema(SEGMENT_LINES_SCHEMA)
+        .option("basePath", segments_path)
+        .parquet(*folders)
+        .where(F.col("batch") != batch_id)
+        .select(*feed.RECORD_KEY)
+    )
+    return records.join(written, feed.RECORD_KEY, "left_anti")
+
+
 def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
             more: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
     """Run the consumer over ``records`` (a stream) until everything available is processed.
@@ -95,23 +114,14 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
     tagged = records.withColumn("segment", feed.segment_of("record_offset", size))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        local = feed.distinct_records(batch).persist()
+        local = feed.distinct_records(batch)
+        # In a new run nothing is written yet that a record could be a copy of.
+        resumed = path_exists(spark, segments_path)
+        if resumed:
+            local.persist()
         decoded = None
         try:
-            touched = [r["segment"] for r in local.select("segment").distinct().collect()]
-            # Only the touched segments' folders are listed and read, not the whole feed.
-            folders = [f"{segments_path}/segment={s}" for s in touched]
-            folders = [f for f in folders if path_exists(spark, f)]
-            fresh = local
-            if folders:
-                seen = (
-                    spark.read.schema(SEGMENT_LINES_SCHEMA)
-                    .option("basePath", segments_path)
-                    .parquet(*folders)
-                    .where(F.col("batch") != batch_id)
-                    .select(*feed.RECORD_KEY)
-                )
-                fresh = local.join(seen, feed.RECORD_KEY, "left_anti")
+            fresh = not_yet_written(local, segments_path, batch_id) if resumed else local
             decoded = feed.decode_records(fresh).persist()
             (
                 decoded.select(*feed.RECORD_KEY, "line", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
@@ -126,7 +136,8 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
         finally:
             if decoded is not None:
                 decoded.unpersist()
-            local.unpersist()
+            if resumed:
+                local.unpersist()
 
     writer = tagged.writeStream.option("checkpointLocation", f"{run}/checkpoint/consume").foreachBatch(write)
     feed.run_available(writer)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import json
 import os
+from datetime import datetime
 from pathlib import Path
 
 import numpy as np
@@ -17,6 +18,7 @@ from sparkmine.operators import recommend as R
 from sparkmine.operators import segments as SG
 from sparkmine.plans import game_feed as G
 from sparkmine.plans import game_feed_sql as S
+from sparkmine.sources.tables import FEED_MESSAGES
 from sparkmine.streaming import feed
 
 CASES = [
@@ -175,6 +177,27 @@ def test_copies_across_micro_batches_count_once(spark, sf001, scratch):
     assert ok, why
 
 
+def test_new_run_keeps_records_once_and_later_runs_drop_copies(spark, scratch, monkeypatch):
+    # Records made up for the test: copies within and between deliveries, a missing value and an empty one.
+    first = [(0, '"1,Go,PC,9,c,ann"'), (0, '"1,Go,PC,9,c,ann"'), (1, None), (2, ""), (3, '"2,Go,PC,,,"')]
+    second = [(1, None), (3, '"2,Go,PC,,,"'), (4, '"3,Go,PC,7,c,bob"')]
+    frame, kept = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda self, *level: kept.append(self.columns) or persist(self, *level))
+
+    def deliver(records):
+        rows = [(offset, "topic", 0, datetime(2020, 1, 1), value) for offset, value in records]
+        spark.createDataFrame(rows, FEED_MESSAGES).coalesce(1).write.mode("append").parquet(f"{scratch}/live")
+        G.consume(feed.records_stream(spark, f"{scratch}/live"), f"{scratch}/run", 2)
+        return sorted(map(tuple, G.read_progress(spark, f"{scratch}/run", 2).collect()))
+
+    assert deliver(first) == [(0, 2, True), (1, 2, True)]
+    assert len(kept) == 1 and "line" in kept[0]
+    assert deliver(second) == [(0, 2, True), (1, 2, True), (2, 1, False)]
+    assert sorted(r["record_offset"] for r in G.read_reviews(spark, f"{scratch}/run").collect()) == [0, 3, 4]
+    assert sorted(map(tuple, G.read_quarantine(spark, f"{scratch}/run").collect())) == [(1, "not_json", None), (2, "not_json", "")]
+
+
 @pytest.fixture(scope="module")
 def three_segments(spark, sf001, tmp_path_factory):
     """The sf0.01 feed cut into segments of 1,000 records, with models fitted."""
