segment_ratings: keep raw values of quarantined records only

Symptom: While a micro-batch was written, each record was held three times: as raw value, as decoded line and as parsed fields.
Evidence: The decoded records took 213 MB for 252,513 records and were read for each of the four outputs; only the quarantine output writes the raw value.
Fix: Valid records drop their raw value once they are decoded. Lines, fields and all outputs stay the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 384 -> 363 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 6.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 1040 -> 1024 s, shuffle 5.25 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 62.30 -> 43.19 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 218 -> 218 MB; with hot keys, at 1 GB of input CPU 401 -> 354 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 10.26 -> 6.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -105,8 +105,9 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
     the records already written to the segments the micro-batch touches. Segments are partition folders,
     so that read is pruned to at most a few segments' worth of rows, however long the feed.
 
-    ``more`` names further outputs, each made from the new decoded records of a micro-batch. A run has to name
-    the same ones each time, as records are consumed once only.
+    ``more`` names further outputs, each made from the new decoded records of a micro-batch, in which only
+    quarantined records have their raw ``value``. A run has to name the same ones each time, as records are
+    consumed once only.
     """
     spark = records.sparkSession
     outputs = {"reviews": feed.valid_reviews, "quarantine": feed.quarantined, "progress": segment_record_counts, **(more or {})}
@@ -122,7 +123,9 @@ def consume(records: DataFrame, run: str, size: int = SEGMENT_SIZE,
         decoded = None
         try:
             fresh = not_yet_written(local, segments_path, batch_id) if resumed else local
-            decoded = feed.decode_records(fresh).persist()
+            # The raw value is written for quarantined records only; for the others their line and fields are enough.
+            value = F.when(F.col("reason").isNotNull(), F.col("value"))
+            decoded = feed.decode_records(fresh).withColumn("value", value).persist()
             (
                 decoded.select(*feed.RECORD_KEY, "line", "segment", F.lit(batch_id).cast("bigint").alias("batch"))
                 .hint("rebalance", "segment")  # else every task writes a file for every segment

@@ -198,6 +198,22 @@ def test_new_run_keeps_records_once_and_later_runs_drop_copies(spark, scratch, m
     assert sorted(map(tuple, G.read_quarantine(spark, f"{scratch}/run").collect())) == [(1, "not_json", None), (2, "not_json", "")]
 
 
+def test_only_quarantined_records_keep_their_raw_value(spark, scratch):
+    # Records made up for the test: two valid ones, one of them repeated, and four that cannot be decoded.
+    values = ['"1,Go,PC,9,c,ann"', '"2,Go,PC,,,"', None, "", '"no review"', '"x,Go,PC,9,c,ann"']
+    rows = [(offset, "topic", 0, datetime(2020, 1, 1), value) for offset, value in [*enumerate(values), (0, values[0])]]
+    spark.createDataFrame(rows, FEED_MESSAGES).write.parquet(f"{scratch}/live")
+    more = {"raw": lambda decoded: decoded.select("record_offset", "value")}
+    G.consume(feed.records_stream(spark, f"{scratch}/live"), f"{scratch}/run", more=more)
+    raw = feed.read_batches(spark, f"{scratch}/run/raw", "record_offset bigint, value string")
+    assert {r["record_offset"]: r["value"] for r in raw.collect()} == dict(enumerate([None, None, *values[2:]]))
+    assert {r["record_offset"]: (r["reason"], r["value"]) for r in G.read_quarantine(spark, f"{scratch}/run").collect()} == {
+        2: ("not_json", None), 3: ("not_json", ""), 4: ("field_count", '"no review"'), 5: ("bad_row_no", '"x,Go,PC,9,c,ann"'),
+    }
+    ratings = G.ratings_from_segments(G.read_segment_lines(spark, f"{scratch}/run"))
+    assert sorted(map(tuple, ratings.collect())) == [(0, 0, "ann", "Go", 9), (0, 1, None, "Go", None)]
+
+
 @pytest.fixture(scope="module")
 def three_segments(spark, sf001, tmp_path_factory):
     """The sf0.01 feed cut into segments of 1,000 records, with models fitted."""
